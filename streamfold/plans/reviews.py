@@ -18,7 +18,7 @@ from streamfold.functions.timestamps import review_time
 from streamfold.operators.merge import compare_states, merge_outcomes, upsert
 from streamfold.operators.versions import latest, number_versions
 from streamfold.session import timestamp_literal, utc
-from streamfold.sources.tables import load_table
+from streamfold.sources.tables import load_table, scan
 
 # Topics carrying review payloads in the rating_playstore layout, and all review topics.
 REVIEW_TOPICS = ("reviews.store.v1", "reviews.store.retry")
@@ -190,3 +190,8 @@ def silver_row_validation_query(spark: SparkSession, tables_dir: str) -> DataFra
 def review_timestamp_normalize_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free-text review times of the raw history read as UTC timestamps."""
     return normalized_times(_history(spark, tables_dir))
+
+
+def table_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the raw history table, read by its path."""
+    return scan(spark, f"{tables_dir.rstrip('/')}/review_history.parquet")
