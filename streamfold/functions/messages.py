@@ -33,6 +33,12 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("headers", HEADER_TYPE),
 ])
 
+# The same envelope after ``decode``: key and value as UTF-8 text.
+DECODED_ENVELOPE_SCHEMA = T.StructType([
+    T.StructField(f.name, T.StringType()) if f.name in ("key", "value") else f
+    for f in ENVELOPE_SCHEMA.fields
+])
+
 PAYLOAD_STATUSES = ("tombstone", "empty", "not_object", "type_error", "clean")
 
 
@@ -55,7 +61,8 @@ def decode(df: DataFrame, columns: tuple[str, ...] = ("key", "value")) -> DataFr
 
 
 def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload",
-          flag: str | None = "corrupt", keep_source: bool = True) -> DataFrame:
+          flag: str | None = "corrupt", keep_source: bool = True,
+          options: dict[str, str] | None = None) -> DataFrame:
     """Parse a JSON text (or bytes) column against a schema, keeping every row.
 
     ``schema`` is a registered name, a ``StructType`` or a DDL string. The parsed struct goes to
@@ -63,7 +70,7 @@ def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload"
     its type becomes NULL while the others still fill, and input that is not a JSON object
     gives a struct of NULL fields. NULL or empty input gives a NULL struct. When ``flag`` is
     set, a boolean column of that name says whether the input was non-empty and either not an
-    object or held a mistyped field.
+    object or held a mistyped field. ``options`` go to the JSON reader (timestamp formats...).
     """
     struct = resolve_schema(schema)
     bad = _fresh_name(df, "_corrupt_record")
@@ -71,7 +78,8 @@ def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload"
     with_bad = T.StructType(list(struct.fields) + [T.StructField(bad, T.StringType())])
     text = as_text(source)
     blank = text.isNull() | (text == "")
-    out = df.withColumn(raw, F.from_json(text, with_bad, {"columnNameOfCorruptRecord": bad}))
+    reader_options = {**(options or {}), "columnNameOfCorruptRecord": bad}
+    out = df.withColumn(raw, F.from_json(text, with_bad, reader_options))
     fields = [F.col(f"{raw}.{f.name}").alias(f.name) for f in struct.fields]
     payload = (F.when(blank, F.lit(None).cast(struct))
                .otherwise(F.struct(*fields)))

@@ -169,3 +169,25 @@ def approx_likes_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFr
 def repeated_review_texts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review texts shared by several reviews, ignoring case, spacing and accent encoding."""
     return repeated_texts(_current(spark, tables_dir))
+
+
+def held_out(review_id: Column) -> Column:
+    """Reviews kept out of training to measure the rating model: ids ending in 0, 1 or 2."""
+    return F.substring(review_id, -1, 1).isin("0", "1", "2")
+
+
+def rating_from_text(current: DataFrame) -> DataFrame:
+    """Predicted star rating for every current review, learned from review text.
+
+    Trains on labelled reviews outside the held-out set and scores all reviews.
+    """
+    from streamfold.operators.rating_model import predict_ratings, train_rating_model
+    reviews = _reviews(current)
+    model = train_rating_model(reviews.where(~held_out(F.col("review_id"))))
+    return predict_ratings(model, reviews.select("review_id", "review_text")).select(
+        "review_id", "predicted_rating")
+
+
+def rating_from_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star ratings predicted from review text for all current reviews."""
+    return rating_from_text(_current(spark, tables_dir))
