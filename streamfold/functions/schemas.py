@@ -34,17 +34,19 @@ def register_schema(name: str, schema: T.StructType | str) -> T.StructType:
 
 
 def resolve_schema(name_or_schema: str | T.StructType) -> T.StructType:
-    """Look up a registered schema by name, or pass a ``StructType`` through.
+    """Look up a registered schema by name; a ``StructType`` or a DDL field list (text with a
+    space in it, such as ``"a STRING, b INT"``) passes through as a schema.
 
     Raises ``UnknownSchemaError`` for a name that is not registered, so a job can fail
     before it starts reading.
     """
     if isinstance(name_or_schema, T.StructType):
         return name_or_schema
-    try:
+    if name_or_schema in _REGISTRY:
         return _REGISTRY[name_or_schema]
-    except KeyError:
-        raise UnknownSchemaError(f"no payload schema registered as {name_or_schema!r}") from None
+    if any(ch.isspace() for ch in name_or_schema):
+        return schema_from(name_or_schema)
+    raise UnknownSchemaError(f"no payload schema registered as {name_or_schema!r}")
 
 
 def schema_from(schema: T.StructType | str) -> T.StructType:
