@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfold.functions.messages import (
     as_text, decode, field_type_failures, flatten, json_object, parse, payload_status,
@@ -42,6 +43,19 @@ def _review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw(spark, tables_dir).where(F.col("topic").isin(*REVIEW_TOPICS))
 
 
+# Older review payload layout: its field names, and the rating_playstore field each carries.
+LEGACY_TOPIC = "reviews.store.legacy"
+LEGACY_FIELDS = {
+    "reviewId": "review_id",
+    "userName": "author_name",
+    "content": "review_text",
+    "score": "review_rating",
+    "thumbsUpCount": "review_likes",
+    "appVersion": "author_app_version",
+    "at": "review_timestamp",
+}
+
+
 # Core transforms -----------------------------------------------------------------------------
 
 def parsed_messages(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
@@ -54,6 +68,19 @@ def flat_messages(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     return flatten(parse(decode(messages, ("key",)), schema, flag=None))
 
 
+def legacy_rows(messages: DataFrame) -> DataFrame:
+    """Legacy-layout payloads as rating_playstore rows: key as text, then the seven fields.
+
+    Each legacy field is parsed with the type of the field it maps to, by the same permissive
+    rules as current payloads, so the rows can be appended to the same history table.
+    """
+    by_name = {f.name: f.dataType for f in RATING_PLAYSTORE.fields}
+    legacy = T.StructType([T.StructField(old, by_name[new]) for old, new in LEGACY_FIELDS.items()])
+    parsed = parse(decode(messages, ("key",)), legacy, flag=None)
+    lifted = {new: F.col(f"payload.{old}") for old, new in LEGACY_FIELDS.items()}
+    return parsed.select("key", *[lifted[name].alias(name) for name in RATING_PLAYSTORE.fieldNames()])
+
+
 def validity_summary(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     """Per topic: all messages, then tombstones, empty, not_object, type_error and clean."""
     status = payload_status(messages.select("topic", "value"), schema)
@@ -328,6 +355,11 @@ def approx_distinct_authors_daily_query(spark: SparkSession, tables_dir: str) ->
     return daily_authors_estimate(_review_rows(spark, tables_dir))
 
 
+def legacy_review_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the legacy review topic mapped onto the current payload fields."""
+    return legacy_rows(_raw(spark, tables_dir).where(F.col("topic") == LEGACY_TOPIC))
+
+
 def approx_heavy_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message keys carrying at least one percent of all records."""
     return heavy_keys(_raw(spark, tables_dir))

@@ -22,8 +22,9 @@ def build_session(app_name: str = "streamfold", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings these jobs assume.
 
-    UTC session time, adaptive execution with skew-join splitting, and no web UI.
-    Anything in ``conf`` wins over these defaults.
+    UTC session time, adaptive execution with skew-join splitting, streaming state kept in
+    RocksDB (on local disk rather than the executor heap), and no web UI. Anything in
+    ``conf`` wins over these defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +34,8 @@ def build_session(app_name: str = "streamfold", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     for key, value in {**defaults, **(conf or {})}.items():

@@ -204,3 +204,25 @@ def test_approximate_counts_are_close(spark, sf_small):
             assert abs(heavy[key] - n) <= 0.05 * n
         if key is not None and n < 0.005 * total:
             assert key not in heavy
+
+
+def test_legacy_rows_follow_the_field_map(spark, sf_small):
+    legacy_names = {"reviewId": "review_id", "userName": "author_name", "content": "review_text",
+                    "score": "review_rating", "thumbsUpCount": "review_likes",
+                    "appVersion": "author_app_version", "at": "review_timestamp"}
+    expected = Counter()
+    for r in _raw_messages(sf_small):
+        if r["topic"] != "reviews.store.legacy":
+            continue
+        raw = r["value"]
+        if raw:
+            obj = rules.load_object(raw.decode("utf-8"))
+            renamed = None if obj is None else {legacy_names.get(k, "_" + k): v for k, v in obj.items()}
+            text = None if renamed is None else __import__("json").dumps(renamed)
+            payload, _, _ = rules.parse_value(text.encode("utf-8") if text else b"junk")
+        else:
+            payload = None
+        key = r["key"].decode("utf-8") if r["key"] is not None else None
+        expected[(key, *(payload or (None,) * 7))] += 1
+    got = Counter(tuple(r) for r in M.legacy_review_rows_query(spark, sf_small).collect())
+    assert got == expected
