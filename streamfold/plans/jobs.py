@@ -15,7 +15,7 @@ readable, and the job never reads and overwrites the same files.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,23 +43,38 @@ STAMP = "current_timestamp"
 def ingest(spark: SparkSession, topics: Iterable[str], schema_name, raw_path: str,
            checkpoint: str, *, log_source: TopicLog | None = None, trigger: dict | None = None,
            max_seconds: float = DEFAULT_LIMIT_SECONDS, drain: bool = True,
-           at: datetime | None = None, options: dict | None = None, fmt: str = "parquet") -> bool:
+           at: datetime | None = None, options: dict | None = None, fmt: str = "parquet",
+           quarantine_path: str | None = None) -> bool:
     """Stream ``topics`` into the history table at ``raw_path``; returns True on success.
 
     The schema name is resolved first, so an unknown name fails before anything starts. Every
     message becomes one row (key as text, payload fields, load stamp): tombstones, malformed
-    payloads and repeated deliveries included. With ``drain`` the query stops once everything
-    available has been committed; otherwise it runs until ``max_seconds`` pass. Either way it
-    is stopped by then. ``at`` fixes the stamp instead of using processing time.
+    payloads and repeated deliveries included. With ``quarantine_path``, messages whose
+    payload is malformed or mistyped go to that table instead, raw text and reason kept, in
+    the same micro-batch. With ``drain`` the query stops once everything available has been
+    committed; otherwise it runs until ``max_seconds`` pass. Either way it is stopped by
+    then. ``at`` fixes the stamp instead of using processing time.
     """
     schema = resolve_schema(schema_name)
     stream = read_topics_stream(spark, topics, log=log_source, options=options)
-    rows = flatten(parse(stream, schema, flag=None))
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        append(stamp(batch, STAMP, at), raw_path, fmt, load_id=stream_load_id(checkpoint, batch_id))
+    def as_rows(messages: DataFrame) -> DataFrame:
+        return stamp(flatten(parse(messages, schema, flag=None)), STAMP, at)
 
-    writer = to_batches(rows, append_batch, checkpoint, trigger=trigger or DEFAULT_TRIGGER)
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        load = stream_load_id(checkpoint, batch_id)
+        if quarantine_path is None:
+            append(as_rows(batch), raw_path, fmt, load_id=load)
+            return
+        batch.persist()
+        try:
+            kept, quarantined = quarantine_split(batch, schema)
+            append(quarantined, quarantine_path, fmt, load_id=load)
+            append(as_rows(kept), raw_path, fmt, load_id=load)
+        finally:
+            batch.unpersist()
+
+    writer = to_batches(stream, append_batch, checkpoint, trigger=trigger or DEFAULT_TRIGGER)
     if drain:
         run_until_idle(writer, max_seconds)
     else:
@@ -70,14 +85,24 @@ def ingest(spark: SparkSession, topics: Iterable[str], schema_name, raw_path: st
 def refresh_current(spark: SparkSession, raw_path: str, current_path: str, output_path: str,
                     keys: Sequence[str], order: Sequence[str], *, at: datetime | None = None,
                     null_safe: bool = False, newer_by: str | None = None,
-                    raw: DataFrame | None = None, fmt: str = "parquet") -> str:
+                    raw: DataFrame | None = None, fmt: str = "parquet",
+                    validate: Callable[[DataFrame], DataFrame] | None = None,
+                    quarantine_path: str | None = None) -> str:
     """Fold the history into the current state and return the path of the new state.
 
     Reads the whole history (or ``raw`` when given), keeps the newest row per key, and
     - when no table is at ``current_path``, writes those rows there unchanged (first load);
     - otherwise upserts them into it and writes the result to ``output_path``.
+
+    ``validate`` adds a ``reason`` column (NULL for fit rows); rejected rows are appended to
+    ``quarantine_path`` with their reason and take no part in the refresh.
     """
     history = raw if raw is not None else scan(spark, raw_path, fmt)
+    if validate is not None:
+        judged = validate(history)
+        if quarantine_path is not None:
+            append(judged.where(F.col("reason").isNotNull()), quarantine_path, fmt)
+        history = judged.where(F.col("reason").isNull()).drop("reason")
     newest = latest(history, keys, order)
     if not table_exists(spark, current_path, fmt):
         log.info("no current state at %s; first load", current_path)

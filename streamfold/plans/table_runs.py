@@ -16,10 +16,9 @@ from pyspark.sql import types as T
 from streamfold.functions.messages import DECODED_ENVELOPE_SCHEMA
 from streamfold.functions.schemas import RATING_PLAYSTORE
 from streamfold.plans import jobs
-from streamfold.plans.messages import quarantine_split
 from streamfold.plans.reviews import (
     ALL_REVIEW_TOPICS, REFRESH_AT, REPLY_TOPIC, REVIEW_KEY, REVIEW_TOPICS, STAMP, STATE_TOPIC,
-    VERSION_ORDER,
+    VERSION_ORDER, validate_rows,
 )
 from streamfold.operators.versions import latest
 from streamfold.session import new_workspace, timestamp_literal, utc
@@ -92,15 +91,24 @@ def multi_topic_schema_ingest_query(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def corrupt_message_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Divert malformed or mistyped review messages to a quarantine table; read it back."""
+    """Stream the review topics into a history table, diverting malformed or mistyped
+    messages to a quarantine table with their raw text; read the quarantine back."""
     ws = new_workspace(spark, "quarantine")
-    messages = load_table(spark, tables_dir, "review_messages").where(
-        F.col("topic").isin(*REVIEW_TOPICS))
-    _, quarantined = quarantine_split(messages, RATING_PLAYSTORE)
-    append(quarantined, f"{ws}/quarantine")
+    jobs.ingest(spark, REVIEW_TOPICS, "rating_playstore", f"{ws}/bronze", f"{ws}/checkpoint",
+                log_source=message_stream_log(tables_dir), trigger=AVAILABLE_NOW,
+                quarantine_path=f"{ws}/quarantine")
     return scan(spark, f"{ws}/quarantine")
 
 
+def silver_row_validation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag every history row unfit for the current state; rejected rows are also appended,
+    with their reason, to a quarantine table."""
+    ws = new_workspace(spark, "row-validation")
+    judged = validate_rows(load_table(spark, tables_dir, "review_history"))
+    append(judged.where(F.col("reason").isNotNull()), f"{ws}/quarantine")
+    return judged.select("key", "review_id", "review_rating", STAMP, "reason")
+
+
 def _replies_read_back(spark: SparkSession, replies: TopicLog) -> DataFrame:
     return read_topics(spark, [REPLY_TOPIC], log=replies).select("key", "value", "topic", "headers")
 
@@ -117,10 +125,7 @@ def reply_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     """Publish the reply outbox as a stream to the replies topic and read the topic back."""
     ws = new_workspace(spark, "reply-stream")
     replies = TopicLog(path=f"{ws}/topic")
-    outbox_schema = load_table(spark, tables_dir, "reply_outbox").schema
-    outbox = (spark.readStream.schema(outbox_schema)
-              .option("pathGlobFilter", "reply_outbox.parquet").parquet(tables_dir))
-    query = publish_stream(outbox, REPLY_TOPIC, f"{ws}/checkpoint", log=replies, partitions=6,
+    query = publish_stream(_outbox_stream(spark, tables_dir), REPLY_TOPIC, f"{ws}/checkpoint", log=replies, partitions=6,
                            trigger=AVAILABLE_NOW)
     try:
         query.processAllAvailable()
@@ -129,6 +134,39 @@ def reply_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     return _replies_read_back(spark, replies)
 
 
+# Topics a reply can be routed to by its own topic column.
+REPLY_TOPICS = (REPLY_TOPIC, "reviews.replies.dlq")
+
+
+def _outbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = load_table(spark, tables_dir, "reply_outbox").schema
+    return (spark.readStream.schema(schema)
+            .option("pathGlobFilter", "reply_outbox.parquet").parquet(tables_dir))
+
+
+def topic_publish_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the outbox with each row routed by its own topic (NULL to the replies topic);
+    read every reply topic back."""
+    ws = new_workspace(spark, "routed-batch")
+    log = TopicLog(path=f"{ws}/topics")
+    publish(load_table(spark, tables_dir, "reply_outbox"), None, log=log, partitions=6,
+            default_topic=REPLY_TOPIC)
+    return read_topics(spark, REPLY_TOPICS, log=log).select("key", "value", "topic", "headers")
+
+
+def topic_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the outbox as a stream with each row routed by its own topic; read back."""
+    ws = new_workspace(spark, "routed-stream")
+    log = TopicLog(path=f"{ws}/topics")
+    query = publish_stream(_outbox_stream(spark, tables_dir), None, f"{ws}/checkpoint", log=log,
+                           partitions=6, trigger=AVAILABLE_NOW, default_topic=REPLY_TOPIC)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_topics(spark, REPLY_TOPICS, log=log).select("key", "value", "topic", "headers")
+
+
 def current_state_publish_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every current review as a keyed JSON record and parse the records back."""
     ws = new_workspace(spark, "state-publish")

@@ -168,14 +168,26 @@ def _as_log_rows(frame: DataFrame, topic: str | None, partitions: int) -> DataFr
     )
 
 
+def _route(frame: DataFrame, topic: str | None, default_topic: str | None) -> DataFrame:
+    """With no fixed topic, rows go to their own ``topic``; NULL falls back to the default."""
+    if topic is None and default_topic is not None:
+        routed = F.coalesce(F.col("topic"), F.lit(default_topic)) if "topic" in frame.columns \
+            else F.lit(default_topic)
+        return frame.withColumn("topic", routed)
+    return frame
+
+
 def publish(df: DataFrame, topic: str | None, *, log: TopicLog | None = None,
-            options: Mapping[str, str] | None = None, partitions: int = 1) -> bool:
+            options: Mapping[str, str] | None = None, partitions: int = 1,
+            default_topic: str | None = None) -> bool:
     """Write a producer frame to ``topic`` in one batch; True on success, raises otherwise.
 
-    The ``topic`` argument overrides a ``topic`` column; a non-NULL ``partition`` picks the
-    partition, otherwise the key does. NULL values are written as tombstones.
+    The ``topic`` argument overrides a ``topic`` column. Without it each row goes to the topic
+    in its ``topic`` column, or to ``default_topic`` when that is NULL. A non-NULL
+    ``partition`` picks the partition, otherwise the key does. NULL values are written as
+    tombstones.
     """
-    frame = producer_frame(df)
+    frame = _route(producer_frame(df), topic, default_topic)
     if log is None:
         writer = frame.write.format("kafka")
         if topic is not None:
@@ -188,12 +200,14 @@ def publish(df: DataFrame, topic: str | None, *, log: TopicLog | None = None,
 
 def publish_stream(df: DataFrame, topic: str | None, checkpoint: str, *,
                    log: TopicLog | None = None, options: Mapping[str, str] | None = None,
-                   partitions: int = 1, trigger: Mapping | None = None) -> StreamingQuery:
+                   partitions: int = 1, trigger: Mapping | None = None,
+                   default_topic: str | None = None) -> StreamingQuery:
     """Start publishing a streaming producer frame; returns the running query.
 
-    The frame is checked before the stream starts. ``checkpoint`` is the caller's.
+    The frame is checked before the stream starts. ``checkpoint`` is the caller's. Topic
+    routing is as in ``publish``.
     """
-    frame = producer_frame(df)
+    frame = _route(producer_frame(df), topic, default_topic)
     if log is None:
         writer = frame.writeStream.format("kafka")
         if topic is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from streamfold.plans import reviews as R
+from streamfold.plans import table_runs as TR
 from streamfold.plans.sqltext import expected_result_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -22,7 +23,7 @@ QUERIES = {
     "current_state_as_of": R.current_state_as_of_query,
     "likes_change_events": R.likes_change_events_query,
     "review_version_counts": R.review_version_counts_query,
-    "silver_row_validation": R.silver_row_validation_query,
+    "silver_row_validation": TR.silver_row_validation_query,
     "review_timestamp_normalize": R.review_timestamp_normalize_query,
 }
 

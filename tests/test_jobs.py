@@ -185,3 +185,27 @@ def test_hourly_counts_match_a_batch_count(spark, sf_small):
                 .agg(F.count("*").alias("n")).collect()}
     got = {(r.topic, r.window_start): r.messages for r in TR.stream_hourly_topic_counts_query(spark, sf_small).collect()}
     assert got == expected
+
+
+def test_ingest_can_quarantine_bad_payloads(spark, sf_small):
+    ws = new_workspace(spark, "ingest-quarantine")
+    jobs.ingest(spark, reviews.REVIEW_TOPICS, "rating_playstore", f"{ws}/b", f"{ws}/ck",
+                log_source=TR.message_stream_log(sf_small), trigger={"availableNow": True},
+                quarantine_path=f"{ws}/q")
+    quarantined = scan(spark, f"{ws}/q")
+    assert _rows(quarantined) == _rows(TR.corrupt_message_quarantine_query(spark, sf_small))
+    raw = load_table(spark, sf_small, "review_messages").where(F.col("topic").isin(*reviews.REVIEW_TOPICS))
+    assert scan(spark, f"{ws}/b").count() + quarantined.count() == raw.count()
+
+
+def test_refresh_can_set_invalid_rows_aside(spark, sf_small):
+    ws = new_workspace(spark, "refresh-validate")
+    raw_path = os.path.join(sf_small, "review_history.parquet")
+    out = jobs.refresh_current(spark, raw_path, f"{ws}/c", f"{ws}/c2", reviews.REVIEW_KEY,
+                               reviews.VERSION_ORDER, validate=reviews.validate_rows,
+                               quarantine_path=f"{ws}/q")
+    judged = reviews.validate_rows(load_table(spark, sf_small, "review_history"))
+    assert _rows(scan(spark, f"{ws}/q")) == _rows(judged.where(F.col("reason").isNotNull()))
+    fit = judged.where(F.col("reason").isNull()).drop("reason")
+    assert _rows(scan(spark, out)) == _rows(reviews.latest_reviews(fit))
+    assert scan(spark, out).where(F.col("review_id").isNull()).count() == 0

@@ -36,3 +36,10 @@ def test_matches_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     df = QUERIES[name](spark, tables_dir)
     assert_same_rows(df, duck(tables_dir), expected_result_sql(name))
+
+
+def test_routed_publish_matches_sql(spark, sf_small):
+    from streamfold.plans import table_runs
+    sql = expected_result_sql("topic_publish_batch")
+    for query in (table_runs.topic_publish_batch_query, table_runs.topic_publish_stream_query):
+        assert_same_rows(query(spark, sf_small), duck(sf_small), sql)
