@@ -43,3 +43,46 @@ def test_routed_publish_matches_sql(spark, sf_small):
     sql = expected_result_sql("topic_publish_batch")
     for query in (table_runs.topic_publish_batch_query, table_runs.topic_publish_stream_query):
         assert_same_rows(query(spark, sf_small), duck(sf_small), sql)
+
+
+# Characters with the Unicode White_Space property.
+_WHITE_SPACE = ("\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+                + "".join(chr(c) for c in range(0x2000, 0x200B))
+                + "\u2028\u2029\u202f\u205f\u3000")
+
+
+def _normalize(text: str) -> str:
+    import re
+    import unicodedata
+    lowered = unicodedata.normalize("NFC", text).lower()
+    return re.sub("[" + re.escape(_WHITE_SPACE) + "]+", " ", lowered).strip(" ")
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_repeated_texts_match_a_plain_python_count(spark, request, tables):
+    import os
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+    tables_dir = request.getfixturevalue(tables)
+    rows = pq.read_table(os.path.join(tables_dir, "review_current.parquet")).to_pylist()
+    ids, authors = defaultdict(set), defaultdict(set)
+    for r in rows:
+        if r["review_id"] is None or r["review_text"] is None:
+            continue
+        norm = _normalize(r["review_text"])
+        ids[norm].add(r["review_id"])
+        if r["author_name"] is not None:
+            authors[norm].add(r["author_name"])
+    expected = {t: (len(ids[t]), len(authors[t])) for t in ids if len(ids[t]) >= 2}
+    got = {r.norm_text: (r.reviews, r.authors) for r in C.repeated_review_texts_query(spark, tables_dir).collect()}
+    assert got == expected
+
+
+def test_text_normalisation_laws(spark):
+    # Made-up texts: case, white-space runs (tab, no-break space), composed vs decomposed accent.
+    df = spark.createDataFrame([("r1", "a", "Cafe\u0301  Bon"), ("r2", "b", "caf\u00e9\tbon "),
+                                ("r3", "c", "CAF\u00c9\u00a0BON"), ("r4", "d", "caf\u00e9\u200bbon")],
+                               "review_id string, author_name string, review_text string")
+    got = {r.norm_text: (r.reviews, r.authors) for r in C.repeated_texts(df).collect()}
+    assert got == {"caf\u00e9 bon": (3, 3)}
