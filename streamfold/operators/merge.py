@@ -42,7 +42,8 @@ def _not_older(source_version: Column, target_version: Column) -> Column:
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
            update: bool = True, insert: bool = True, null_safe: bool = False,
-           newer_by: str | None = None, stamp_col: str | None = "current_timestamp",
+           newer_by: str | Sequence[str] | None = None,
+           stamp_col: str | None = "current_timestamp",
            at: datetime | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys`` and return the whole resulting table.
 
@@ -52,9 +53,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     - ``update=False`` leaves matched target rows as they are; ``insert=False`` drops new keys.
     - ``null_safe=True`` makes NULL keys match each other; by default NULL never matches, so
       target rows with NULL keys stay and the source's NULL-key row is inserted besides.
-    - ``newer_by`` names a version column: a matched row is replaced only when the source
-      value is at least the target's (NULL lowest), so replays of old rows never regress
-      the table.
+    - ``newer_by`` names a version column (or several, compared in order): a matched row is
+      replaced only when the source version is at least the target's (NULL lowest), so
+      replays of old rows never regress the table.
     - Replaced and inserted rows get ``stamp_col`` set to ``at`` (processing time when None).
     """
     if not keys:
@@ -85,7 +86,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
         joined = tt.join(right, cond, "left")
         take_source = F.col("s__hit").isNotNull() & F.lit(update)
         if newer_by:
-            take_source = take_source & _not_older(F.col(f"s_{newer_by}"), F.col(f"t_{newer_by}"))
+            version = [newer_by] if isinstance(newer_by, str) else list(newer_by)
+            if len(version) == 1:
+                s_ver, t_ver = F.col(f"s_{version[0]}"), F.col(f"t_{version[0]}")
+            else:
+                # Structs compare field by field, a NULL field below any value.
+                s_ver = F.struct(*[F.col(f"s_{c}") for c in version])
+                t_ver = F.struct(*[F.col(f"t_{c}") for c in version])
+            take_source = take_source & _not_older(s_ver, t_ver)
         kept = []
         for c in cols:
             new_value = stamp if c == stamp_col else F.col(f"s_{c}")

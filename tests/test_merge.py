@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from streamfold.operators.merge import compare_states, merge_outcomes, upsert
+from streamfold.operators.versions import latest
 from streamfold.session import utc
 
 SCHEMA = "k string, ver int, v string, stamp timestamp"
@@ -75,3 +78,26 @@ def test_outcomes_and_diff(spark):
     same = spark.createDataFrame([("a", 1, "keep", AT)], SCHEMA)
     diff = {r.k: r.change for r in compare_states(t, s.unionByName(same), ["k"], ["ver", "v"]).collect()}
     assert diff == {"a": "same", "b": "changed", "c": "changed", "d": "only_new", "e": "changed"}
+
+
+# Made-up versioned rows: key (NULL included), version (NULL included), unique sequence.
+VERSIONED = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c", None]), st.one_of(st.none(), st.integers(0, 5)),
+              st.integers(0, 10**6)),
+    min_size=1, max_size=25, unique_by=lambda r: r[2])
+
+
+@settings(max_examples=12, deadline=None)
+@given(VERSIONED, st.integers(1, 4), st.randoms(use_true_random=False))
+def test_guarded_upserts_of_any_split_equal_latest_of_the_whole(spark, rows, parts, rnd):
+    rows = list(rows)
+    rnd.shuffle(rows)
+    schema = "k string, ver int, seq int"
+    state = spark.createDataFrame([], schema)
+    for i in range(parts):
+        chunk = spark.createDataFrame(rows[i::parts], schema)
+        newest = latest(chunk, ["k"], ["ver", "seq"])
+        state = upsert(state, newest, ["k"], null_safe=True, newer_by=["ver", "seq"], stamp_col=None)
+        state = spark.createDataFrame(state.collect(), schema)
+    whole = latest(spark.createDataFrame(rows, schema), ["k"], ["ver", "seq"])
+    assert sorted(state.collect(), key=str) == sorted(whole.collect(), key=str)
