@@ -48,7 +48,8 @@ def _has_source(spark, fmt: str) -> bool:
     try:
         spark.read.format(fmt).load("/nonexistent-path-for-a-format-probe")
     except AnalysisException as exc:
-        return exc.getCondition() != "DATA_SOURCE_NOT_FOUND"
+        missing = exc.getCondition() == "DATA_SOURCE_NOT_FOUND" or "Failed to find data source" in str(exc)
+        return not missing
     except Exception:
         return True
     return True
