@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # Hashed feature space: 2^14 slots.
 FEATURE_BITS = 14
 REGULARIZATION = 0.1
+# Held-out accuracy stops changing well before 40 optimiser iterations.
+MAX_ITERATIONS = 40
 STARS = (1, 5)
 
 
@@ -29,7 +31,7 @@ def _pipeline(label_col: str) -> Pipeline:
     model = LogisticRegression(featuresCol="_features", labelCol=label_col,
                                predictionCol="_prediction", probabilityCol="_probability",
                                rawPredictionCol="_raw", family="multinomial",
-                               maxIter=100, regParam=REGULARIZATION, elasticNetParam=0.0)
+                               maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, elasticNetParam=0.0)
     return Pipeline(stages=[words, tf, model])
 
 
