@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,18 +212,27 @@ def header_inventory(messages: DataFrame) -> DataFrame:
                          "null_values")
 
 
-def distinct_keys_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per topic, an estimate of distinct non-NULL message keys (HyperLogLog++)."""
-    return messages.groupBy("topic").agg(
-        F.approx_count_distinct(as_text("key"), rsd).cast("double").alias("keys_estimate"))
+# Sketch size for distinct counts: 2^16 slots, about 0.4% relative error on large counts;
+# small counts are kept exactly (coupon list and set modes).
+SKETCH_LG_K = 16
 
 
-def daily_authors_estimate(messages: DataFrame, schema=RATING_PLAYSTORE, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(col: Column) -> Column:
+    """Estimated number of distinct non-NULL values, from mergeable per-partition sketches."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
+
+
+def distinct_keys_estimate(messages: DataFrame) -> DataFrame:
+    """Per topic, an estimate of distinct non-NULL message keys."""
+    return messages.groupBy("topic").agg(distinct_estimate(as_text("key")).alias("keys_estimate"))
+
+
+def daily_authors_estimate(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     """Per UTC day of message time, an estimate of distinct non-NULL author names."""
     rows = parse(messages, schema, flag=None).select(
         utc_date("timestamp").alias("day"), F.col("payload.author_name").alias("author"))
     return rows.where(F.col("author").isNotNull()).groupBy("day").agg(
-        F.approx_count_distinct("author", rsd).cast("double").alias("authors_estimate"))
+        distinct_estimate(F.col("author")).alias("authors_estimate"))
 
 
 def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:

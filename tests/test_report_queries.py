@@ -86,3 +86,52 @@ def test_text_normalisation_laws(spark):
                                "review_id string, author_name string, review_text string")
     got = {r.norm_text: (r.reviews, r.authors) for r in C.repeated_texts(df).collect()}
     assert got == {"caf\u00e9 bon": (3, 3)}
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_rating_model_held_out_quality(spark, request, tables):
+    from pyspark.sql import functions as F
+    tables_dir = request.getfixturevalue(tables)
+    current = spark.read.parquet(f"{tables_dir}/review_current.parquet")
+    first = C.rating_from_text_query(spark, tables_dir)
+    reviews = current.where(F.col("review_id").isNotNull())
+    assert first.count() == reviews.count()
+    assert first.where(~F.col("predicted_rating").between(1, 5) | F.col("predicted_rating").isNull()).count() == 0
+    held = reviews.where(C.held_out(F.col("review_id")) & F.col("review_rating").between(1, 5)
+                         & F.col("review_text").isNotNull())
+    scored = held.join(first, "review_id")
+    quality = scored.agg(
+        F.avg((F.col("predicted_rating") == F.col("review_rating")).cast("double")).alias("accuracy"),
+        F.avg(F.abs(F.col("predicted_rating") - F.col("review_rating"))).alias("mae")).first()
+    assert quality.accuracy >= 0.55 and quality.mae <= 1.0
+    again = C.rating_from_text_query(spark, tables_dir)
+    assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_likes_quantiles_are_within_rank_bounds(spark, sf_small):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(f"{sf_small}/review_current.parquet").to_pylist()
+    likes = sorted(r["review_likes"] for r in rows if r["review_id"] is not None and r["review_likes"] is not None)
+    n = len(likes)
+    got = C.approx_likes_quantiles_query(spark, sf_small).first()
+    for q, value in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
+        assert value in likes
+        below = sum(1 for x in likes if x < value)
+        at_or_below = sum(1 for x in likes if x <= value)
+        assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
+
+
+def test_daily_author_estimates_are_close(spark, sf_small):
+    from collections import defaultdict
+    from streamfold.plans.messages import parse
+    from pyspark.sql import functions as F
+    raw = spark.read.parquet(f"{sf_small}/review_messages.parquet").where(
+        F.col("topic").isin("reviews.store.v1", "reviews.store.retry"))
+    exact = defaultdict(set)
+    for r in parse(raw, "rating_playstore").select("timestamp", "payload.author_name").collect():
+        if r.author_name is not None:
+            exact[r.timestamp.date()].add(r.author_name)
+    got = {r.day: r.authors_estimate for r in M.approx_distinct_authors_daily_query(spark, sf_small).collect()}
+    assert set(got) == set(exact)
+    for day, names in exact.items():
+        assert abs(got[day] - len(names)) <= 0.05 * len(names)
