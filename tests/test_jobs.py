@@ -209,3 +209,26 @@ def test_refresh_can_set_invalid_rows_aside(spark, sf_small):
     fit = judged.where(F.col("reason").isNull()).drop("reason")
     assert _rows(scan(spark, out)) == _rows(reviews.latest_reviews(fit))
     assert scan(spark, out).where(F.col("review_id").isNull()).count() == 0
+
+
+def test_streaming_state_picks_the_documented_winner(spark, sf_small):
+    from streamfold.functions.messages import parse
+    from streamfold.operators.versions import latest
+    raw = load_table(spark, sf_small, "review_messages").where(F.col("topic").isin(*reviews.REVIEW_TOPICS))
+    rows = parse(raw, "rating_playstore", flag=None).where(F.col("payload.review_id").isNotNull())
+    flat = rows.select(*[F.col(f"payload.{c}").alias(c) for c in reviews.PAYLOAD_FIELDS],
+                       "timestamp", "topic", "partition", "offset")
+    winners = latest(flat, ["review_id"], ["review_timestamp", "timestamp", "topic", "partition", "offset"])
+    expected = winners.select(*reviews.PAYLOAD_FIELDS, "topic", "partition", "offset")
+    assert _rows(TR.streaming_current_state_query(spark, sf_small)) == _rows(expected)
+
+
+def test_hourly_average_rating_uses_valid_ratings_only(spark, sf_small):
+    from streamfold.functions.messages import parse
+    raw = load_table(spark, sf_small, "review_messages")
+    rating = F.col("payload.review_rating")
+    expected = (parse(raw, "rating_playstore", flag=None)
+                .groupBy("topic", F.window("timestamp", "1 hour").alias("w"))
+                .agg(F.count("*").alias("messages"), F.avg(F.when(rating.between(1, 5), rating)).alias("avg_rating"))
+                .select("topic", F.col("w.start").alias("window_start"), "messages", "avg_rating"))
+    assert _rows(TR.stream_hourly_topic_counts_query(spark, sf_small)) == _rows(expected)
