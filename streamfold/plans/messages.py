@@ -19,6 +19,7 @@ from streamfold.functions.messages import (
 )
 from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
 from streamfold.functions.timestamps import review_time, utc_date, utc_hour
+from streamfold.operators.sketches import heavy_hitters
 from streamfold.plans.reviews import REVIEW_TOPICS, STAMP
 from streamfold.session import utc
 from streamfold.sources.tables import load_table
@@ -238,15 +239,13 @@ def daily_authors_estimate(messages: DataFrame, schema=RATING_PLAYSTORE) -> Data
 def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Message keys carrying at least ``share`` of all rows (NULL keys count in the total).
 
-    Counts are combined map-side before the shuffle, so a hot key costs one partial count per
-    input partition; the reported figure is the exact count.
+    Candidates come from mergeable Misra-Gries summaries sized so that every key above half
+    the share survives; only those candidates are then counted, exactly, so the full set of
+    distinct keys is never shuffled. The reported figure is the exact count.
     """
     keyed = messages.select(as_text("key").alias("key"))
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    counts = keyed.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.count(F.lit(1)).alias("messages"))
-    return counts.where(F.col("messages") >= total * F.lit(share)).select(
-        "key", F.col("messages").cast("double").alias("messages_estimate"))
+    return heavy_hitters(keyed, "key", share).select(
+        "key", F.col("count").cast("double").alias("messages_estimate"))
 
 
 def quarantine_split(messages: DataFrame, schema=RATING_PLAYSTORE) -> tuple[DataFrame, DataFrame]:
