@@ -11,12 +11,18 @@ more pass with map-side combining: only candidate keys ever cross the network.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers; they are shipped by value so that
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # First merge round: partition summaries are merged in this many groups.
 MERGE_GROUPS = 64
 
@@ -31,7 +37,9 @@ def _trim(counts: pd.Series, k: int) -> pd.Series:
 
 
 def _frame(counts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame({"item": counts.index, "weight": counts.to_numpy(dtype="int64")})
+    # Object dtype keeps an empty summary convertible to any item type.
+    return pd.DataFrame({"item": counts.index.to_numpy(dtype=object),
+                         "weight": counts.to_numpy(dtype="int64")})
 
 
 def _summarise(k: int):

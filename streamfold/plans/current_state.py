@@ -7,11 +7,10 @@ reviews wherever a report counts rows.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from streamfold.functions.text import normalized_text
 from streamfold.functions.timestamps import review_time, utc_date
 from streamfold.sources.tables import load_table
 
@@ -96,17 +95,6 @@ def likes_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[2].cast("int").alias("p99"))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(text: pd.Series) -> pd.Series:
-    return text.str.normalize("NFC")
-
-
-def normalized_text(col: Column) -> Column:
-    """Unicode NFC, lower case, every run of Unicode white space made one space, trimmed."""
-    lowered = F.lower(_nfc(col))
-    return F.trim(F.regexp_replace(lowered, r"[\p{IsWhite_Space}]+", " "))
-
-
 def repeated_texts(current: DataFrame) -> DataFrame:
     """Review texts (normalised) posted under two or more review ids, with their authors.
 

@@ -39,3 +39,10 @@ def test_heavy_hitters_are_exact(spark):
     got = {r.item: r["count"] for r in heavy_hitters(df, "item", 0.01).collect()}
     counts = Counter(r for r in rows if r is not None)
     assert got == {item: n for item, n in counts.items() if n >= 0.01 * len(rows)}
+
+
+def test_empty_partitions_are_harmless(spark):
+    rows = [("a",)] * 30 + [("b",)] * 3
+    df = spark.createDataFrame(rows, "item string").repartition(20)
+    got = {r.item: r["count"] for r in heavy_hitters(df, "item", 0.2).collect()}
+    assert got == {"a": 30}
