@@ -24,7 +24,7 @@ MAX_ITERATIONS = 40
 STARS = (1, 5)
 
 
-def _pipeline(label_col: str) -> Pipeline:
+def _model_stages(label_col: str) -> Pipeline:
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+",
                            toLowercase=True, minTokenLength=1)
     tf = HashingTF(inputCol="_words", outputCol="_features", numFeatures=1 << FEATURE_BITS)
@@ -44,7 +44,7 @@ def train_rating_model(labelled: DataFrame, text_col: str = "review_text",
     """Fit the text-to-rating model on rows with a valid rating (1 to 5) and non-NULL text."""
     rows = labelled.where(F.col(label_col).between(*STARS) & F.col(text_col).isNotNull())
     rows = _with_text(rows, text_col).withColumn("_label", F.col(label_col).cast("double"))
-    return _pipeline("_label").fit(rows)
+    return _model_stages("_label").fit(rows)
 
 
 def predict_ratings(model: PipelineModel, df: DataFrame, text_col: str = "review_text",

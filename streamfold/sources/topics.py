@@ -219,3 +219,31 @@ def publish_stream(df: DataFrame, topic: str | None, checkpoint: str, *,
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+@dataclass(frozen=True)
+class TopicClient:
+    """One broker connection profile (SASL_SSL / PLAIN) with batch and streaming reads and
+    publishing. Extra keyword options are applied last, so they win over the defaults."""
+    bootstrap_servers: str
+    username: str
+    password: str
+
+    def options(self, extra: Mapping[str, str] | None = None) -> dict[str, str]:
+        return {**connection_options(self.bootstrap_servers, self.username, self.password),
+                **(extra or {})}
+
+    def read_stream(self, spark: SparkSession, topics: Iterable[str], **options: str) -> DataFrame:
+        return read_topics_stream(spark, topics, options=self.options(options))
+
+    def read_batch(self, spark: SparkSession, topics: Iterable[str], *,
+                   starting_offsets: str | Mapping = "earliest",
+                   ending_offsets: str | Mapping = "latest", **options: str) -> DataFrame:
+        return read_topics(spark, topics, starting_offsets=starting_offsets,
+                           ending_offsets=ending_offsets, options=self.options(options))
+
+    def write_stream(self, df: DataFrame, topic: str, checkpoint: str, **options: str) -> StreamingQuery:
+        return publish_stream(df, topic, checkpoint, options=self.options(options))
+
+    def write_batch(self, df: DataFrame, topic: str, **options: str) -> bool:
+        return publish(df, topic, options=self.options(options))

@@ -65,3 +65,13 @@ def test_live_topic_read(spark):
 def test_delta_tables(spark):
     if importlib.util.find_spec("delta") is None or not _has_source(spark, "delta"):
         pytest.skip("Delta Lake is not installed")
+
+
+def test_topic_client_checks_frames_before_any_connection(spark):
+    from streamfold.functions.messages import ProducerFrameError
+    from streamfold.sources.topics import TopicClient
+    # Made-up broker address and credentials for the test.
+    client = TopicClient("broker:9093", "user", "secret")
+    assert client.options({"kafka.client.id": "x"})["kafka.client.id"] == "x"
+    with pytest.raises(ProducerFrameError):
+        client.write_batch(spark.createDataFrame([(1,)], "value int"), "t")
