@@ -8,9 +8,10 @@ source rows matching nothing are inserted; unmatched target rows stay; nothing i
 Plan shape: one left outer join of target with source (adaptive execution broadcasts the
 source when it turns out small, so the large target is not shuffled), plus an anti join of
 source against the target's key column only, for the inserts. Rows with NULL keys never go
-through either join, so a pile of NULL keys cannot skew a join partition: without
-``null_safe`` they never match anything; with it they match the source's single NULL-key row
-(at most one, since source keys are unique), which is broadcast.
+through the keyed joins, so a pile of NULL keys cannot skew a join partition: without
+``null_safe`` they never match anything; with it they are joined separately with the
+source's NULL-key row (one row when source keys are unique), a side small enough for
+adaptive execution to broadcast once it has measured it.
 """
 
 from __future__ import annotations
@@ -75,15 +76,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     t_keyed, t_null = target.where(has_key), target.where(~has_key)
     s_keyed, s_null = source.where(has_key), source.where(~has_key)
 
-    def merge_part(t: DataFrame, s: DataFrame, broadcast_source: bool) -> DataFrame:
+    def merge_part(t: DataFrame, s: DataFrame) -> DataFrame:
         tt = t.select(*[F.col(c).alias(f"t_{c}") for c in cols])
         ss = s.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("s__hit"))
         if null_safe:
             cond = [tt[f"t_{k}"].eqNullSafe(ss[f"s_{k}"]) for k in keys]
         else:
             cond = [tt[f"t_{k}"] == ss[f"s_{k}"] for k in keys]
-        right = F.broadcast(ss) if broadcast_source else ss
-        joined = tt.join(right, cond, "left")
+        joined = tt.join(ss, cond, "left")
         take_source = F.col("s__hit").isNotNull() & F.lit(update)
         if newer_by:
             version = [newer_by] if isinstance(newer_by, str) else list(newer_by)
@@ -109,10 +109,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
         new_rows = s.join(t_keys, anti, "left_anti").select(*stamped(s))
         return merged.unionByName(new_rows)
 
-    keyed = merge_part(t_keyed, s_keyed, broadcast_source=False)
+    keyed = merge_part(t_keyed, s_keyed)
     if null_safe:
-        # The source holds at most one NULL-key row per key pattern, so this side is tiny.
-        nulls = merge_part(t_null, s_null, broadcast_source=True)
+        nulls = merge_part(t_null, s_null)
     else:
         nulls = t_null
         if insert:
