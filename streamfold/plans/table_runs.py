@@ -38,9 +38,14 @@ def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, table: str) -> str:
+    """A path pattern matching a table kept either as one file or as a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{table}.parquet*"
+
+
 def message_stream_log(tables_dir: str, table: str = "review_messages") -> TopicLog:
-    """The archived topics as a stream source: the table's file inside its folder."""
-    return TopicLog(path=tables_dir, file_glob=f"{table}.parquet")
+    """The archived topics as a stream source."""
+    return TopicLog(path=table_glob(tables_dir, table))
 
 
 def bronze_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,8 +145,7 @@ REPLY_TOPICS = (REPLY_TOPIC, "reviews.replies.dlq")
 
 def _outbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = load_table(spark, tables_dir, "reply_outbox").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", "reply_outbox.parquet").parquet(tables_dir))
+    return spark.readStream.schema(schema).parquet(table_glob(tables_dir, "reply_outbox"))
 
 
 def topic_publish_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
