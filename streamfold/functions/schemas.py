@@ -19,7 +19,16 @@ RATING_PLAYSTORE = T.StructType([
     T.StructField("review_timestamp", T.StringType()),
 ])
 
-_REGISTRY: dict[str, T.StructType] = {"rating_playstore": RATING_PLAYSTORE}
+# Reply payload published for a review.
+REVIEW_REPLY = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("reply_text", T.StringType()),
+    T.StructField("replied_at", T.StringType()),
+    T.StructField("agent", T.StringType()),
+])
+
+_REGISTRY: dict[str, T.StructType] = {"rating_playstore": RATING_PLAYSTORE,
+                                      "review_reply": REVIEW_REPLY}
 
 
 class UnknownSchemaError(ValueError):

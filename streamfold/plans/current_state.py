@@ -159,6 +159,32 @@ def repeated_review_texts_query(spark: SparkSession, tables_dir: str) -> DataFra
     return repeated_texts(_current(spark, tables_dir))
 
 
+def reply_latency(current: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Per star rating: replied reviews, and the mean and longest delay in seconds from the
+    review time to its first queued reply.
+
+    A reply answers the review named by its key (or, without a key, by its payload); its time
+    is the payload's ``replied_at``. Retractions (NULL values) and unreadable times are left
+    out. First replies are found per review before the join, so a review with many replies
+    adds one row.
+    """
+    from streamfold.functions.messages import parse
+    replies = parse(outbox.where(F.col("value").isNotNull()), "review_reply", flag=None)
+    answered = replies.select(
+        F.coalesce(F.col("key"), F.col("payload.review_id")).alias("review_id"),
+        review_time(F.col("payload.replied_at")).alias("replied_at"))
+    first = (answered.where(F.col("review_id").isNotNull() & F.col("replied_at").isNotNull())
+             .groupBy("review_id").agg(F.min("replied_at").alias("first_reply")))
+    reviews = _reviews(current).select(
+        "review_id", "review_rating", review_time("review_timestamp").alias("reviewed_at"))
+    joined = reviews.join(first, "review_id").where(F.col("reviewed_at").isNotNull())
+    delay = (F.unix_micros("first_reply") - F.unix_micros("reviewed_at")) / F.lit(1_000_000)
+    return joined.groupBy("review_rating").agg(
+        F.count(F.lit(1)).alias("replied_reviews"),
+        F.avg(delay).alias("avg_latency_seconds"),
+        F.max(delay).alias("max_latency_seconds"))
+
+
 def held_out(review_id: Column) -> Column:
     """Reviews kept out of training to measure the rating model: ids ending in 0, 1 or 2."""
     return F.substring(review_id, -1, 1).isin("0", "1", "2")
@@ -176,6 +202,11 @@ def rating_from_text(current: DataFrame) -> DataFrame:
         "review_id", "predicted_rating")
 
 
+def reply_latency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between reviews and their first queued reply, per star rating."""
+    return reply_latency(_current(spark, tables_dir), load_table(spark, tables_dir, "reply_outbox"))
+
+
 def rating_from_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star ratings predicted from review text for all current reviews."""
     return rating_from_text(_current(spark, tables_dir))

@@ -65,6 +65,26 @@ def likes_changes(history: DataFrame) -> DataFrame:
         (F.col("review_likes") - F.col("_prev_review_likes")).cast("int").alias("likes_delta"))
 
 
+def edit_timeline(history: DataFrame) -> DataFrame:
+    """The versions of each review that changed its text or rating, oldest first.
+
+    Exact repeats and rows without a review_id are dropped; each remaining row is compared with
+    the previous one of its review (like-count updates change neither field and are left
+    out). The first version always appears, as the original.
+    """
+    rows = history.where(F.col("review_id").isNotNull()).distinct()
+    numbered = number_versions(rows, REVIEW_KEY, VERSION_ORDER, name="version", descending=False,
+                               previous=("review_text", "review_rating"), previous_prefix="_prev_")
+    text_changed = ~F.col("review_text").eqNullSafe(F.col("_prev_review_text"))
+    rating_changed = ~F.col("review_rating").eqNullSafe(F.col("_prev_review_rating"))
+    first = F.col("version") == 1
+    return numbered.where(first | text_changed | rating_changed).select(
+        "review_id", "version", "review_timestamp", STAMP,
+        F.col("_prev_review_rating").alias("previous_rating"), "review_rating",
+        (text_changed & ~first).alias("text_changed"),
+        (rating_changed & ~first).alias("rating_changed"))
+
+
 def version_counts(history: DataFrame) -> DataFrame:
     """Per review_id: loaded versions, distinct versions, first and last load, top like count."""
     rows = history.where(F.col("review_id").isNotNull())
@@ -176,6 +196,11 @@ def likes_change_events_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return likes_changes(_history(spark, tables_dir))
 
 
+def review_edit_timeline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text and rating edits of every review in the raw history."""
+    return edit_timeline(_history(spark, tables_dir))
+
+
 def review_version_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw version counts and load times per review."""
     return version_counts(_history(spark, tables_dir))

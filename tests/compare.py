@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ def _norm(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, float):
-        return round(value, 9)
+        return value
     if isinstance(value, Decimal):
         return value.normalize()
     if isinstance(value, (bytes, bytearray, memoryview)):
@@ -39,9 +40,32 @@ def duck_rows(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def _sort_key(row):
+    return tuple((0, None) if isinstance(v, float) else (1, repr(v)) for v in row) + \
+        tuple(v for v in row if isinstance(v, float))
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same_rows(df: DataFrame, con, sql: str) -> None:
     got, want = spark_rows(df), duck_rows(con, sql)
+    if got == want:
+        return
+    got_rows = sorted(got.elements(), key=_sort_key)
+    want_rows = sorted(want.elements(), key=_sort_key)
+    if len(got_rows) == len(want_rows) and all(_close(a, b) for a, b in zip(got_rows, want_rows)):
+        return
     missing, extra = want - got, got - want
-    assert not missing and not extra, (
+    raise AssertionError(
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")

@@ -23,6 +23,7 @@ QUERIES = {
     "current_state_as_of": R.current_state_as_of_query,
     "likes_change_events": R.likes_change_events_query,
     "review_version_counts": R.review_version_counts_query,
+    "review_edit_timeline": R.review_edit_timeline_query,
     "silver_row_validation": TR.silver_row_validation_query,
     "review_timestamp_normalize": R.review_timestamp_normalize_query,
 }

@@ -27,6 +27,7 @@ QUERIES = {
     "app_version_rating": C.app_version_rating_query,
     "top_liked_reviews": C.top_liked_reviews_query,
     "reply_coverage": C.reply_coverage_query,
+    "reply_latency": C.reply_latency_query,
 }
 
 
