@@ -3,8 +3,8 @@ records out to topics.
 
 ``ingest`` is one Structured Streaming query: decode, parse against a schema chosen by name,
 flatten, stamp once per micro-batch, append. Each micro-batch is appended under a load id
-derived from its checkpoint and batch id, so a batch that Spark replays after a failure
-replaces its own earlier attempt instead of being appended twice.
+derived from its checkpoint and batch id, so a batch that Spark replays after a failure is
+not appended twice.
 
 ``refresh_current`` rebuilds the current state: newest history row per key, then either a
 first load (when no current-state table exists) or an upsert written to a new path. The

@@ -2,8 +2,9 @@
 
 History tables written here are partitioned by a load id: every append, batch or
 micro-batch, lands in its own ``load_id=...`` folder. A micro-batch derives its load id
-from the stream's checkpoint and batch id and replaces only that folder, so a batch that
-Spark replays after a failure is written once, not twice. ``scan`` hides the load id.
+from the stream's checkpoint and batch id; when Spark replays a batch whose folder already
+carries the writer's ``_SUCCESS`` commit marker, the append is skipped, so the batch is
+written once, not twice. ``scan`` hides the load id.
 
 Any Hadoop-compatible URI works. ``fmt`` selects the file format; with a transactional format
 such as Delta the same calls apply and the format adds atomic commits.
@@ -66,19 +67,29 @@ def stream_load_id(checkpoint: str, batch_id: int) -> str:
     return f"s{tag}b{batch_id:012d}"
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a completed write left its commit marker in ``folder``."""
+    try:
+        spark.read.format("text").load(f"{folder}/_SUCCESS")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", load_id: str | None = None) -> str:
     """Append ``df`` to the history table at ``path`` without deduplication.
 
-    The rows go to a new load folder; a repeated call with the same ``load_id`` replaces that
-    load instead of adding it again. Returns the load id.
+    The rows go to a new load folder. A repeated call with the same ``load_id`` whose earlier
+    write completed is skipped; only an incomplete earlier attempt of that same load is
+    replaced. Returns the load id.
     """
     load = load_id or _new_load_id()
-    (df.withColumn(LOAD_COLUMN, F.lit(load))
-       .write.format(fmt)
-       .mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(LOAD_COLUMN)
-       .save(path))
+    folder = f"{path.rstrip('/')}/{LOAD_COLUMN}={load}"
+    if load_id is not None and _committed(df.sparkSession, folder):
+        return load
+    df.write.format(fmt).mode("overwrite" if load_id is not None else "errorifexists").save(folder)
     return load
 
 
