@@ -46,19 +46,19 @@ def build_session(app_name: str = "streamfold", master: str | None = None,
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is unset does
-    this create a local folder and register it, so that ``DataFrame.checkpoint`` works too.
+    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is unset does this
+    register a local folder as the context's checkpoint folder (so ``DataFrame.checkpoint``
+    works too) and use that.
     """
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="streamfold-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_CONF, None) or context.getConf().get(_CHECKPOINT_CONF, None)
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="streamfold-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:

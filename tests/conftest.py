@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -20,12 +19,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="streamfold-tests-")
     session = build_session(
         "streamfold-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8",
-              "spark.default.parallelism": "4",
-              "spark.checkpoint.dir": scratch})
+              "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
