@@ -119,6 +119,35 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     return keyed.unionByName(nulls)
 
 
+def merge_into_table(source: DataFrame, table: str, keys: Sequence[str], *,
+                     update: bool = True, insert: bool = True, null_safe: bool = False,
+                     newer_by: str | None = None, stamp_col: str | None = "current_timestamp",
+                     at: datetime | None = None) -> None:
+    """Apply the same upsert in place with ``MERGE`` on a table whose format supports
+    row-level changes (Delta, Iceberg), named as the catalog knows it (for a Delta path,
+    ``delta.`/path```). Only changed files are rewritten; the rules match ``upsert``.
+    """
+    if not keys:
+        raise ValueError("at least one key column is required")
+    s = source.alias("s")
+    match = None
+    for k in keys:
+        cond = (F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) if null_safe
+                else F.col(f"t.{k}") == F.col(f"s.{k}"))
+        match = cond if match is None else match & cond
+    assignments = {c: stamp_column(at) if c == stamp_col else F.col(f"s.{c}") for c in source.columns}
+    writer = s.mergeInto(f"{table} AS t", match)
+    if update:
+        guard = None
+        if newer_by:
+            guard = _not_older(F.col(f"s.{newer_by}"), F.col(f"t.{newer_by}"))
+        writer = writer.whenMatched(guard).update(assignments) if guard is not None \
+            else writer.whenMatched().update(assignments)
+    if insert:
+        writer = writer.whenNotMatched().insert(assignments)
+    writer.merge()
+
+
 def merge_outcomes(target: DataFrame, source: DataFrame, keys: Sequence[str],
                    name: str = "outcome") -> DataFrame:
     """For every non-NULL key in either table: 'kept' (target only), 'inserted' (source only)

@@ -3,7 +3,7 @@
 Stateless jobs (mirroring, decoding) write to a file sink, whose commit log makes each
 micro-batch land exactly once. Stateful jobs keep their state in Spark's state store, keyed
 and checkpointed, and emit changed rows every micro-batch (update mode) into a changelog
-table: each batch writes its own load folder, replaced wholesale if Spark replays the batch.
+table: each batch writes its own load folder, and a replayed batch whose load committed is skipped.
 Reading the changelog back keeps the last emitted row per key, which is the current result.
 """
 
@@ -48,16 +48,21 @@ def mirror(spark: SparkSession, topics: Iterable[str], sink: str, checkpoint: st
 
 def deduplicate(spark: SparkSession, topics: Iterable[str], sink: str, checkpoint: str, *,
                 log_source: TopicLog | None = None, trigger: dict | None = None,
-                max_seconds: float = DEFAULT_LIMIT_SECONDS) -> None:
+                max_seconds: float = DEFAULT_LIMIT_SECONDS, within: str | None = None) -> None:
     """Copy decoded records into a file sink, dropping any record whose topic position was
     already seen in this or an earlier micro-batch.
 
-    Seen positions live in the state store, so the check holds across restarts. The state
-    grows with the number of distinct positions; a state store that keeps it on local disk
-    (RocksDB) keeps executor memory flat.
+    Seen positions live in the state store, so the check holds across restarts. By default
+    the check is exact and the state grows with the number of distinct positions (a RocksDB
+    state store keeps it on local disk). With ``within`` (for example ``"2 hours"``), a
+    repeat is only recognised within that much message time of the first copy, and state
+    older than the watermark is dropped, which bounds it.
     """
     stream = read_topics_stream(spark, topics, log=log_source)
-    unique = stream.dropDuplicates(list(POSITION))
+    if within:
+        unique = stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(list(POSITION))
+    else:
+        unique = stream.dropDuplicates(list(POSITION))
     run_until_idle(to_files(unique, sink, checkpoint, trigger=trigger), max_seconds)
 
 

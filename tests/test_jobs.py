@@ -232,3 +232,14 @@ def test_hourly_average_rating_uses_valid_ratings_only(spark, sf_small):
                 .agg(F.count("*").alias("messages"), F.avg(F.when(rating.between(1, 5), rating)).alias("avg_rating"))
                 .select("topic", F.col("w.start").alias("window_start"), "messages", "avg_rating"))
     assert _rows(TR.stream_hourly_topic_counts_query(spark, sf_small)) == _rows(expected)
+
+
+def test_bounded_dedup_keeps_each_position_once(spark, sf_small):
+    ws = new_workspace(spark, "dedup-within")
+    streams.deduplicate(spark, reviews.ALL_REVIEW_TOPICS, f"{ws}/sink", f"{ws}/ck",
+                        log_source=TR.message_stream_log(sf_small), trigger={"availableNow": True},
+                        within="30 days")
+    got = spark.read.parquet(f"{ws}/sink")
+    assert got.count() == got.select("topic", "partition", "offset").distinct().count()
+    raw = load_table(spark, sf_small, "review_messages")
+    assert got.count() == raw.select("topic", "partition", "offset").distinct().count()

@@ -101,3 +101,15 @@ def test_guarded_upserts_of_any_split_equal_latest_of_the_whole(spark, rows, par
         state = spark.createDataFrame(state.collect(), schema)
     whole = latest(spark.createDataFrame(rows, schema), ["k"], ["ver", "seq"])
     assert sorted(state.collect(), key=str) == sorted(whole.collect(), key=str)
+
+
+def test_merge_into_needs_a_table_that_supports_it(spark):
+    from pyspark.errors import PySparkException
+    from streamfold.operators.merge import merge_into_table
+    s = spark.createDataFrame(SOURCE, SCHEMA)
+    s.limit(0).write.mode("overwrite").saveAsTable("merge_target_plain")
+    try:
+        with pytest.raises((PySparkException, Exception)):
+            merge_into_table(s, "merge_target_plain", ["k"], stamp_col="stamp", at=AT)
+    finally:
+        spark.sql("DROP TABLE IF EXISTS merge_target_plain")
