@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.messages import ENVELOPE_SCHEMA, flatten, parse, payload_status, stamp
-from streamfold.functions.schemas import register_schema, resolve_schema
+from streamfold.functions.schemas import resolve_schema, schema_from
 from streamfold.operators.merge import upsert
 from streamfold.operators.versions import latest
 from streamfold.plans.messages import quarantine_split
@@ -179,16 +179,16 @@ def ingest_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,
     for row in mapping:
         if row.schema_ddl is not None:
             groups.setdefault(row.schema_name, (row.schema_ddl, []))[1].append(row.topic)
-    for name, (ddl, topics) in sorted(groups.items()):
-        register_schema(name, ddl)
-        ingest(spark, topics, name, f"{raw_root}/{name}", f"{checkpoint_root}/{name}",
+    schemas = {name: schema_from(ddl) for name, (ddl, _) in groups.items()}
+    for name, (_, topics) in sorted(groups.items()):
+        ingest(spark, topics, schemas[name], f"{raw_root}/{name}", f"{checkpoint_root}/{name}",
                log_source=log_source, trigger=trigger, max_seconds=max_seconds, at=at)
 
     all_rows = scan_log(spark, log_source)
     ingested_topics = [t for _, (_, ts) in groups.items() for t in ts]
     parts = []
     for name, (_, topics) in sorted(groups.items()):
-        judged = payload_status(all_rows.where(F.col("topic").isin(*topics)), name)
+        judged = payload_status(all_rows.where(F.col("topic").isin(*topics)), schemas[name])
         parts.append(judged.groupBy("topic").agg(
             F.lit(name).alias("schema_name"), F.lit("ingested").alias("status"),
             F.count(F.lit(1)).alias("messages"),
