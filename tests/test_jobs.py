@@ -243,3 +243,49 @@ def test_bounded_dedup_keeps_each_position_once(spark, sf_small):
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     raw = load_table(spark, sf_small, "review_messages")
     assert got.count() == raw.select("topic", "partition", "offset").distinct().count()
+
+
+def test_failed_batch_is_retried_without_duplicates(spark, sf_small, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+    ws = new_workspace(spark, "retry")
+    raw = load_table(spark, sf_small, "review_messages").where(F.col("topic").isin(*reviews.REVIEW_TOPICS))
+    cut = timestamp_literal(utc(2024, 5, 1))
+    raw.where(F.col("timestamp") < cut).write.parquet(f"{ws}/landing/part-1")
+    raw.where(F.col("timestamp") >= cut).write.parquet(f"{ws}/landing/part-2")
+    landing = TopicLog(path=f"{ws}/landing", options={"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
+    real_append = jobs.append
+    calls = []
+
+    def append_then_fail_once(df, path, fmt="parquet", load_id=None):
+        loaded = real_append(df, path, fmt, load_id=load_id)
+        calls.append(load_id)
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure after the write, before the batch commits")
+        return loaded
+
+    monkeypatch.setattr(jobs, "append", append_then_fail_once)
+    with pytest.raises((StreamingQueryException, RuntimeError)):
+        jobs.ingest(spark, reviews.REVIEW_TOPICS, "rating_playstore", f"{ws}/b", f"{ws}/ck",
+                    log_source=landing, trigger={"availableNow": True})
+    monkeypatch.setattr(jobs, "append", real_append)
+    jobs.ingest(spark, reviews.REVIEW_TOPICS, "rating_playstore", f"{ws}/b", f"{ws}/ck",
+                log_source=landing, trigger={"availableNow": True})
+    bronze = scan(spark, f"{ws}/b").drop("current_timestamp")
+    assert _rows(bronze) == _rows(flat_messages(raw))
+
+
+def test_registered_topic_ingest_report(spark, sf_small):
+    import pyarrow.parquet as pq
+    from collections import Counter as Count
+    from tests import payload_rules as rules
+    messages = pq.read_table(os.path.join(sf_small, "review_messages.parquet")).to_pylist()
+    per_topic, unparsed = Count(), Count()
+    for r in messages:
+        per_topic[r["topic"]] += 1
+        if r["topic"] != "reviews.store.legacy" and rules.parse_value(r["value"])[2] != "clean":
+            unparsed[r["topic"]] += 1
+    got = {r.topic: tuple(r) for r in TR.multi_topic_schema_ingest_query(spark, sf_small).collect()}
+    assert got["reviews.store.legacy"] == ("reviews.store.legacy", "rating_playstore_v0", "no_schema",
+                                           per_topic["reviews.store.legacy"], None)
+    for topic in reviews.REVIEW_TOPICS:
+        assert got[topic] == (topic, "rating_playstore", "ingested", per_topic[topic], unparsed[topic])
