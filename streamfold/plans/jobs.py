@@ -87,7 +87,8 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
                     null_safe: bool = False, newer_by: str | None = None,
                     raw: DataFrame | None = None, fmt: str = "parquet",
                     validate: Callable[[DataFrame], DataFrame] | None = None,
-                    quarantine_path: str | None = None) -> str:
+                    quarantine_path: str | None = None,
+                    partition_by: tuple[str, ...] = ()) -> str:
     """Fold the history into the current state and return the path of the new state.
 
     Reads the whole history (or ``raw`` when given), keeps the newest row per key, and
@@ -95,7 +96,8 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
     - otherwise upserts them into it and writes the result to ``output_path``.
 
     ``validate`` adds a ``reason`` column (NULL for fit rows); rejected rows are appended to
-    ``quarantine_path`` with their reason and take no part in the refresh.
+    ``quarantine_path`` with their reason and take no part in the refresh. ``partition_by``
+    lays the new state out in folders by those columns.
     """
     history = raw if raw is not None else scan(spark, raw_path, fmt)
     if validate is not None:
@@ -106,11 +108,11 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
     newest = latest(history, keys, order)
     if not table_exists(spark, current_path, fmt):
         log.info("no current state at %s; first load", current_path)
-        write_new(newest, current_path, fmt)
+        write_new(newest, current_path, fmt, partition_by)
         return current_path
     merged = upsert(scan(spark, current_path, fmt), newest, keys, null_safe=null_safe,
                     newer_by=newer_by, stamp_col=STAMP, at=at)
-    write_new(merged, output_path, fmt)
+    write_new(merged, output_path, fmt, partition_by)
     return output_path
 
 

@@ -93,7 +93,8 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", load_id: str | None =
     return load
 
 
-def create_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+def create_if_absent(df: DataFrame, path: str, fmt: str = "parquet",
+                     partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as a new table at ``path`` unless a table is already there.
 
     Returns True when it wrote. An existing table is never overwritten: the write itself runs
@@ -101,11 +102,19 @@ def create_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """
     if table_exists(df.sparkSession, path, fmt):
         return False
-    df.write.format(fmt).mode("errorifexists").save(path)
+    write_new(df, path, fmt, partition_by)
     return True
 
 
-def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new table at ``path``; fails if anything is already there."""
-    df.write.format(fmt).mode("errorifexists").save(path)
+def write_new(df: DataFrame, path: str, fmt: str = "parquet",
+              partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new table at ``path``; fails if anything is already there.
+
+    ``partition_by`` lays the table out in folders by those columns, so later filters on them
+    skip whole folders.
+    """
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path

@@ -289,3 +289,16 @@ def test_registered_topic_ingest_report(spark, sf_small):
                                            per_topic["reviews.store.legacy"], None)
     for topic in reviews.REVIEW_TOPICS:
         assert got[topic] == (topic, "rating_playstore", "ingested", per_topic[topic], unparsed[topic])
+
+
+def test_refresh_can_partition_the_new_state(spark, sf_small):
+    ws = new_workspace(spark, "partitioned")
+    raw_path = os.path.join(sf_small, "review_history.parquet")
+    history = load_table(spark, sf_small, "review_history")
+    with_rating = history.withColumn("review_rating", F.coalesce("review_rating", F.lit(0)))
+    out = jobs.refresh_current(spark, raw_path, f"{ws}/c", f"{ws}/c2", reviews.REVIEW_KEY,
+                               reviews.VERSION_ORDER, raw=with_rating, partition_by=("review_rating",))
+    state = spark.read.parquet(out)
+    assert _rows(state.select(*history.columns)) == _rows(reviews.latest_reviews(with_rating))
+    plan = state.where(F.col("review_rating") == 5)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(review_rating" in plan
