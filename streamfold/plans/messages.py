@@ -20,6 +20,7 @@ from streamfold.functions.messages import (
 from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
 from streamfold.functions.timestamps import review_time, utc_date, utc_hour
 from streamfold.operators.sketches import heavy_hitters
+from streamfold.operators.versions import number_versions
 from streamfold.plans.reviews import REVIEW_TOPICS, STAMP
 from streamfold.session import utc
 from streamfold.sources.tables import load_table
@@ -138,6 +139,26 @@ def delivery_report(messages: DataFrame) -> DataFrame:
         (F.col("positions") - F.col("pairs")).alias("resent"))
 
 
+def resends(messages: DataFrame) -> DataFrame:
+    """Producer re-sends: every position whose (key, value) bytes, NULL equal to NULL, already
+    appeared at an earlier position of the same topic, with the position it repeats.
+
+    Replayed copies of one position count once. Copies are ordered by message time, then
+    partition and offset; numbering is skew-safe, so one payload re-sent very many times is
+    split across tasks.
+    """
+    positions = (messages.groupBy("topic", "partition", "offset")
+                 .agg(F.min("key").alias("key"), F.min("value").alias("value"),
+                      F.min("timestamp").alias("timestamp")))
+    numbered = number_versions(positions, ["topic", "key", "value"],
+                               ["timestamp", "partition", "offset"], name="copy", descending=False,
+                               previous=("partition", "offset", "timestamp"), previous_prefix="previous_")
+    gap = F.floor((F.unix_micros("timestamp") - F.unix_micros("previous_timestamp")) / F.lit(1_000_000))
+    return numbered.where(F.col("copy") > 1).select(
+        "topic", "partition", "offset", as_text("key").alias("key"), "previous_partition",
+        "previous_offset", gap.cast("bigint").alias("seconds_since_previous"))
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per topic partition: offset range, distinct offsets, and offsets missing in the range."""
     offsets = messages.select("topic", "partition", "offset").distinct()
@@ -323,6 +344,11 @@ def duplicate_delivery_report_query(spark: SparkSession, tables_dir: str) -> Dat
     return delivery_report(_raw(spark, tables_dir))
 
 
+def duplicate_payload_resends_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer re-sends per topic, each with the position it repeats."""
+    return resends(_raw(spark, tables_dir))
+
+
 def offset_gap_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition offset range, record count and missing offsets."""
     return offset_gaps(_raw(spark, tables_dir))

@@ -16,6 +16,7 @@ QUERIES = {
     "topic_scan_batch": M.topic_scan_batch_query,
     "duplicate_delivery_report": M.duplicate_delivery_report_query,
     "offset_gap_report": M.offset_gap_report_query,
+    "duplicate_payload_resends": M.duplicate_payload_resends_query,
     "message_throughput_hourly": M.message_throughput_hourly_query,
     "payload_size_profile": M.payload_size_profile_query,
     "top_keys_by_messages": M.top_keys_by_messages_query,
@@ -136,3 +137,11 @@ def test_daily_author_estimates_are_close(spark, sf_small):
     assert set(got) == set(exact)
     for day, names in exact.items():
         assert abs(got[day] - len(names)) <= 0.05 * len(names)
+
+
+def test_resends_agree_with_the_delivery_report(spark, sf_small):
+    from pyspark.sql import functions as F
+    per_topic = {r.topic: r["count"] for r in
+                 M.duplicate_payload_resends_query(spark, sf_small).groupBy("topic").count().collect()}
+    for r in M.duplicate_delivery_report_query(spark, sf_small).collect():
+        assert per_topic.get(r.topic, 0) == r.resent
