@@ -22,6 +22,7 @@ QUERIES = {
     "top_keys_by_messages": M.top_keys_by_messages_query,
     "message_header_values": M.message_header_values_query,
     "table_scan": R.table_scan_query,
+    "producer_frame": M.producer_frame_query,
     "rating_distribution": C.rating_distribution_query,
     "daily_review_stats": C.daily_review_stats_query,
     "author_activity": C.author_activity_query,
@@ -145,3 +146,20 @@ def test_resends_agree_with_the_delivery_report(spark, sf_small):
                  M.duplicate_payload_resends_query(spark, sf_small).groupBy("topic").count().collect()}
     for r in M.duplicate_delivery_report_query(spark, sf_small).collect():
         assert per_topic.get(r.topic, 0) == r.resent
+
+
+JOB_QUERIES = {
+    "table_append": "table_append", "table_first_load": "table_first_load",
+    "incremental_silver_refresh": "incremental_silver_refresh",
+    "current_state_publish": "current_state_publish", "reply_publish_batch": "reply_publish_batch",
+    "reply_publish_stream": "reply_publish_batch", "topic_scan_stream": "decode_messages",
+    "stream_microbatch": "stream_microbatch", "stream_dedup_messages": "stream_dedup_messages",
+    "silver_refresh": "scd1_upsert",
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_QUERIES))
+def test_jobs_match_sql(spark, odd_dir, name):
+    from streamfold.plans import table_runs
+    df = getattr(table_runs, f"{name}_query")(spark, odd_dir)
+    assert_same_rows(df, duck(odd_dir), expected_result_sql(JOB_QUERIES[name]))
