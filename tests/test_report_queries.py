@@ -154,7 +154,7 @@ JOB_QUERIES = {
     "current_state_publish": "current_state_publish", "reply_publish_batch": "reply_publish_batch",
     "reply_publish_stream": "reply_publish_batch", "topic_scan_stream": "decode_messages",
     "stream_microbatch": "stream_microbatch", "stream_dedup_messages": "stream_dedup_messages",
-    "silver_refresh": "scd1_upsert",
+    "silver_refresh": "scd1_upsert", "silver_refresh_rerun": "silver_refresh_rerun",
 }
 
 
