@@ -111,6 +111,7 @@ def read_topics(spark: SparkSession, topics: Iterable[str], *, log: TopicLog | N
             return spec if isinstance(spec, str) else json.dumps(spec)
         df = (spark.read.format("kafka")
               .option("subscribe", ",".join(topics))
+              .option("includeHeaders", "true")
               .option("startingOffsets", as_option(starting_offsets))
               .option("endingOffsets", as_option(ending_offsets))
               .options(**(options or {}))
@@ -135,6 +136,7 @@ def read_topics_stream(spark: SparkSession, topics: Iterable[str], *, log: Topic
     if log is None:
         df = (spark.readStream.format("kafka")
               .option("subscribe", ",".join(topics))
+              .option("includeHeaders", "true")
               .options(**(options or {}))
               .load())
         return decode(df)
