@@ -302,3 +302,15 @@ def test_refresh_can_partition_the_new_state(spark, sf_small):
     assert _rows(state.select(*history.columns)) == _rows(reviews.latest_reviews(with_rating))
     plan = state.where(F.col("review_rating") == 5)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(review_rating" in plan
+
+
+def test_failed_ingest_skips_the_refresh(spark, sf_small):
+    ws = new_workspace(spark, "gate")
+    with pytest.raises(UnknownSchemaError):
+        jobs.messages_to_current_state(
+            spark, topics=reviews.REVIEW_TOPICS, schema_name="no_such_schema",
+            log_source=TR.message_stream_log(sf_small), raw_path=f"{ws}/raw", checkpoint=f"{ws}/ck",
+            current_path=os.path.join(sf_small, "review_current.parquet"), output_path=f"{ws}/current",
+            keys=reviews.REVIEW_KEY, order=reviews.VERSION_ORDER)
+    assert not table_exists(spark, f"{ws}/current")
+    assert not table_exists(spark, f"{ws}/raw")
