@@ -120,13 +120,18 @@ def current_state(spark: SparkSession, topics: Iterable[str], path: str, checkpo
 def hourly_topic_counts(spark: SparkSession, topics: Iterable[str], path: str, checkpoint: str, *,
                         log_source: TopicLog | None = None, schema=RATING_PLAYSTORE,
                         trigger: dict | None = None,
-                        max_seconds: float = DEFAULT_LIMIT_SECONDS) -> DataFrame:
+                        max_seconds: float = DEFAULT_LIMIT_SECONDS,
+                        allowed_lateness: str | None = None) -> DataFrame:
     """Messages and average valid rating per topic in hourly event-time windows.
 
-    Windows are aligned to the UTC hour of the message timestamp. No watermark is set, so a
-    row counts however late it arrives; the state holds one row per (topic, hour).
+    Windows are aligned to the UTC hour of the message timestamp. By default no watermark is
+    set, so a row counts however late it arrives and the state keeps one row per (topic,
+    hour). With ``allowed_lateness`` (for example ``"2 days"``) rows later than that behind
+    the newest message time are dropped and older windows leave the state, which bounds it.
     """
     stream = read_topics_stream(spark, topics, log=log_source)
+    if allowed_lateness:
+        stream = stream.withWatermark("timestamp", allowed_lateness)
     rows = parse(stream, schema, flag=None)
     rating = F.col("payload.review_rating")
     counts = rows.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(

@@ -314,3 +314,11 @@ def test_failed_ingest_skips_the_refresh(spark, sf_small):
             keys=reviews.REVIEW_KEY, order=reviews.VERSION_ORDER)
     assert not table_exists(spark, f"{ws}/current")
     assert not table_exists(spark, f"{ws}/raw")
+
+
+def test_hourly_counts_with_a_generous_watermark_miss_nothing(spark, sf_small):
+    ws = new_workspace(spark, "hourly-watermark")
+    bounded = streams.hourly_topic_counts(spark, reviews.ALL_REVIEW_TOPICS, f"{ws}/counts", f"{ws}/ck",
+                                          log_source=TR.message_stream_log(sf_small),
+                                          allowed_lateness="3650 days")
+    assert _rows(bounded) == _rows(TR.stream_hourly_topic_counts_query(spark, sf_small))
