@@ -209,6 +209,37 @@ def ingest_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,
     return report
 
 
+def refresh_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *, raw_root: str,
+                              current_root: str, at: datetime | None = None) -> DataFrame:
+    """Fold each registered schema's history table into its own current state.
+
+    For every schema name with a field list, the history at ``<raw_root>/<schema_name>`` (as
+    ``ingest_registered_topics`` writes it) is reduced to its newest row per key, keyed and
+    ordered by the ``key_columns`` and ``order_columns`` that ``topic_schemas`` lists (the
+    remaining columns break ties), and written to ``<current_root>/<schema_name>``: a first
+    load, or an upsert into a new version when a state is already there. Returns one row per
+    schema: schema name, key and order columns, history rows, current-state rows and where
+    the state was written.
+    """
+    # The mapping is configuration, one row per topic, small enough to hold on the driver.
+    mapping = topic_schemas.select("schema_name", "schema_ddl", "key_columns", "order_columns").collect()
+    configs = {}
+    for row in mapping:
+        if row.schema_ddl is not None and row.key_columns:
+            configs.setdefault(row.schema_name, (list(row.key_columns), list(row.order_columns or [])))
+    report = []
+    for name, (keys, order) in sorted(configs.items()):
+        raw_path = f"{raw_root}/{name}"
+        if not table_exists(spark, raw_path):
+            continue
+        current = f"{current_root}/{name}"
+        written = refresh_current(spark, raw_path, current, f"{current}-next", keys, order, at=at)
+        report.append((name, keys, order, scan(spark, raw_path).count(), scan(spark, written).count(), written))
+    schema = ("schema_name string, key_columns array<string>, order_columns array<string>, "
+              "history_rows bigint, current_rows bigint, path string")
+    return spark.createDataFrame(report, schema)
+
+
 def scan_log(spark: SparkSession, log_source: TopicLog) -> DataFrame:
     """Every envelope row of a topic log, all topics, bytes as stored."""
     reader = spark.read.schema(ENVELOPE_SCHEMA).format(log_source.fmt).options(**log_source.options)

@@ -95,6 +95,18 @@ def multi_topic_schema_ingest_query(spark: SparkSession, tables_dir: str) -> Dat
         checkpoint_root=f"{ws}/checkpoints", trigger=AVAILABLE_NOW)
 
 
+def registered_current_states_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest each topic with its registered schema, then fold each schema's history into its
+    own current state with the registered key and order columns; one report row per schema."""
+    ws = new_workspace(spark, "registered-states")
+    schemas = load_table(spark, tables_dir, "topic_schemas")
+    jobs.ingest_registered_topics(spark, schemas, log_source=message_stream_log(tables_dir),
+                                  raw_root=f"{ws}/raw", checkpoint_root=f"{ws}/checkpoints",
+                                  trigger=AVAILABLE_NOW)
+    return jobs.refresh_registered_topics(spark, schemas, raw_root=f"{ws}/raw",
+                                          current_root=f"{ws}/current", at=REFRESH_AT)
+
+
 def corrupt_message_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the review topics into a history table, diverting malformed or mistyped
     messages to a quarantine table with their raw text; read the quarantine back."""

@@ -322,3 +322,17 @@ def test_hourly_counts_with_a_generous_watermark_miss_nothing(spark, sf_small):
                                           log_source=TR.message_stream_log(sf_small),
                                           allowed_lateness="3650 days")
     assert _rows(bounded) == _rows(TR.stream_hourly_topic_counts_query(spark, sf_small))
+
+
+def test_registered_current_states_use_the_registered_keys(spark, sf_small):
+    from streamfold.operators.versions import latest
+    report = {r.schema_name: r for r in TR.registered_current_states_query(spark, sf_small).collect()}
+    assert sorted(report) == ["rating_playstore", "review_reply"]
+    assert (report["review_reply"].history_rows, report["review_reply"].current_rows) == (0, 0)
+    row = report["rating_playstore"]
+    assert row.key_columns == ["review_id"] and row.order_columns == ["review_timestamp"]
+    raw = load_table(spark, sf_small, "review_messages").where(F.col("topic").isin(*reviews.REVIEW_TOPICS))
+    assert row.history_rows == raw.count()
+    state = scan(spark, row.path)
+    history = scan(spark, row.path.replace("/current/", "/raw/"))
+    assert _rows(state) == _rows(latest(history, ["review_id"], ["review_timestamp"]))
