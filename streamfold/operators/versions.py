@@ -8,7 +8,9 @@ sends at most one row per input partition across the network.
 would put every row of a hot key into one task, so keys holding more than one partition's
 fair share are split into order-contiguous ranges with a range exchange, numbered range by
 range in parallel, and stitched together with per-range offsets. That offsets table has at
-most one row per range plus one per hot key, so broadcasting it is safe at any scale.
+most one row per range plus one per hot key, so broadcasting it is safe at any scale. The
+whole computation stays one lazy plan, so when the input is itself a shuffle (a distinct,
+say) adaptive execution reuses that exchange across the branches instead of recomputing it.
 """
 
 from __future__ import annotations
