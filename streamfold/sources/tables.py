@@ -6,13 +6,15 @@ from the stream's checkpoint and batch id; when Spark replays a batch whose fold
 carries the writer's ``_SUCCESS`` commit marker, the append is skipped, so the batch is
 written once, not twice. ``scan`` hides the load id.
 
-Any Hadoop-compatible URI works. ``fmt`` selects the file format; with a transactional format
-such as Delta the same calls apply and the format adds atomic commits.
+Any Hadoop-compatible URI works. ``fmt`` selects the file format. Delta tables are appended
+to at their root instead, and a micro-batch's load id becomes Delta's idempotent-write
+pair (``txnAppId``, ``txnVersion``), so Delta itself skips a replayed batch.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LOAD_COLUMN = "load_id"
+_STREAM_LOAD = re.compile(r"^s([0-9a-f]{12})b(\d{12})$")
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,6 +80,12 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+def stream_transaction(load_id: str) -> tuple[str, int] | None:
+    """The (application id, version) pair of a micro-batch load id, None for other loads."""
+    match = _STREAM_LOAD.match(load_id)
+    return (f"streamfold-{match.group(1)}", int(match.group(2))) if match else None
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", load_id: str | None = None) -> str:
     """Append ``df`` to the history table at ``path`` without deduplication.
 
@@ -85,6 +94,13 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", load_id: str | None =
     replaced. Returns the load id.
     """
     load = load_id or _new_load_id()
+    if fmt == "delta":
+        writer = df.write.format("delta").mode("append")
+        transaction = stream_transaction(load)
+        if transaction is not None:
+            writer = writer.option("txnAppId", transaction[0]).option("txnVersion", transaction[1])
+        writer.save(path)
+        return load
     folder = f"{path.rstrip('/')}/{LOAD_COLUMN}={load}"
     if load_id is not None and _committed(df.sparkSession, folder):
         return load

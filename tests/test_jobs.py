@@ -336,3 +336,11 @@ def test_registered_current_states_use_the_registered_keys(spark, sf_small):
     state = scan(spark, row.path)
     history = scan(spark, row.path.replace("/current/", "/raw/"))
     assert _rows(state) == _rows(latest(history, ["review_id"], ["review_timestamp"]))
+
+
+def test_stream_loads_map_to_delta_transactions():
+    from streamfold.sources.tables import stream_transaction
+    app, version = stream_transaction(stream_load_id("/lake/ck/ingest", 42))
+    assert version == 42 and app.startswith("streamfold-")
+    assert stream_transaction(stream_load_id("/lake/ck/ingest", 7))[0] == app
+    assert stream_transaction("a0123456789abcdef") is None
