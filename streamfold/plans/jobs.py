@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from streamfold.functions.messages import ENVELOPE_SCHEMA, flatten, parse, payload_status, stamp
 from streamfold.functions.schemas import resolve_schema, schema_from
-from streamfold.operators.merge import upsert
+from streamfold.operators.merge import merge_into_table, upsert
 from streamfold.operators.versions import latest
 from streamfold.plans.messages import quarantine_split
 from streamfold.session import timestamp_literal
@@ -93,6 +93,7 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
 
     Reads the whole history (or ``raw`` when given), keeps the newest row per key, and
     - when no table is at ``current_path``, writes those rows there unchanged (first load);
+    - for a Delta table, merges them into it in place;
     - otherwise upserts them into it and writes the result to ``output_path``.
 
     ``validate`` adds a ``reason`` column (NULL for fit rows); rejected rows are appended to
@@ -110,6 +111,11 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
         log.info("no current state at %s; first load", current_path)
         write_new(newest, current_path, fmt, partition_by)
         return current_path
+    if fmt == "delta":
+        # A table format with row-level changes is merged in place; only changed files move.
+        merge_into_table(newest, f"delta.`{current_path}`", keys, null_safe=null_safe,
+                         newer_by=newer_by, stamp_col=STAMP, at=at)
+        return current_path
     merged = upsert(scan(spark, current_path, fmt), newest, keys, null_safe=null_safe,
                     newer_by=newer_by, stamp_col=STAMP, at=at)
     write_new(merged, output_path, fmt, partition_by)
