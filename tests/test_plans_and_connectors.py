@@ -75,3 +75,12 @@ def test_topic_client_checks_frames_before_any_connection(spark):
     assert client.options({"kafka.client.id": "x"})["kafka.client.id"] == "x"
     with pytest.raises(ProducerFrameError):
         client.write_batch(spark.createDataFrame([(1,)], "value int"), "t")
+
+
+def test_load_stamp_filter_reaches_the_scan(spark, sf_small):
+    from pyspark.sql import functions as F
+    from streamfold.session import timestamp_literal
+    from streamfold.sources.tables import scan
+    history = scan(spark, f"{sf_small}/review_history.parquet")
+    plan = _plan(history.where(F.col("current_timestamp") > timestamp_literal(utc(2024, 6, 1))))
+    assert "GreaterThan(current_timestamp" in plan
