@@ -186,6 +186,34 @@ def reply_latency(current: DataFrame, outbox: DataFrame) -> DataFrame:
         F.max(delay).alias("max_latency_seconds"))
 
 
+# Topic that holds replies the publishing side could not deliver.
+DEAD_LETTER_TOPIC = "reviews.replies.dlq"
+
+
+def reply_agent_activity(outbox: DataFrame) -> DataFrame:
+    """Per reply agent and UTC day of ``replied_at``: replies queued, distinct reviews they
+    answer (by key, else by payload), and the share routed to the dead-letter topic.
+
+    Retractions (NULL values) carry no agent and are left out, as are replies without an
+    agent or a readable time.
+    """
+    replies = parse(outbox.where(F.col("value").isNotNull()), "review_reply", flag=None)
+    rows = replies.select(
+        F.col("payload.agent").alias("agent"),
+        utc_date(review_time(F.col("payload.replied_at"))).alias("day"),
+        F.coalesce(F.col("key"), F.col("payload.review_id")).alias("review_id"),
+        (F.col("topic") == DEAD_LETTER_TOPIC).alias("to_dead_letter"))
+    rows = rows.where(F.col("agent").isNotNull() & F.col("day").isNotNull())
+    per_day = rows.groupBy("agent", "day").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.count_if(F.coalesce(F.col("to_dead_letter"), F.lit(False))).alias("_dead"))
+    reviews = (rows.where(F.col("review_id").isNotNull()).select("agent", "day", "review_id").distinct()
+               .groupBy("agent", "day").agg(F.count(F.lit(1)).alias("reviews")))
+    joined = per_day.join(reviews, ["agent", "day"], "left")
+    return joined.select("agent", "day", "replies", F.coalesce("reviews", F.lit(0)).alias("reviews"),
+                         (F.col("_dead") / F.col("replies")).alias("dead_letter_share"))
+
+
 def held_out(review_id: Column) -> Column:
     """Reviews kept out of training to measure the rating model: ids ending in 0, 1 or 2."""
     return F.substring(review_id, -1, 1).isin("0", "1", "2")
@@ -207,6 +235,11 @@ def reply_latency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_latency(_current(spark, tables_dir), load_table(spark, tables_dir, "reply_outbox"))
 
 
+def reply_agent_activity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies queued per agent and day, reviews answered and the dead-letter share."""
+    return reply_agent_activity(load_table(spark, tables_dir, "reply_outbox"))
+
+
 def rating_from_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star ratings predicted from review text for all current reviews."""
     return rating_from_text(_current(spark, tables_dir))

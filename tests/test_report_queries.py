@@ -30,6 +30,7 @@ QUERIES = {
     "top_liked_reviews": C.top_liked_reviews_query,
     "reply_coverage": C.reply_coverage_query,
     "reply_latency": C.reply_latency_query,
+    "reply_agent_activity": C.reply_agent_activity_query,
 }
 
 
