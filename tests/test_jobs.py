@@ -344,3 +344,16 @@ def test_stream_loads_map_to_delta_transactions():
     assert version == 42 and app.startswith("streamfold-")
     assert stream_transaction(stream_load_id("/lake/ck/ingest", 7))[0] == app
     assert stream_transaction("a0123456789abcdef") is None
+
+
+def test_streaming_state_survives_a_restart(spark, sf_small):
+    ws = new_workspace(spark, "state-restart")
+    raw = load_table(spark, sf_small, "review_messages")
+    cut = timestamp_literal(utc(2024, 5, 1))
+    raw.where(F.col("timestamp") < cut).write.parquet(f"{ws}/landing/part-1")
+    landing = TopicLog(path=f"{ws}/landing", options={"recursiveFileLookup": "true"})
+    streams.current_state(spark, reviews.REVIEW_TOPICS, f"{ws}/state", f"{ws}/ck", log_source=landing)
+    raw.where(F.col("timestamp") >= cut).write.parquet(f"{ws}/landing/part-2")
+    restarted = streams.current_state(spark, reviews.REVIEW_TOPICS, f"{ws}/state", f"{ws}/ck",
+                                      log_source=landing)
+    assert _rows(restarted) == _rows(TR.streaming_current_state_query(spark, sf_small))
