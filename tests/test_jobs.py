@@ -357,3 +357,13 @@ def test_streaming_state_survives_a_restart(spark, sf_small):
     restarted = streams.current_state(spark, reviews.REVIEW_TOPICS, f"{ws}/state", f"{ws}/ck",
                                       log_source=landing)
     assert _rows(restarted) == _rows(TR.streaming_current_state_query(spark, sf_small))
+
+
+def test_drain_stops_at_the_limit_when_input_never_ends(spark):
+    from streamfold.streaming.runner import run_until_idle
+    ws = new_workspace(spark, "endless")
+    stream = spark.readStream.format("rate").option("rowsPerSecond", 50).load()
+    start = time.monotonic()
+    run_until_idle(to_files(stream, f"{ws}/sink", f"{ws}/ck", trigger={"processingTime": "500 milliseconds"}), 5)
+    assert time.monotonic() - start < 60
+    assert not spark.streams.active
