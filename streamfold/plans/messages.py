@@ -1,34 +1,26 @@
-"""Queries over raw topic records: decoding and parsing them, and auditing their quality,
-delivery and shape before they feed the history table.
-
-Every audit is one or two aggregations with map-side combining; none holds a whole group in
-one task, and the only ``limit`` is the top-20 report's, planned as a per-partition top-k.
+"""Queries that shape raw topic records: decoding them, parsing payloads against a schema,
+flattening them into history rows, and mapping the legacy payload layout. The audits of the
+same records live in ``streamfold.plans.audits``.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamfold.functions.messages import (
-    as_text, decode, field_type_failures, flatten, json_object, parse, payload_status,
-    producer_frame, stamp,
+    decode, flatten, parse, payload_status, producer_frame, stamp,
 )
-from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
-from streamfold.functions.timestamps import review_time, utc_date, utc_hour
-from streamfold.operators.sketches import heavy_hitters
-from streamfold.operators.versions import number_versions
+from streamfold.functions.schemas import RATING_PLAYSTORE
 from streamfold.plans.reviews import REVIEW_TOPICS, STAMP
 from streamfold.session import utc
 from streamfold.sources.tables import load_table
 from streamfold.sources.topics import TopicLog, read_topics
 
 MESSAGES_TABLE = "review_messages"
-# Payloads over this many bytes exceed a broker's default message limit.
-LARGE_PAYLOAD_BYTES = 65_536
 
 
 def message_log(tables_dir: str) -> TopicLog:
@@ -36,13 +28,14 @@ def message_log(tables_dir: str) -> TopicLog:
     return TopicLog(path=f"{tables_dir.rstrip('/')}/{MESSAGES_TABLE}.parquet")
 
 
-def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived topic record, bytes as stored."""
     return load_table(spark, tables_dir, MESSAGES_TABLE)
 
 
-def _review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records of the topics that carry rating_playstore payloads."""
-    return _raw(spark, tables_dir).where(F.col("topic").isin(*REVIEW_TOPICS))
+    return raw_messages(spark, tables_dir).where(F.col("topic").isin(*REVIEW_TOPICS))
 
 
 # Older review payload layout: its field names, and the rating_playstore field each carries.
@@ -83,192 +76,6 @@ def legacy_rows(messages: DataFrame) -> DataFrame:
     return parsed.select("key", *[lifted[name].alias(name) for name in RATING_PLAYSTORE.fieldNames()])
 
 
-def validity_summary(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
-    """Per topic: all messages, then tombstones, empty, not_object, type_error and clean."""
-    status = payload_status(messages.select("topic", "value"), schema)
-    counts = [F.count_if(F.col("status") == s).alias(s if s != "tombstone" else "tombstones")
-              for s in ("tombstone", "empty", "not_object", "type_error", "clean")]
-    return status.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), *counts)
-
-
-def type_errors_by_field(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
-    """Per schema field, how many JSON-object payloads hold a value unfit for its type."""
-    struct = resolve_schema(schema)
-    text = as_text("value")
-    objects = messages.select(text.alias("text")).where(json_object("text"))
-    failures = field_type_failures(F.col("text"), struct)
-    wide = objects.select(*failures).agg(
-        *[F.count_if(F.col(f.name)).alias(f.name) for f in struct.fields])
-    return wide.unpivot([], [f.name for f in struct.fields], "field", "bad_values")
-
-
-def unknown_fields(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
-    """Top-level payload field names the schema does not declare, with the messages holding them."""
-    known = resolve_schema(schema).fieldNames()
-    names = F.array_distinct(F.json_object_keys(as_text("value")))
-    fields = messages.select(F.explode(names).alias("field"))
-    return fields.where(~F.col("field").isin(*known)).groupBy("field").agg(
-        F.count(F.lit(1)).alias("messages"))
-
-
-def key_mismatches(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
-    """Messages whose key and payload review_id are both set and differ exactly."""
-    rows = parse(decode(messages, ("key",)), schema, flag=None)
-    return rows.where(F.col("key").isNotNull() & F.col("payload.review_id").isNotNull()
-                      & (F.col("key") != F.col("payload.review_id"))).select(
-        "topic", "partition", "offset", F.col("key").alias("message_key"),
-        F.col("payload.review_id").alias("payload_review_id"))
-
-
-def delivery_report(messages: DataFrame) -> DataFrame:
-    """Per topic: rows, distinct positions, replayed copies, and producer re-sends.
-
-    A position is (topic, partition, offset); copies at one position are identical, so
-    re-sends are positions beyond the distinct (key, value) pairs, compared byte for byte.
-    """
-    positions = messages.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"), F.min("value").alias("value"))
-    per_topic = positions.groupBy("topic").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("positions"))
-    pairs = (positions.groupBy("topic", "key", "value").agg(F.lit(1).alias("_one"))
-             .groupBy("topic").agg(F.count(F.lit(1)).alias("pairs")))
-    joined = per_topic.join(pairs, "topic")
-    return joined.select(
-        "topic", "rows", "positions",
-        (F.col("rows") - F.col("positions")).alias("replayed"),
-        (F.col("positions") - F.col("pairs")).alias("resent"))
-
-
-def resends(messages: DataFrame) -> DataFrame:
-    """Producer re-sends: every position whose (key, value) bytes, NULL equal to NULL, already
-    appeared at an earlier position of the same topic, with the position it repeats.
-
-    Replayed copies of one position count once. Copies are ordered by message time, then
-    partition and offset; numbering is skew-safe, so one payload re-sent very many times is
-    split across tasks.
-    """
-    positions = (messages.groupBy("topic", "partition", "offset")
-                 .agg(F.min("key").alias("key"), F.min("value").alias("value"),
-                      F.min("timestamp").alias("timestamp")))
-    numbered = number_versions(positions, ["topic", "key", "value"],
-                               ["timestamp", "partition", "offset"], name="copy", descending=False,
-                               previous=("partition", "offset", "timestamp"), previous_prefix="previous_")
-    gap = F.floor((F.unix_micros("timestamp") - F.unix_micros("previous_timestamp")) / F.lit(1_000_000))
-    return numbered.where(F.col("copy") > 1).select(
-        "topic", "partition", "offset", as_text("key").alias("key"), "previous_partition",
-        "previous_offset", gap.cast("bigint").alias("seconds_since_previous"))
-
-
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Per topic partition: offset range, distinct offsets, and offsets missing in the range."""
-    offsets = messages.select("topic", "partition", "offset").distinct()
-    report = offsets.groupBy("topic", "partition").agg(
-        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count(F.lit(1)).alias("records"))
-    return report.withColumn(
-        "missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("records"))
-
-
-def late_messages(messages: DataFrame, schema=RATING_PLAYSTORE, max_lag_seconds: int = 86_400) -> DataFrame:
-    """Messages published more than ``max_lag_seconds`` after the review time they carry."""
-    rows = parse(messages, schema, flag=None).withColumn(
-        "_review_time", review_time(F.col("payload.review_timestamp")))
-    lag_micros = F.unix_micros("timestamp") - F.unix_micros("_review_time")
-    return rows.where(F.col("_review_time").isNotNull()
-                      & (lag_micros > F.lit(max_lag_seconds * 1_000_000))).select(
-        "topic", "partition", "offset", F.col("payload.review_id").alias("review_id"),
-        F.floor(lag_micros / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
-
-
-def hourly_throughput(messages: DataFrame) -> DataFrame:
-    """Per topic and UTC hour of message time: messages, and distinct positions."""
-    per_position = messages.groupBy(
-        "topic", utc_hour("timestamp").alias("hour"), "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"))
-    return per_position.groupBy("topic", "hour").agg(
-        F.sum("copies").alias("messages"), F.count(F.lit(1)).alias("positions"))
-
-
-def payload_sizes(messages: DataFrame, limit_bytes: int = LARGE_PAYLOAD_BYTES) -> DataFrame:
-    """Per topic: payload count and byte-size statistics, and payloads above ``limit_bytes``."""
-    sized = messages.where(F.col("value").isNotNull()).select(
-        "topic", F.octet_length("value").cast("bigint").alias("size"))
-    return sized.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("size").alias("min_bytes"),
-        F.max("size").alias("max_bytes"), F.avg("size").alias("avg_bytes"),
-        F.count_if(F.col("size") > limit_bytes).alias("over_64k"))
-
-
-def top_keys(messages: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` keys with most messages, ties by key; share is of all rows, NULL keys included."""
-    keyed = messages.select(as_text("key").alias("key"))
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    counts = keyed.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.count(F.lit(1)).alias("messages"))
-    top = counts.orderBy(F.col("messages").desc(), F.col("key").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("key").asc()))
-    return top.select(rank.alias("rank"), "key", "messages",
-                      (F.col("messages") / total).alias("share"))
-
-
-def header_inventory(messages: DataFrame) -> DataFrame:
-    """Per header name: messages carrying it, distinct non-NULL values, and NULL values.
-
-    Distinct values are counted from distinct (name, value) pairs shuffled on both columns, so
-    a header whose values are all different (a trace id) does not land in one task.
-    """
-    names = F.transform("headers", lambda h: h["key"])
-    entries = messages.select(names.alias("names"), F.posexplode("headers").alias("pos", "h"))
-    earlier = F.slice("names", 1, F.col("pos"))
-    first_in_row = ~F.exists(earlier, lambda x: x.eqNullSafe(F.col("h.key")))
-    flat = entries.select(F.col("h.key").alias("header_key"), F.col("h.value").alias("value"),
-                          first_in_row.alias("first_in_row"))
-    counts = flat.groupBy("header_key").agg(
-        F.count_if("first_in_row").alias("messages"),
-        F.count_if(F.col("value").isNull()).alias("null_values"))
-    values = (flat.where(F.col("value").isNotNull()).select("header_key", "value").distinct()
-              .groupBy("header_key").agg(F.count(F.lit(1)).alias("distinct_values")))
-    joined = counts.join(values, counts["header_key"].eqNullSafe(values["header_key"]), "left")
-    return joined.select(counts["header_key"], "messages",
-                         F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
-                         "null_values")
-
-
-# Sketch size for distinct counts: 2^16 slots, about 0.4% relative error on large counts;
-# small counts are kept exactly (coupon list and set modes).
-SKETCH_LG_K = 16
-
-
-def distinct_estimate(col: Column) -> Column:
-    """Estimated number of distinct non-NULL values, from mergeable per-partition sketches."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
-
-
-def distinct_keys_estimate(messages: DataFrame) -> DataFrame:
-    """Per topic, an estimate of distinct non-NULL message keys."""
-    return messages.groupBy("topic").agg(distinct_estimate(as_text("key")).alias("keys_estimate"))
-
-
-def daily_authors_estimate(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
-    """Per UTC day of message time, an estimate of distinct non-NULL author names."""
-    rows = parse(messages, schema, flag=None).select(
-        utc_date("timestamp").alias("day"), F.col("payload.author_name").alias("author"))
-    return rows.where(F.col("author").isNotNull()).groupBy("day").agg(
-        distinct_estimate(F.col("author")).alias("authors_estimate"))
-
-
-def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
-    """Message keys carrying at least ``share`` of all rows (NULL keys count in the total).
-
-    Candidates come from mergeable Misra-Gries summaries sized so that every key above half
-    the share survives; only those candidates are then counted, exactly, so the full set of
-    distinct keys is never shuffled. The reported figure is the exact count.
-    """
-    keyed = messages.select(as_text("key").alias("key"))
-    return heavy_hitters(keyed, "key", share).select(
-        "key", F.col("count").cast("double").alias("messages_estimate"))
-
-
 def quarantine_split(messages: DataFrame, schema=RATING_PLAYSTORE) -> tuple[DataFrame, DataFrame]:
     """Split messages into (kept, quarantined).
 
@@ -287,17 +94,17 @@ def quarantine_split(messages: DataFrame, schema=RATING_PLAYSTORE) -> tuple[Data
 
 def decode_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All raw records with key and value decoded to text."""
-    return decode(_raw(spark, tables_dir))
+    return decode(raw_messages(spark, tables_dir))
 
 
 def parse_payload_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review payloads parsed with rating_playstore, corrupt ones flagged."""
-    return parsed_messages(_review_rows(spark, tables_dir))
+    return parsed_messages(review_messages(spark, tables_dir))
 
 
 def flatten_payload_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review messages as flat rows: key, then the seven payload fields."""
-    return flat_messages(_review_rows(spark, tables_dir))
+    return flat_messages(review_messages(spark, tables_dir))
 
 
 STAMP_AT: datetime = utc(2024, 7, 20)
@@ -305,7 +112,7 @@ STAMP_AT: datetime = utc(2024, 7, 20)
 
 def stamp_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat review rows stamped with a fixed load time."""
-    return stamp(flat_messages(_review_rows(spark, tables_dir)), STAMP, at=STAMP_AT)
+    return stamp(flat_messages(review_messages(spark, tables_dir)), STAMP, at=STAMP_AT)
 
 
 def producer_frame_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,81 +126,8 @@ def topic_scan_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                        starting_offsets="earliest", ending_offsets="latest")
 
 
-def message_validity_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic counts of tombstone, empty, malformed, mistyped and clean messages."""
-    return validity_summary(_raw(spark, tables_dir))
-
-
-def payload_type_errors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per payload field, review messages with a value unfit for its type."""
-    return type_errors_by_field(_review_rows(spark, tables_dir))
-
-
-def payload_unknown_fields_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Undeclared payload field names on the review topics and how often they occur."""
-    return unknown_fields(_review_rows(spark, tables_dir))
-
-
-def key_payload_mismatch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review messages whose key differs from the payload's review_id."""
-    return key_mismatches(_review_rows(spark, tables_dir))
-
-
-def duplicate_delivery_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic replayed and re-sent record counts."""
-    return delivery_report(_raw(spark, tables_dir))
-
-
-def duplicate_payload_resends_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Producer re-sends per topic, each with the position it repeats."""
-    return resends(_raw(spark, tables_dir))
-
-
-def offset_gap_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition offset range, record count and missing offsets."""
-    return offset_gaps(_raw(spark, tables_dir))
-
-
-def late_message_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review messages published more than a day after their review time."""
-    return late_messages(_review_rows(spark, tables_dir))
-
-
-def message_throughput_hourly_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages and distinct positions per topic and hour."""
-    return hourly_throughput(_raw(spark, tables_dir))
-
-
-def payload_size_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payload size statistics per topic."""
-    return payload_sizes(_raw(spark, tables_dir))
-
-
-def top_keys_by_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty busiest message keys."""
-    return top_keys(_raw(spark, tables_dir))
-
-
-def message_header_values_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inventory of header names and their values."""
-    return header_inventory(_raw(spark, tables_dir))
-
-
-def approx_distinct_keys_per_topic_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct message keys per topic."""
-    return distinct_keys_estimate(_raw(spark, tables_dir))
-
-
-def approx_distinct_authors_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct review authors per day of message time."""
-    return daily_authors_estimate(_review_rows(spark, tables_dir))
-
-
 def legacy_review_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the legacy review topic mapped onto the current payload fields."""
-    return legacy_rows(_raw(spark, tables_dir).where(F.col("topic") == LEGACY_TOPIC))
+    return legacy_rows(raw_messages(spark, tables_dir).where(F.col("topic") == LEGACY_TOPIC))
 
 
-def approx_heavy_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message keys carrying at least one percent of all records."""
-    return heavy_keys(_raw(spark, tables_dir))

@@ -14,6 +14,7 @@ from streamfold.functions.messages import (
     ProducerFrameError, check_producer_frame, decode, flatten, parse, producer_frame, stamp,
 )
 from streamfold.functions.schemas import UnknownSchemaError, resolve_schema
+from streamfold.plans import audits as A
 from streamfold.plans import messages as M
 from streamfold.session import utc
 from tests import payload_rules as rules
@@ -110,7 +111,7 @@ def test_validity_summary_matches_rules(spark, request, tables):
     expected = Counter()
     for r in _raw_messages(tables_dir):
         expected[(r["topic"], rules.parse_value(r["value"])[2])] += 1
-    rows = M.message_validity_summary_query(spark, tables_dir).collect()
+    rows = A.message_validity_summary_query(spark, tables_dir).collect()
     for row in rows:
         for status, column in [("tombstone", "tombstones"), ("empty", "empty"),
                                ("not_object", "not_object"), ("type_error", "type_error"),
@@ -132,9 +133,9 @@ def test_type_errors_and_unknown_fields_match_rules(spark, sf_small):
             bad[name] += failed
         for name in set(obj) - known:
             unknown[name] += 1
-    got_bad = {r.field: r.bad_values for r in M.payload_type_errors_query(spark, sf_small).collect()}
+    got_bad = {r.field: r.bad_values for r in A.payload_type_errors_query(spark, sf_small).collect()}
     assert got_bad == {name: bad[name] for name, _ in rules.FIELDS}
-    got_unknown = {r.field: r.messages for r in M.payload_unknown_fields_query(spark, sf_small).collect()}
+    got_unknown = {r.field: r.messages for r in A.payload_unknown_fields_query(spark, sf_small).collect()}
     assert got_unknown == dict(unknown)
 
 
@@ -165,9 +166,9 @@ def test_key_mismatch_and_late_messages(spark, sf_small):
                 lag = (r["timestamp"] - when).total_seconds()
                 if lag > 86_400:
                     late[(r["topic"], r["partition"], r["offset"], review_id, int(lag // 1))] += 1
-    got = Counter(tuple(r) for r in M.key_payload_mismatch_query(spark, sf_small).collect())
+    got = Counter(tuple(r) for r in A.key_payload_mismatch_query(spark, sf_small).collect())
     assert got == mismatches
-    got_late = Counter(tuple(r) for r in M.late_message_report_query(spark, sf_small).collect())
+    got_late = Counter(tuple(r) for r in A.late_message_report_query(spark, sf_small).collect())
     assert got_late == late
 
 
@@ -193,9 +194,9 @@ def test_approximate_counts_are_close(spark, sf_small):
     raw = spark.read.parquet(os.path.join(sf_small, "review_messages.parquet"))
     exact = {r.topic: r.n for r in raw.groupBy("topic").agg(
         F.countDistinct(F.col("key").cast("string")).alias("n")).collect()}
-    for r in M.approx_distinct_keys_per_topic_query(spark, sf_small).collect():
+    for r in A.approx_distinct_keys_per_topic_query(spark, sf_small).collect():
         assert abs(r.keys_estimate - exact[r.topic]) <= 0.05 * exact[r.topic]
-    heavy = {r.key: r.messages_estimate for r in M.approx_heavy_keys_query(spark, sf_small).collect()}
+    heavy = {r.key: r.messages_estimate for r in A.approx_heavy_keys_query(spark, sf_small).collect()}
     counts = Counter(r["key"].decode("utf-8") if r["key"] is not None else None
                      for r in _raw_messages(sf_small))
     total = sum(counts.values())

@@ -17,7 +17,7 @@ def _plan(df) -> str:
 
 
 def test_message_projections_neither_shuffle_nor_call_python(spark, sf_small):
-    raw = M._raw(spark, sf_small)
+    raw = M.raw_messages(spark, sf_small)
     frames = [decode(raw), parse(raw, "rating_playstore"),
               flatten(parse(decode(raw, ("key",)), "rating_playstore", flag=None)),
               stamp(flatten(parse(decode(raw, ("key",)), "rating_playstore", flag=None)), at=utc(2024, 7, 20)),

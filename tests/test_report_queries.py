@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from streamfold.plans import current_state as C
+from streamfold.plans import audits as A
 from streamfold.plans import messages as M
 from streamfold.plans import reviews as R
 from streamfold.plans.sqltext import expected_result_sql
@@ -14,13 +15,13 @@ from tests.conftest import duck
 QUERIES = {
     "decode_messages": M.decode_messages_query,
     "topic_scan_batch": M.topic_scan_batch_query,
-    "duplicate_delivery_report": M.duplicate_delivery_report_query,
-    "offset_gap_report": M.offset_gap_report_query,
-    "duplicate_payload_resends": M.duplicate_payload_resends_query,
-    "message_throughput_hourly": M.message_throughput_hourly_query,
-    "payload_size_profile": M.payload_size_profile_query,
-    "top_keys_by_messages": M.top_keys_by_messages_query,
-    "message_header_values": M.message_header_values_query,
+    "duplicate_delivery_report": A.duplicate_delivery_report_query,
+    "offset_gap_report": A.offset_gap_report_query,
+    "duplicate_payload_resends": A.duplicate_payload_resends_query,
+    "message_throughput_hourly": A.message_throughput_hourly_query,
+    "payload_size_profile": A.payload_size_profile_query,
+    "top_keys_by_messages": A.top_keys_by_messages_query,
+    "message_header_values": A.message_header_values_query,
     "table_scan": R.table_scan_query,
     "producer_frame": M.producer_frame_query,
     "rating_distribution": C.rating_distribution_query,
@@ -135,7 +136,7 @@ def test_daily_author_estimates_are_close(spark, sf_small):
     for r in parse(raw, "rating_playstore").select("timestamp", "payload.author_name").collect():
         if r.author_name is not None:
             exact[r.timestamp.date()].add(r.author_name)
-    got = {r.day: r.authors_estimate for r in M.approx_distinct_authors_daily_query(spark, sf_small).collect()}
+    got = {r.day: r.authors_estimate for r in A.approx_distinct_authors_daily_query(spark, sf_small).collect()}
     assert set(got) == set(exact)
     for day, names in exact.items():
         assert abs(got[day] - len(names)) <= 0.05 * len(names)
@@ -144,8 +145,8 @@ def test_daily_author_estimates_are_close(spark, sf_small):
 def test_resends_agree_with_the_delivery_report(spark, sf_small):
     from pyspark.sql import functions as F
     per_topic = {r.topic: r["count"] for r in
-                 M.duplicate_payload_resends_query(spark, sf_small).groupBy("topic").count().collect()}
-    for r in M.duplicate_delivery_report_query(spark, sf_small).collect():
+                 A.duplicate_payload_resends_query(spark, sf_small).groupBy("topic").count().collect()}
+    for r in A.duplicate_delivery_report_query(spark, sf_small).collect():
         assert per_topic.get(r.topic, 0) == r.resent
 
 
