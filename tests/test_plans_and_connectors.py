@@ -84,3 +84,27 @@ def test_load_stamp_filter_reaches_the_scan(spark, sf_small):
     history = scan(spark, f"{sf_small}/review_history.parquet")
     plan = _plan(history.where(F.col("current_timestamp") > timestamp_literal(utc(2024, 6, 1))))
     assert "GreaterThan(current_timestamp" in plan
+
+
+def test_offset_ranges_select_the_right_records(spark, sf_small):
+    import json
+    from collections import Counter
+    import pyarrow.parquet as pq
+    from streamfold.plans.messages import message_log
+    rows = pq.read_table(f"{sf_small}/review_messages.parquet").to_pylist()
+    start = {"reviews.store.v1": {"0": 100, "3": -2}, "reviews.store.retry": {"1": 5}}
+    end = {"reviews.store.v1": {"0": 400, "5": 50}}
+
+    def wanted(r):
+        if r["topic"] not in ("reviews.store.v1", "reviews.store.retry"):
+            return False
+        lo = start.get(r["topic"], {}).get(str(r["partition"]), -2)
+        hi = end.get(r["topic"], {}).get(str(r["partition"]), -1)
+        return (lo < 0 or r["offset"] >= lo) and (hi < 0 or r["offset"] < hi)
+
+    expected = Counter((r["topic"], r["partition"], r["offset"]) for r in rows if wanted(r))
+    got = read_topics(spark, ["reviews.store.v1", "reviews.store.retry"], log=message_log(sf_small),
+                      starting_offsets=json.dumps(start), ending_offsets=end)
+    assert Counter((r.topic, r.partition, r.offset) for r in got.collect()) == expected
+    assert read_topics(spark, ["reviews.store.v1"], log=message_log(sf_small),
+                       starting_offsets="latest").count() == 0
