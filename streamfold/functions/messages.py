@@ -114,12 +114,6 @@ def stamp(df: DataFrame, name: str = "current_timestamp", at: datetime | None =
     return df.withColumn(name, stamp_column(at))
 
 
-def messages_to_rows(df: DataFrame, schema, keep: tuple[str, ...] = ("key",)) -> DataFrame:
-    """Decode, parse and flatten envelope rows into one typed row per message."""
-    parsed = parse(decode(df, ("key",)), schema, flag=None)
-    return flatten(parsed, "payload", keep)
-
-
 def payload_status(df: DataFrame, schema, *, source: str = "value", into: str = "status") -> DataFrame:
     """Classify every message as tombstone, empty, not_object, type_error or clean.
 

@@ -367,3 +367,12 @@ def test_drain_stops_at_the_limit_when_input_never_ends(spark):
     run_until_idle(to_files(stream, f"{ws}/sink", f"{ws}/ck", trigger={"processingTime": "500 milliseconds"}), 5)
     assert time.monotonic() - start < 60
     assert not spark.streams.active
+
+
+def test_batch_quarantine_keeps_every_message_once(spark, sf_small):
+    ws = new_workspace(spark, "batch-quarantine")
+    raw = load_table(spark, sf_small, "review_messages").where(F.col("topic").isin(*reviews.REVIEW_TOPICS))
+    kept = jobs.quarantine_messages(spark, raw, "rating_playstore", f"{ws}/q")
+    quarantined = scan(spark, f"{ws}/q")
+    assert kept.count() + quarantined.count() == raw.count()
+    assert set(r.reason for r in quarantined.select("reason").distinct().collect()) == {"not_object", "type_error"}

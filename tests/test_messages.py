@@ -227,3 +227,13 @@ def test_legacy_rows_follow_the_field_map(spark, sf_small):
         expected[(key, *(payload or (None,) * 7))] += 1
     got = Counter(tuple(r) for r in M.legacy_review_rows_query(spark, sf_small).collect())
     assert got == expected
+
+
+def test_registered_schemas_resolve_by_name(spark):
+    from streamfold.functions.schemas import register_schema, registered_names
+    # A made-up payload layout registered for the test.
+    register_schema("test_reply_layout", "review_id STRING, agent STRING, score INT")
+    assert "test_reply_layout" in registered_names()
+    df = spark.createDataFrame([('{"review_id": "r", "agent": "a", "score": "x"}',)], "value string")
+    row = parse(df, "test_reply_layout").first()
+    assert tuple(row.payload) == ("r", "a", None) and row.corrupt
