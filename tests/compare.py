@@ -69,3 +69,13 @@ def assert_same_rows(df: DataFrame, con, sql: str) -> None:
     raise AssertionError(
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")
+
+
+def plan_text(df: DataFrame) -> str:
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()

@@ -22,7 +22,7 @@ from streamfold.sources.tables import (
 from streamfold.sources.topics import TopicLog, publish, read_topics
 from streamfold.streaming import jobs as streams
 from streamfold.streaming.runner import run_for, to_files
-from tests.compare import spark_rows
+from tests.compare import plan_text, spark_rows
 
 
 def _rows(df):
@@ -300,7 +300,7 @@ def test_refresh_can_partition_the_new_state(spark, sf_small):
                                reviews.VERSION_ORDER, raw=with_rating, partition_by=("review_rating",))
     state = spark.read.parquet(out)
     assert _rows(state.select(*history.columns)) == _rows(reviews.latest_reviews(with_rating))
-    plan = state.where(F.col("review_rating") == 5)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(state.where(F.col("review_rating") == 5))
     assert "PartitionFilters: [isnotnull(review_rating" in plan
 
 

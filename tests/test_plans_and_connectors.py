@@ -10,10 +10,11 @@ from streamfold.functions.messages import decode, flatten, parse, producer_frame
 from streamfold.plans import messages as M
 from streamfold.session import utc
 from streamfold.sources.topics import connection_options, read_topics
+from tests.compare import plan_text
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 def test_message_projections_neither_shuffle_nor_call_python(spark, sf_small):
