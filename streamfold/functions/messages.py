@@ -131,23 +131,6 @@ def payload_status(df: DataFrame, schema, *, source: str = "value", into: str =
     return parsed.withColumn(into, status).drop("_status_payload", "_status_corrupt")
 
 
-def json_object(source: str | Column) -> Column:
-    """True when the text is a JSON object, NULL when it is NULL."""
-    text = as_text(source)
-    return F.when(text.isNull(), None).otherwise(F.json_object_keys(text).isNotNull())
-
-
-def field_type_failures(text: Column, schema) -> list[Column]:
-    """Per schema field, whether the field is present with a non-null JSON value that does not
-    fit its declared type. Text fields never fail."""
-    struct = resolve_schema(schema)
-    as_strings = T.StructType([T.StructField(f.name, T.StringType()) for f in struct.fields])
-    typed = F.from_json(text, struct)
-    loose = F.from_json(text, as_strings)
-    return [(loose[f.name].isNotNull() & typed[f.name].isNull()).alias(f.name)
-            for f in struct.fields]
-
-
 # Outbound envelope: the columns a topic writer accepts and the types it accepts them in.
 _REQUIRED = {"value": (T.StringType(), T.BinaryType())}
 _OPTIONAL = {

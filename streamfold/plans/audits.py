@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfold.functions.messages import (
-    as_text, decode, field_type_failures, json_object, parse, payload_status,
+    as_text, decode, parse, payload_status,
 )
 from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
 from streamfold.functions.timestamps import review_time, utc_date, utc_hour
@@ -34,11 +35,20 @@ def validity_summary(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
 
 
 def type_errors_by_field(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
-    """Per schema field, how many JSON-object payloads hold a value unfit for its type."""
+    """Per schema field, how many JSON-object payloads hold a value unfit for its type.
+
+    Two parses per payload: one with every field read as text (it fails only on input that is
+    not a JSON object, so it also picks the objects) and one with the declared types.
+    """
     struct = resolve_schema(schema)
     text = as_text("value")
-    objects = messages.select(text.alias("text")).where(json_object("text"))
-    failures = field_type_failures(F.col("text"), struct)
+    as_strings = T.StructType([T.StructField(f.name, T.StringType()) for f in struct.fields]
+                              + [T.StructField("_not_object", T.StringType())])
+    loose = F.from_json(text, as_strings, {"columnNameOfCorruptRecord": "_not_object"})
+    parsed = messages.select(loose.alias("loose"), F.from_json(text, struct).alias("typed"))
+    objects = parsed.where(F.col("loose").isNotNull() & F.col("loose._not_object").isNull())
+    failures = [(F.col(f"loose.{f.name}").isNotNull() & F.col(f"typed.{f.name}").isNull()).alias(f.name)
+                for f in struct.fields]
     wide = objects.select(*failures).agg(
         *[F.count_if(F.col(f.name)).alias(f.name) for f in struct.fields])
     return wide.unpivot([], [f.name for f in struct.fields], "field", "bad_values")
