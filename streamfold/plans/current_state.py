@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.messages import parse
-from streamfold.functions.text import normalized_text
+from streamfold.functions.text import with_normalized_text
 from streamfold.functions.timestamps import review_time, utc_date
 from streamfold.operators.rating_model import predict_ratings, train_rating_model
 from streamfold.sources.tables import load_table
@@ -104,8 +104,9 @@ def repeated_texts(current: DataFrame) -> DataFrame:
     columns, and only then counted per text with map-side combining, so one text shared by a
     large share of all reviews is not gathered into a single task.
     """
-    rows = (_reviews(current).where(F.col("review_text").isNotNull())
-            .select("review_id", "author_name", normalized_text(F.col("review_text")).alias("norm_text")))
+    texts = _reviews(current).where(F.col("review_text").isNotNull()).select(
+        "review_id", "author_name", "review_text")
+    rows = with_normalized_text(texts, "review_text", "norm_text")
     reviews = (rows.select("norm_text", "review_id").distinct()
                .groupBy("norm_text").agg(F.count(F.lit(1)).alias("reviews")))
     authors = (rows.where(F.col("author_name").isNotNull()).select("norm_text", "author_name").distinct()
