@@ -120,7 +120,9 @@ def test_validity_summary_matches_rules(spark, request, tables):
         assert row.messages == sum(row[c] for c in ("tombstones", "empty", "not_object", "type_error", "clean"))
 
 
-def test_type_errors_and_unknown_fields_match_rules(spark, sf_small):
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_type_errors_and_unknown_fields_match_rules(spark, request, tables):
+    sf_small = request.getfixturevalue(tables)
     bad, unknown = Counter(), Counter()
     known = {name for name, _ in rules.FIELDS}
     for r in _raw_messages(sf_small):
