@@ -8,7 +8,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streamfold.functions.messages import parse
+from streamfold.functions.messages import parse, payload_status
 from streamfold.operators.versions import number_versions, rank_column
 from tests import payload_rules as rules
 
@@ -38,9 +38,11 @@ def test_parse_follows_the_rules(spark, payloads):
     df = spark.createDataFrame(rows, "i int, value binary")
     got = {r.i: (None if r.payload is None else tuple(r.payload), r.corrupt)
            for r in parse(df, "rating_playstore").collect()}
+    statuses = {r.i: r.status for r in payload_status(df, "rating_playstore").collect()}
     for i, raw in rows:
-        payload, corrupt, _ = rules.parse_value(raw)
+        payload, corrupt, status = rules.parse_value(raw)
         assert got[i] == (payload, corrupt), payloads[i]
+        assert statuses[i] == status, payloads[i]
 
 
 VERSIONED = st.lists(
