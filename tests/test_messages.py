@@ -239,3 +239,9 @@ def test_registered_schemas_resolve_by_name(spark):
     df = spark.createDataFrame([('{"review_id": "r", "agent": "a", "score": "x"}',)], "value string")
     row = parse(df, "test_reply_layout").first()
     assert tuple(row.payload) == ("r", "a", None) and row.corrupt
+
+
+def test_corrupt_flag_alone_still_sees_type_errors(spark):
+    df = spark.createDataFrame([(v,) for v, _, _ in EDGE_CASES], "value string")
+    flagged = parse(df, "s string, i int, d decimal(10,0)").select("corrupt").where("corrupt").count()
+    assert flagged == sum(1 for _, _, corrupt in EDGE_CASES if corrupt)
