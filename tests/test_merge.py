@@ -113,3 +113,21 @@ def test_merge_into_needs_a_table_that_supports_it(spark):
             merge_into_table(s, "merge_target_plain", ["k"], stamp_col="stamp", at=AT)
     finally:
         spark.sql("DROP TABLE IF EXISTS merge_target_plain")
+
+
+def test_upsert_over_events(spark, sf_small):
+    from pyspark.sql import functions as F
+    events = spark.read.parquet(f"{sf_small}/events.parquet")
+    mid = F.lit("2024-01-16").cast("timestamp_ntz")
+    # Users split by id so that some keys are only kept, some updated and some inserted.
+    target = latest(events.where((F.col("ts") < mid) & (F.col("user_id") % 3 != 0)), ["user_id"], ["ts", "event_id"])
+    source = latest(events.where((F.col("ts") >= mid) & (F.col("user_id") % 3 != 1)), ["user_id"], ["ts", "event_id"])
+    merged = upsert(target, source, ["user_id"], stamp_col=None)
+    outcomes = merge_outcomes(target, source, ["user_id"])
+    counts = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    assert merged.count() == outcomes.count() == sum(counts.values())
+    assert counts == {"kept": 50, "updated": 50, "inserted": 50}
+    assert merged.agg(F.sum("event_id")).first()[0] == 1226384
+    kept_or_new = (target.join(source.select("user_id"), "user_id", "left_anti")
+                   .select(*target.columns).unionByName(source))
+    assert sorted(merged.collect()) == sorted(kept_or_new.collect())
