@@ -376,3 +376,32 @@ def test_batch_quarantine_keeps_every_message_once(spark, sf_small):
     quarantined = scan(spark, f"{ws}/q")
     assert kept.count() + quarantined.count() == raw.count()
     assert set(r.reason for r in quarantined.select("reason").distinct().collect()) == {"not_object", "type_error"}
+
+
+def test_reviews_derived_from_events_end_to_end(spark, sf_small):
+    ws = new_workspace(spark, "events-reviews")
+    events = load_table(spark, sf_small, "events")
+    # Review payloads made up from the shared events table, published as main-topic messages.
+    reviews_df = events.select(
+        F.concat_ws("-", F.col("user_id").cast("string"), "event_type").alias("review_id"),
+        F.concat(F.lit("user_"), F.col("user_id").cast("string")).alias("author_name"),
+        F.concat("event_type", F.lit(" #"), F.col("event_id").cast("string")).alias("review_text"),
+        (F.col("event_id") % 5 + 1).cast("int").alias("review_rating"),
+        F.get_json_object("props", "$.k").cast("int").alias("review_likes"),
+        (F.col("event_id") % 20).cast("decimal(10,0)").alias("author_app_version"),
+        F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("review_timestamp"))
+    envelope = reviews_df.select(
+        F.col("review_id").cast("binary").alias("key"),
+        F.to_json(F.struct(*reviews_df.columns)).cast("binary").alias("value"),
+        F.lit("reviews.store.v1").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
+    envelope.write.parquet(f"{ws}/landing")
+    jobs.ingest(spark, ["reviews.store.v1"], "rating_playstore", f"{ws}/bronze", f"{ws}/ck",
+                log_source=TopicLog(path=f"{ws}/landing"), trigger={"availableNow": True})
+    current = jobs.refresh_current(spark, f"{ws}/bronze", f"{ws}/current", f"{ws}/current-2",
+                                   reviews.REVIEW_KEY, reviews.VERSION_ORDER)
+    state = scan(spark, current)
+    figures = state.agg(F.count("*"), F.sum("review_rating"), F.sum("review_likes")).first()
+    assert tuple(figures) == (750, 2253, 37832)
