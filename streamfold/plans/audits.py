@@ -104,7 +104,8 @@ def resends(messages: DataFrame) -> DataFrame:
                       F.min("timestamp").alias("timestamp")))
     numbered = number_versions(positions, ["topic", "key", "value"],
                                ["timestamp", "partition", "offset"], name="copy", descending=False,
-                               previous=("partition", "offset", "timestamp"), previous_prefix="previous_")
+                               previous=("partition", "offset", "timestamp"),
+                               previous_prefix="previous_")
     gap = F.floor((F.unix_micros("timestamp") - F.unix_micros("previous_timestamp")) / F.lit(1_000_000))
     return numbered.where(F.col("copy") > 1).select(
         "topic", "partition", "offset", as_text("key").alias("key"), "previous_partition",
@@ -121,7 +122,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         "missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("records"))
 
 
-def late_messages(messages: DataFrame, schema=RATING_PLAYSTORE, max_lag_seconds: int = 86_400) -> DataFrame:
+def late_messages(messages: DataFrame, schema=RATING_PLAYSTORE,
+                  max_lag_seconds: int = 86_400) -> DataFrame:
     """Messages published more than ``max_lag_seconds`` after the review time they carry."""
     rows = parse(messages, schema, flag=None).withColumn(
         "_review_time", review_time(F.col("payload.review_timestamp")))

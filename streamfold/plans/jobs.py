@@ -240,7 +240,8 @@ def refresh_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,
             continue
         current = f"{current_root}/{name}"
         written = refresh_current(spark, raw_path, current, f"{current}-next", keys, order, at=at)
-        report.append((name, keys, order, scan(spark, raw_path).count(), scan(spark, written).count(), written))
+        history_rows = scan(spark, raw_path).count()
+        report.append((name, keys, order, history_rows, scan(spark, written).count(), written))
     schema = ("schema_name string, key_columns array<string>, order_columns array<string>, "
               "history_rows bigint, current_rows bigint, path string")
     return spark.createDataFrame(report, schema)

@@ -142,8 +142,8 @@ def reply_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     """Publish the reply outbox as a stream to the replies topic and read the topic back."""
     ws = new_workspace(spark, "reply-stream")
     replies = TopicLog(path=f"{ws}/topic")
-    query = publish_stream(_outbox_stream(spark, tables_dir), REPLY_TOPIC, f"{ws}/checkpoint", log=replies, partitions=6,
-                           trigger=AVAILABLE_NOW)
+    query = publish_stream(_outbox_stream(spark, tables_dir), REPLY_TOPIC, f"{ws}/checkpoint",
+                           log=replies, partitions=6, trigger=AVAILABLE_NOW)
     try:
         query.processAllAvailable()
     finally:

@@ -157,7 +157,8 @@ def _as_log_rows(frame: DataFrame, topic: str | None, partitions: int) -> DataFr
         raise ValueError("no topic given and the frame has no topic column")
     by_key = F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
     part = F.coalesce(F.col("partition"), by_key) if "partition" in cols else by_key
-    headers = F.col("headers") if "headers" in cols else F.lit(None).cast(ENVELOPE_SCHEMA["headers"].dataType)
+    no_headers = F.lit(None).cast(ENVELOPE_SCHEMA["headers"].dataType)
+    headers = F.col("headers") if "headers" in cols else no_headers
     return frame.select(
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),

@@ -55,7 +55,8 @@ def run_for(writer: DataStreamWriter, max_seconds: float = DEFAULT_LIMIT_SECONDS
         query.stop()
 
 
-def run_until_idle(writer: DataStreamWriter, max_seconds: float = DEFAULT_LIMIT_SECONDS) -> StreamingQuery:
+def run_until_idle(writer: DataStreamWriter,
+                   max_seconds: float = DEFAULT_LIMIT_SECONDS) -> StreamingQuery:
     """Start the query, wait until all input available now has been processed and committed,
     then stop it. The time limit stops it earlier if input keeps arriving."""
     query = writer.start()
