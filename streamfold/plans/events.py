@@ -35,8 +35,8 @@ def event_rows(messages: DataFrame) -> DataFrame:
 
 def latest_event_per_user(messages: DataFrame) -> DataFrame:
     """Each user's event with the greatest ts, then greatest event_id, and the integer ``k``
-    of its properties (NULL when absent or not a whole number)."""
-    rows = event_rows(messages).where(F.col("user_id").isNotNull())
-    newest = latest(rows, ["user_id"], ["ts", "event_id"])
+    of its properties (NULL when absent or not a whole number). Events without a user form
+    one group, as NULL keys do everywhere else."""
+    newest = latest(event_rows(messages), ["user_id"], ["ts", "event_id"])
     k = F.from_json("props", T.StructType([T.StructField("k", T.IntegerType())]))["k"]
     return newest.select("user_id", "event_id", "ts", "event_type", "value", k.alias("k"))
