@@ -66,8 +66,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     source = source.select(*cols)
     stamp = stamp_column(at)
 
-    def stamped(frame: DataFrame, prefix: str = "") -> list[Column]:
-        return [stamp.alias(c) if c == stamp_col else F.col(f"{prefix}{c}").alias(c) for c in cols]
+    def stamped() -> list[Column]:
+        """The source columns with the stamp column set to the load time."""
+        return [stamp.alias(c) if c == stamp_col else F.col(c).alias(c) for c in cols]
 
     has_key = F.lit(True)
     for k in keys:
@@ -106,7 +107,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
             anti = [s[k].eqNullSafe(t_keys[f"t_{k}"]) for k in keys]
         else:
             anti = [s[k] == t_keys[f"t_{k}"] for k in keys]
-        new_rows = s.join(t_keys, anti, "left_anti").select(*stamped(s))
+        new_rows = s.join(t_keys, anti, "left_anti").select(*stamped())
         return merged.unionByName(new_rows)
 
     keyed = merge_part(t_keyed, s_keyed)
@@ -115,7 +116,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     else:
         nulls = t_null
         if insert:
-            nulls = nulls.unionByName(s_null.select(*stamped(s_null)))
+            nulls = nulls.unionByName(s_null.select(*stamped()))
     return keyed.unionByName(nulls)
 
 
