@@ -245,3 +245,17 @@ def test_corrupt_flag_alone_still_sees_type_errors(spark):
     df = spark.createDataFrame([(v,) for v, _, _ in EDGE_CASES], "value string")
     flagged = parse(df, "s string, i int, d decimal(10,0)").select("corrupt").where("corrupt").count()
     assert flagged == sum(1 for _, _, corrupt in EDGE_CASES if corrupt)
+
+
+def test_quarantine_rows_follow_the_rules(spark, sf_small):
+    from streamfold.plans import table_runs
+    expected = Counter()
+    for r in _raw_messages(sf_small):
+        if r["topic"] not in ("reviews.store.v1", "reviews.store.retry"):
+            continue
+        status = rules.parse_value(r["value"])[2]
+        if status in ("not_object", "type_error"):
+            key = r["key"].decode("utf-8") if r["key"] is not None else None
+            expected[(r["topic"], r["partition"], r["offset"], key, r["value"].decode("utf-8"), status)] += 1
+    got = Counter(tuple(r) for r in table_runs.corrupt_message_quarantine_query(spark, sf_small).collect())
+    assert got == expected
