@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Hashed feature space: 2^14 slots.
 FEATURE_BITS = 14
 # Additive smoothing of the per-rating term counts.
-SMOOTHING = 0.5
+SMOOTHING = 0.25
 STARS = (1, 5)
 
 

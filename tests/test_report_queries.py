@@ -93,7 +93,7 @@ def test_text_normalisation_laws(spark):
     assert got == {"caf\u00e9 bon": (3, 3)}
 
 
-@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("tables", ["sf_tiny", "sf_small", "odd_dir"])
 def test_rating_model_held_out_quality(spark, request, tables):
     from pyspark.sql import functions as F
     tables_dir = request.getfixturevalue(tables)
