@@ -193,6 +193,16 @@ def header_inventory(messages: DataFrame) -> DataFrame:
 SKETCH_LG_K = 16
 
 
+def language_mix(messages: DataFrame) -> DataFrame:
+    """Per UTC day of review time, messages per value of the payload's undeclared ``lang``
+    field (NULL when absent). Messages whose review time cannot be read are left out."""
+    parsed = parse(messages, "review_timestamp STRING, lang STRING", flag=None)
+    rows = parsed.select(utc_date(review_time(F.col("payload.review_timestamp"))).alias("day"),
+                         F.col("payload.lang").alias("lang"))
+    return rows.where(F.col("day").isNotNull()).groupBy("day", "lang").agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
 def distinct_estimate(col: Column) -> Column:
     """Estimated number of distinct non-NULL values, from mergeable per-partition sketches."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
@@ -293,6 +303,11 @@ def approx_distinct_authors_daily_query(spark: SparkSession, tables_dir: str) ->
     return daily_authors_estimate(review_messages(spark, tables_dir))
 
 
+def review_language_mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review messages per day and payload language tag."""
+    return language_mix(review_messages(spark, tables_dir))
+
+
 def approx_heavy_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message keys carrying at least one percent of all records."""
     return heavy_keys(raw_messages(spark, tables_dir))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 FIELDS = [("review_id", "str"), ("author_name", "str"), ("review_text", "str"),
@@ -82,3 +83,28 @@ def field_failures(raw: bytes | None) -> dict[str, bool]:
         return {}
     return {name: obj.get(name) is not None and _convert(obj.get(name), kind) is _FAIL
             for name, kind in FIELDS}
+
+
+# Characters with the Unicode White_Space property.
+_WHITE_SPACE = ("\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+                + "".join(chr(c) for c in range(0x2000, 0x200B))
+                + "\u2028\u2029\u202f\u205f\u3000")
+
+
+def review_time(text):
+    """The UTC datetime a review-time text stands for, or None when it is not readable."""
+    if text is None:
+        return None
+    s = text.strip(_WHITE_SPACE)
+    layouts = [(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+               (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}", "%Y-%m-%d %H:%M:%S.%f"),
+               (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z", "%Y-%m-%dT%H:%M:%SZ")]
+    for pattern, layout in layouts:
+        if re.fullmatch(pattern, s):
+            try:
+                return datetime.strptime(s, layout).replace(tzinfo=timezone.utc)
+            except ValueError:
+                return None
+    if re.fullmatch(r"\d{12,13}", s):
+        return datetime.fromtimestamp(int(s) / 1000, tz=timezone.utc)
+    return None

@@ -259,3 +259,22 @@ def test_quarantine_rows_follow_the_rules(spark, sf_small):
             expected[(r["topic"], r["partition"], r["offset"], key, r["value"].decode("utf-8"), status)] += 1
     got = Counter(tuple(r) for r in table_runs.corrupt_message_quarantine_query(spark, sf_small).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_language_mix_follows_the_rules(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    expected = Counter()
+    for r in _raw_messages(tables_dir):
+        if r["topic"] not in ("reviews.store.v1", "reviews.store.retry") or not r["value"]:
+            continue
+        obj = rules.load_object(r["value"].decode("utf-8"))
+        when = None
+        if obj is not None:
+            stamp_text = rules._convert(obj.get("review_timestamp"), "str")
+            when = rules.review_time(stamp_text)
+        if when is not None:
+            lang = rules._convert(obj.get("lang"), "str")
+            expected[(when.date(), lang)] += 1
+    got = {(r.day, r.lang): r.messages for r in A.review_language_mix_query(spark, tables_dir).collect()}
+    assert got == dict(expected)
