@@ -22,6 +22,7 @@ QUERIES = {
     "payload_size_profile": A.payload_size_profile_query,
     "top_keys_by_messages": A.top_keys_by_messages_query,
     "message_header_values": A.message_header_values_query,
+    "review_language_mix": A.review_language_mix_query,
     "table_scan": R.table_scan_query,
     "producer_frame": M.producer_frame_query,
     "rating_distribution": C.rating_distribution_query,
