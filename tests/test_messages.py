@@ -143,7 +143,6 @@ def test_type_errors_and_unknown_fields_match_rules(spark, request, tables):
 
 def test_key_mismatch_and_late_messages(spark, sf_small):
     mismatches, late = Counter(), Counter()
-    from datetime import datetime, timezone
     for r in _raw_messages(sf_small):
         if r["topic"] not in ("reviews.store.v1", "reviews.store.retry"):
             continue
@@ -152,22 +151,11 @@ def test_key_mismatch_and_late_messages(spark, sf_small):
         key = r["key"].decode("utf-8") if r["key"] is not None else None
         if key is not None and review_id is not None and key != review_id:
             mismatches[(r["topic"], r["partition"], r["offset"], key, review_id)] += 1
-        stamp_text = payload[6] if payload else None
-        if stamp_text and stamp_text.strip():
-            s = stamp_text.strip()
-            when = None
-            for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%SZ"):
-                try:
-                    when = datetime.strptime(s, fmt).replace(tzinfo=timezone.utc)
-                    break
-                except ValueError:
-                    pass
-            if when is None and s.isdigit() and len(s) in (12, 13):
-                when = datetime.fromtimestamp(int(s) / 1000, tz=timezone.utc)
-            if when is not None:
-                lag = (r["timestamp"] - when).total_seconds()
-                if lag > 86_400:
-                    late[(r["topic"], r["partition"], r["offset"], review_id, int(lag // 1))] += 1
+        when = rules.review_time(payload[6] if payload else None)
+        if when is not None:
+            lag = (r["timestamp"] - when).total_seconds()
+            if lag > 86_400:
+                late[(r["topic"], r["partition"], r["offset"], review_id, int(lag // 1))] += 1
     got = Counter(tuple(r) for r in A.key_payload_mismatch_query(spark, sf_small).collect())
     assert got == mismatches
     got_late = Counter(tuple(r) for r in A.late_message_report_query(spark, sf_small).collect())
