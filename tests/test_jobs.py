@@ -405,3 +405,20 @@ def test_reviews_derived_from_events_end_to_end(spark, sf_small):
     state = scan(spark, current)
     figures = state.agg(F.count("*"), F.sum("review_rating"), F.sum("review_likes")).first()
     assert tuple(figures) == (750, 2253, 37832)
+
+
+def test_publish_partitions_follow_the_row_or_the_key(spark):
+    from streamfold.functions.messages import ENVELOPE_SCHEMA
+    ws = new_workspace(spark, "partitions")
+    log = TopicLog(path=f"{ws}/topic")
+    # Made-up replies: two with an explicit partition, the rest placed by key.
+    rows = [("k1", "v", 4), ("k2", "v", None), ("k2", "w", None), ("k3", "v", None), (None, "v", 1)]
+    publish(spark.createDataFrame(rows, "key string, value string, partition bigint"), "t", log=log,
+            partitions=6)
+    stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{ws}/topic").collect()
+    by_key = {}
+    for r in stored:
+        key = r.key.decode("utf-8") if r.key is not None else None
+        assert 0 <= r.partition < 6
+        by_key.setdefault(key, set()).add(r.partition)
+    assert by_key["k1"] == {4} and by_key[None] == {1} and len(by_key["k2"]) == 1
