@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Keys smaller than this are never split: one task handles them easily.
+MIN_HOT_ROWS = 10_000
+
+
 def newest_first(columns: Sequence[str]) -> list[Column]:
     """Descending, NULLs last: the order in which a newer version comes first."""
     return [F.col(c).desc_nulls_last() for c in columns]
@@ -78,23 +82,26 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.withColumn(rn, F.row_number().over(window)).where(F.col(rn) == 1).drop(rn)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """Keys holding more than ``share`` of all rows. There are fewer than ``1 / share`` of them."""
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float, min_rows: int = 0) -> DataFrame:
+    """Keys holding more than ``share`` of all rows and more than ``min_rows`` rows. There are
+    fewer than ``1 / share`` of them."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_rows") > total * F.lit(share)).select(*keys)
+    threshold = F.greatest(total * F.lit(share), F.lit(min_rows).cast("double"))
+    return counts.where(F.col("_rows") > threshold).select(*keys)
 
 
 def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                     name: str = "version_rank", descending: bool = True,
                     previous: Sequence[str] = (), previous_prefix: str = "previous_",
-                    ranges: int | None = None) -> DataFrame:
+                    ranges: int | None = None, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Number the rows of every key in version order, skew-safely.
 
     Adds ``name`` (1 for the first row of its key in the chosen direction, no gaps or shared
     numbers) and, for each column in ``previous``, ``previous_prefix + column`` holding that
     column's value on the row before (NULL on a key's first row). NULL keys form one group.
-    Rows identical in every column take consecutive numbers in either order.
+    Rows identical in every column take consecutive numbers in either order. A key is split
+    when it holds more than 1/``ranges`` of the rows and more than ``min_hot_rows`` rows.
     """
     _check_keys(df, keys)
     spark = df.sparkSession
@@ -104,7 +111,7 @@ def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
 
     flag = _fresh(df, "_hot")
     # Fewer than n keys can each hold more than 1/n of the rows, so this side is bounded.
-    hot = hot_keys(df, keys, 1.0 / n).select(
+    hot = hot_keys(df, keys, 1.0 / n, min_hot_rows).select(
         *[F.col(k).alias(f"_hot_key_{j}") for j, k in enumerate(keys)], F.lit(True).alias(flag))
     cond = [F.col(k).eqNullSafe(F.col(f"_hot_key_{j}")) for j, k in enumerate(keys)]
     marked = df.join(F.broadcast(hot), cond, "left").select(*cols, flag)

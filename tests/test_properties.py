@@ -55,6 +55,7 @@ VERSIONED = st.lists(
 @given(VERSIONED, st.integers(1, 6), st.booleans())
 def test_number_versions_equals_a_single_window(spark, rows, ranges, descending):
     df = spark.createDataFrame(rows, "k string, ver int, seq int")
-    split = number_versions(df, ["k"], ["ver", "seq"], name="n", ranges=ranges, descending=descending)
+    split = number_versions(df, ["k"], ["ver", "seq"], name="n", ranges=ranges, descending=descending,
+                            min_hot_rows=0)
     plain = rank_column(df, ["k"], ["ver", "seq"], name="n", descending=descending)
     assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
