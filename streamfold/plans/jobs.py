@@ -142,6 +142,8 @@ def incremental_refresh(spark: SparkSession, raw_path: str, current_path: str, o
     """
     mark = read_watermark(spark, watermark_path) or since
     history = scan(spark, raw_path, fmt)
+    if STAMP not in history.columns:
+        raise ValueError(f"the history at {raw_path} has no {STAMP} column")
     fresh = history.where(F.col(STAMP) > timestamp_literal(mark)) if mark else history
     newest = latest(fresh, keys, order)
     merged = upsert(scan(spark, current_path, fmt), newest, keys, null_safe=True,

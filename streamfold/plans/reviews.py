@@ -37,9 +37,18 @@ VERSION_ORDER = ("review_timestamp", "current_timestamp", "review_likes", "autho
 REFRESH_AT = utc(2024, 7, 20)
 
 
+def require_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Fail unless ``df`` has these columns. A missing ``current_timestamp`` column would
+    otherwise resolve silently to the current-time function and give wrong results."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df
+
+
 def latest_reviews(history: DataFrame) -> DataFrame:
     """The newest row of every review_id (one NULL-id row included) in the history."""
-    return latest(history, REVIEW_KEY, VERSION_ORDER)
+    return latest(require_columns(history, *VERSION_ORDER), REVIEW_KEY, VERSION_ORDER)
 
 
 def ranked_versions(history: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def ranked_versions(history: DataFrame) -> DataFrame:
 
 def state_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
     """The current state as it stood at load time ``as_of``: rows loaded later are ignored."""
-    return latest_reviews(history.where(F.col(STAMP) <= timestamp_literal(as_of)))
+    return latest_reviews(require_columns(history, STAMP).where(F.col(STAMP) <= timestamp_literal(as_of)))
 
 
 def likes_changes(history: DataFrame) -> DataFrame:
@@ -57,7 +66,8 @@ def likes_changes(history: DataFrame) -> DataFrame:
 
     Exact repeats are removed first; rows without a review_id or a like count take no part.
     """
-    rows = history.where(F.col("review_id").isNotNull() & F.col("review_likes").isNotNull()).distinct()
+    rows = require_columns(history, STAMP).where(
+        F.col("review_id").isNotNull() & F.col("review_likes").isNotNull()).distinct()
     numbered = number_versions(rows, REVIEW_KEY, VERSION_ORDER, name="_step", descending=False,
                                previous=("review_likes",), previous_prefix="_prev_")
     return numbered.select(
@@ -72,7 +82,7 @@ def edit_timeline(history: DataFrame) -> DataFrame:
     the previous one of its review (like-count updates change neither field and are left
     out). The first version always appears, as the original.
     """
-    rows = history.where(F.col("review_id").isNotNull()).distinct()
+    rows = require_columns(history, STAMP).where(F.col("review_id").isNotNull()).distinct()
     numbered = number_versions(rows, REVIEW_KEY, VERSION_ORDER, name="version", descending=False,
                                previous=("review_text", "review_rating"), previous_prefix="_prev_")
     text_changed = ~F.col("review_text").eqNullSafe(F.col("_prev_review_text"))
@@ -87,7 +97,7 @@ def edit_timeline(history: DataFrame) -> DataFrame:
 
 def version_counts(history: DataFrame) -> DataFrame:
     """Per review_id: loaded versions, distinct versions, first and last load, top like count."""
-    rows = history.where(F.col("review_id").isNotNull())
+    rows = require_columns(history, STAMP).where(F.col("review_id").isNotNull())
     cols = history.columns
     per_row = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.groupBy("review_id").agg(
@@ -104,6 +114,7 @@ def validate_rows(history: DataFrame) -> DataFrame:
     Rules in order: no_payload (all seven payload fields NULL), no_review_id, and
     rating_out_of_range (a rating outside 1 to 5).
     """
+    require_columns(history, *PAYLOAD_FIELDS)
     empty = F.lit(True)
     for f in PAYLOAD_FIELDS:
         empty = empty & F.col(f).isNull()

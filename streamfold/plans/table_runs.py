@@ -18,7 +18,7 @@ from streamfold.functions.schemas import RATING_PLAYSTORE
 from streamfold.plans import jobs
 from streamfold.plans.reviews import (
     ALL_REVIEW_TOPICS, REFRESH_AT, REPLY_TOPIC, REVIEW_KEY, REVIEW_TOPICS, STAMP, STATE_TOPIC,
-    VERSION_ORDER, validate_rows,
+    VERSION_ORDER, require_columns, validate_rows,
 )
 from streamfold.operators.versions import latest
 from streamfold.session import new_workspace, timestamp_literal, utc
@@ -121,7 +121,7 @@ def silver_row_validation_query(spark: SparkSession, tables_dir: str) -> DataFra
     """Flag every history row unfit for the current state; rejected rows are also appended,
     with their reason, to a quarantine table."""
     ws = new_workspace(spark, "row-validation")
-    judged = validate_rows(load_table(spark, tables_dir, "review_history"))
+    judged = validate_rows(require_columns(load_table(spark, tables_dir, "review_history"), STAMP))
     append(judged.where(F.col("reason").isNotNull()), f"{ws}/quarantine")
     return judged.select("key", "review_id", "review_rating", STAMP, "reason")
 

@@ -422,3 +422,11 @@ def test_publish_partitions_follow_the_row_or_the_key(spark):
         assert 0 <= r.partition < 6
         by_key.setdefault(key, set()).add(r.partition)
     assert by_key["k1"] == {4} and by_key[None] == {1} and len(by_key["k2"]) == 1
+
+
+def test_a_missing_stamp_column_is_an_error(spark, sf_small):
+    history = load_table(spark, sf_small, "review_history").drop("current_timestamp")
+    with pytest.raises(ValueError):
+        reviews.state_as_of(history, utc(2024, 5, 1))
+    with pytest.raises(ValueError):
+        reviews.version_counts(history)
