@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.schemas import RATING_PLAYSTORE
-from streamfold.functions.timestamps import review_time
+from streamfold.functions.timestamps import review_time, utc_date
 from streamfold.operators.merge import compare_states, merge_outcomes, upsert
 from streamfold.operators.versions import latest, number_versions
 from streamfold.session import timestamp_literal, utc
@@ -125,6 +125,31 @@ def validate_rows(history: DataFrame) -> DataFrame:
     return history.withColumn("reason", reason)
 
 
+# Rows loaded more than this many seconds after their review time count as a week late.
+WEEK_SECONDS = 7 * 86_400
+
+
+def load_delays(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of the load stamp: rows with a readable review time, the approximate
+    median and 90th percentile of their delay in seconds (load stamp minus review time), and
+    how many arrived more than a week late.
+
+    The percentiles come from mergeable per-partition sketches (relative rank error
+    1/accuracy), so a day holding most rows does not gather its values in one task.
+    """
+    rows = require_columns(history, STAMP).select(
+        utc_date(STAMP).alias("day"),
+        ((F.unix_micros(STAMP) - F.unix_micros(review_time("review_timestamp"))) / F.lit(1_000_000))
+        .alias("delay"))
+    rows = rows.where(F.col("delay").isNotNull())
+    quantiles = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"), quantiles.alias("_q"),
+        F.count_if(F.col("delay") > WEEK_SECONDS).alias("over_a_week")).select(
+        "day", "rows", F.col("_q")[0].alias("median_delay_seconds"),
+        F.col("_q")[1].alias("p90_delay_seconds"), "over_a_week")
+
+
 def normalized_times(history: DataFrame) -> DataFrame:
     return history.select("review_id", "review_timestamp",
                           review_time("review_timestamp").alias("review_time"))
@@ -223,6 +248,11 @@ def silver_row_validation_query(spark: SparkSession, tables_dir: str) -> DataFra
         "key", "review_id", "review_rating", STAMP, "reason")
 
 
+def load_delay_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far loaded history rows trail their review time, per day of load."""
+    return load_delays(_history(spark, tables_dir))
+
+
 def review_timestamp_normalize_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free-text review times of the raw history read as UTC timestamps."""
     return normalized_times(_history(spark, tables_dir))

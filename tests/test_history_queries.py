@@ -35,3 +35,27 @@ def test_matches_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     df = QUERIES[name](spark, tables_dir)
     assert_same_rows(df, duck(tables_dir), expected_result_sql(name))
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_load_delays_are_within_rank_bounds(spark, request, tables):
+    import os
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+    from tests import payload_rules as rules
+    tables_dir = request.getfixturevalue(tables)
+    delays = defaultdict(list)
+    for r in pq.read_table(os.path.join(tables_dir, "review_history.parquet")).to_pylist():
+        when = rules.review_time(r["review_timestamp"])
+        if when is not None:
+            delays[r["current_timestamp"].date()].append((r["current_timestamp"] - when).total_seconds())
+    got = {r.day: r for r in R.load_delay_profile_query(spark, tables_dir).collect()}
+    assert set(got) == set(delays)
+    for day, values in delays.items():
+        row, n = got[day], len(values)
+        assert row.rows == n and row.over_a_week == sum(v > 7 * 86_400 for v in values)
+        for q, value in ((0.5, row.median_delay_seconds), (0.9, row.p90_delay_seconds)):
+            assert any(abs(value - v) < 1e-6 for v in values)
+            assert sum(v < value - 1e-6 for v in values) <= (q + 0.01) * n + 1
+            assert sum(v <= value + 1e-6 for v in values) >= (q - 0.01) * n
