@@ -87,7 +87,7 @@ VERSIONED = st.lists(
     min_size=1, max_size=25, unique_by=lambda r: r[2])
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=12, deadline=None, derandomize=True)
 @given(VERSIONED, st.integers(1, 4), st.randoms(use_true_random=False))
 def test_guarded_upserts_of_any_split_equal_latest_of_the_whole(spark, rows, parts, rnd):
     rows = list(rows)

@@ -31,7 +31,7 @@ OTHERS = st.sampled_from(["", "null", "[1, 2]", '"just text"', "junk", '{"review
 PAYLOADS = st.lists(st.one_of(OBJECTS, OBJECTS, OBJECTS, OTHERS, st.none()), min_size=1, max_size=40)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(PAYLOADS)
 def test_parse_follows_the_rules(spark, payloads):
     rows = [(i, None if p is None else p.encode("utf-8")) for i, p in enumerate(payloads)]
@@ -51,7 +51,7 @@ VERSIONED = st.lists(
     min_size=1, max_size=80)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(VERSIONED, st.integers(1, 6), st.booleans())
 def test_number_versions_equals_a_single_window(spark, rows, ranges, descending):
     df = spark.createDataFrame(rows, "k string, ver int, seq int")
