@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LOAD_COLUMN = "load_id"
+# Error conditions that mean "nothing is at this path" (the second is Delta's).
+_ABSENT = {"PATH_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST"}
 _STREAM_LOAD = re.compile(r"^s([0-9a-f]{12})b(\d{12})$")
 
 
@@ -53,7 +55,7 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     try:
         spark.read.format(fmt).load(path).schema
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
+        if exc.getCondition() in _ABSENT:
             return False
         raise
     return True
