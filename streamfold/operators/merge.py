@@ -17,7 +17,8 @@ adaptive execution to broadcast once it has measured it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,29 +125,43 @@ def merge_into_table(source: DataFrame, table: str, keys: Sequence[str], *,
                      update: bool = True, insert: bool = True, null_safe: bool = False,
                      newer_by: str | None = None, stamp_col: str | None = "current_timestamp",
                      at: datetime | None = None) -> None:
-    """Apply the same upsert in place with ``MERGE`` on a table whose format supports
+    """Apply the same upsert in place with SQL ``MERGE`` on a table whose format supports
     row-level changes (Delta, Iceberg), named as the catalog knows it (for a Delta path,
     ``delta.`/path```). Only changed files are rewritten; the rules match ``upsert``.
     """
     if not keys:
         raise ValueError("at least one key column is required")
-    s = source.alias("s")
-    match = None
-    for k in keys:
-        cond = (F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) if null_safe
-                else F.col(f"t.{k}") == F.col(f"s.{k}"))
-        match = cond if match is None else match & cond
-    assignments = {c: stamp_column(at) if c == stamp_col else F.col(f"s.{c}") for c in source.columns}
-    writer = s.mergeInto(f"{table} AS t", match)
+    spark = source.sparkSession
+    view = f"merge_source_{uuid.uuid4().hex}"
+    source.createOrReplaceTempView(view)
+
+    def q(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    equal = "<=>" if null_safe else "="
+    match = " AND ".join(f"t.{q(k)} {equal} s.{q(k)}" for k in keys)
+    if at is None:
+        stamp = "current_timestamp()"
+    else:
+        stamp_at = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+        micros = (stamp_at - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+        stamp = f"timestamp_micros({micros})"
+    values = {c: stamp if c == stamp_col else f"s.{q(c)}" for c in source.columns}
+    clauses = []
     if update:
-        guard = None
+        guard = ""
         if newer_by:
-            guard = _not_older(F.col(f"s.{newer_by}"), F.col(f"t.{newer_by}"))
-        writer = writer.whenMatched(guard).update(assignments) if guard is not None \
-            else writer.whenMatched().update(assignments)
+            v = q(newer_by)
+            guard = f" AND (t.{v} IS NULL OR (s.{v} IS NOT NULL AND s.{v} >= t.{v}))"
+        sets = ", ".join(f"t.{q(c)} = {e}" for c, e in values.items())
+        clauses.append(f"WHEN MATCHED{guard} THEN UPDATE SET {sets}")
     if insert:
-        writer = writer.whenNotMatched().insert(assignments)
-    writer.merge()
+        names = ", ".join(q(c) for c in values)
+        clauses.append(f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({', '.join(values.values())})")
+    try:
+        spark.sql(f"MERGE INTO {table} AS t USING {view} AS s ON {match} " + " ".join(clauses))
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def merge_outcomes(target: DataFrame, source: DataFrame, keys: Sequence[str],

@@ -109,8 +109,12 @@ def test_merge_into_needs_a_table_that_supports_it(spark):
     s = spark.createDataFrame(SOURCE, SCHEMA)
     s.limit(0).write.mode("overwrite").saveAsTable("merge_target_plain")
     try:
-        with pytest.raises((PySparkException, Exception)):
-            merge_into_table(s, "merge_target_plain", ["k"], stamp_col="stamp", at=AT)
+        for kwargs in ({}, {"null_safe": True, "newer_by": "ver", "at": AT}, {"insert": False}):
+            with pytest.raises(PySparkException) as failure:
+                merge_into_table(s, "merge_target_plain", ["k"], stamp_col="stamp", **kwargs)
+            message = str(failure.value)
+            assert "PARSE_SYNTAX_ERROR" not in message and "MERGE" in message.upper()
+        assert not [t for t in spark.catalog.listTables() if t.name.startswith("merge_source_")]
     finally:
         spark.sql("DROP TABLE IF EXISTS merge_target_plain")
 
