@@ -69,4 +69,5 @@ def schema_from(schema: T.StructType | str) -> T.StructType:
 
 
 def registered_names() -> list[str]:
+    """Names of the registered payload schemas."""
     return sorted(_REGISTRY)

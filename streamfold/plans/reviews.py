@@ -151,6 +151,7 @@ def load_delays(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def normalized_times(history: DataFrame) -> DataFrame:
+    """Review id, the free-text review time, and that time read as a UTC timestamp."""
     return history.select("review_id", "review_timestamp",
                           review_time("review_timestamp").alias("review_time"))
 

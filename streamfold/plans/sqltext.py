@@ -15,5 +15,6 @@ def expected_result_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the queries that have a SQL statement."""
     folder = resources.files("streamfold.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

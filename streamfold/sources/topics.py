@@ -233,20 +233,25 @@ class TopicClient:
     password: str
 
     def options(self, extra: Mapping[str, str] | None = None) -> dict[str, str]:
+        """Connector options of this profile, with ``extra`` applied last."""
         return {**connection_options(self.bootstrap_servers, self.username, self.password),
                 **(extra or {})}
 
     def read_stream(self, spark: SparkSession, topics: Iterable[str], **options: str) -> DataFrame:
+        """Unbounded, decoded read of ``topics``."""
         return read_topics_stream(spark, topics, options=self.options(options))
 
     def read_batch(self, spark: SparkSession, topics: Iterable[str], *,
                    starting_offsets: str | Mapping = "earliest",
                    ending_offsets: str | Mapping = "latest", **options: str) -> DataFrame:
+        """Bounded, decoded read of ``topics`` between offsets."""
         return read_topics(spark, topics, starting_offsets=starting_offsets,
                            ending_offsets=ending_offsets, options=self.options(options))
 
     def write_stream(self, df: DataFrame, topic: str, checkpoint: str, **options: str) -> StreamingQuery:
+        """Start publishing a streaming producer frame to ``topic``; returns the running query."""
         return publish_stream(df, topic, checkpoint, options=self.options(options))
 
     def write_batch(self, df: DataFrame, topic: str, **options: str) -> bool:
+        """Publish a producer frame to ``topic`` in one batch; True on success."""
         return publish(df, topic, options=self.options(options))
