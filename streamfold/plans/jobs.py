@@ -75,10 +75,12 @@ def ingest(spark: SparkSession, topics: Iterable[str], schema_name, raw_path: st
             batch.unpersist()
 
     writer = to_batches(stream, append_batch, checkpoint, trigger=trigger or DEFAULT_TRIGGER)
+    log.info("ingest of %s into %s started (checkpoint %s)", list(topics), raw_path, checkpoint)
     if drain:
         run_until_idle(writer, max_seconds)
     else:
         run_for(writer, max_seconds)
+    log.info("ingest into %s stopped", raw_path)
     return True
 
 
@@ -113,11 +115,14 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
         return current_path
     if fmt == "delta":
         # A table format with row-level changes is merged in place; only changed files move.
+        log.info("merging the newest rows of %s into %s in place", raw_path, current_path)
         merge_into_table(newest, f"delta.`{current_path}`", keys, null_safe=null_safe,
                          newer_by=newer_by, stamp_col=STAMP, at=at)
         return current_path
     merged = upsert(scan(spark, current_path, fmt), newest, keys, null_safe=null_safe,
                     newer_by=newer_by, stamp_col=STAMP, at=at)
+    log.info("upserting the newest rows of %s into %s; new state at %s",
+             raw_path, current_path, output_path)
     write_new(merged, output_path, fmt, partition_by)
     return output_path
 
@@ -141,6 +146,7 @@ def incremental_refresh(spark: SparkSession, raw_path: str, current_path: str, o
     a newer one. The new watermark, the latest stamp read, is recorded for the next run.
     """
     mark = read_watermark(spark, watermark_path) or since
+    log.info("incremental refresh from %s, rows loaded after %s", raw_path, mark)
     history = scan(spark, raw_path, fmt)
     if STAMP not in history.columns:
         raise ValueError(f"the history at {raw_path} has no {STAMP} column")
