@@ -430,3 +430,18 @@ def test_a_missing_stamp_column_is_an_error(spark, sf_small):
         reviews.state_as_of(history, utc(2024, 5, 1))
     with pytest.raises(ValueError):
         reviews.version_counts(history)
+
+
+def test_an_incomplete_load_is_replaced(spark, sf_small):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    ws = new_workspace(spark, "partial")
+    history = load_table(spark, sf_small, "review_history")
+    load = stream_load_id("ck", 3)
+    folder = f"{ws}/t/load_id={load}"
+    os.makedirs(folder)
+    # A made-up leftover of a failed attempt: some rows written, no commit marker.
+    pq.write_table(pa.Table.from_pylist(history.limit(5).toPandas().to_dict("records")),
+                   f"{folder}/part-leftover.parquet")
+    append(history, f"{ws}/t", load_id=load)
+    assert scan(spark, f"{ws}/t").count() == history.count()
