@@ -37,7 +37,7 @@ def perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     """
     rows = turns.select(
         F.col(conversation_col).alias("conversation"), F.col(turn_col).cast("long").alias("turn"),
-        F.coalesce(plain(F.nullif(F.col(speaker_col), F.lit(""))), F.lit("unknown")).alias("speaker"),
+        plain(F.coalesce(F.nullif(F.col(speaker_col), F.lit("")), F.lit("unknown"))).alias("speaker"),
         plain(F.col(text_col)).alias("text"))
     said = F.struct("turn", "speaker", "text")
     alone = F.col("conversation").isNull() | F.col("turn").isNull()

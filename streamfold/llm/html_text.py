@@ -23,7 +23,7 @@ from streamfold.llm.texts import column_of
 
 #: Comments, declarations, and tags with their attributes; anything else is text.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+[^>]*)(?:>|\Z)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is not page text.
@@ -70,7 +70,6 @@ def leaf_blocks(page: str) -> list[Block]:
     stack: list[Element] = []
     pieces: list[str] = []
     linked = links = 0
-    hidden = ""
 
     def close_block() -> None:
         nonlocal linked
@@ -82,20 +81,20 @@ def leaf_blocks(page: str) -> list[Block]:
         linked = 0
 
     end = 0
-    for match in MARKUP.finditer(page):
-        if not hidden and match.start() > end:
-            pieces.append(page[end:match.start()])
-            if links:
-                linked += match.start() - end
+    while match := MARKUP.search(page, end):
+        pieces.append(page[end:match.start()])
+        if links:
+            linked += match.start() - end
         end = match.end()
         closing, tag = match[1], (match[2] or "").lower()
-        if hidden:
-            hidden = "" if closing and tag == hidden else hidden
-        elif not tag:
+        if not tag:
             continue
-        elif tag in HIDDEN:
+        if tag in HIDDEN:
             close_block()
-            hidden = "" if closing or match[0].endswith("/>") else tag
+            if not closing and not match[0].endswith("/>"):
+                # What looks like tags in here is none, up to the element's own closing tag.
+                over = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, end)
+                end = over.end() if over else len(page)
         elif tag in INLINE:
             links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
             if tag == "br":
@@ -110,8 +109,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 if tag in SELF_CLOSING and stack and stack[-1].tag == tag:
                     stack.pop()
                 stack.append(_element(tag, match[3]))
-    if not hidden:
-        pieces.append(page[end:])
+    pieces.append(page[end:])
     close_block()
     return blocks
 

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTS = 64
+
 
 def id_remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a stable split into folds (null ids: 0)."""
@@ -24,11 +26,15 @@ def labelled_texts(labels: DataFrame, docs: DataFrame, id_col: str, text_col: st
     Null labels and null texts are left out. Ids that repeat with one label count once in
     ``labels``; a document row that repeats may repeat here, within the same overall bound.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-              .where("id IS NOT NULL AND label IS NOT NULL")
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_class).drop("place").distinct())
+              .where("id IS NOT NULL AND label IS NOT NULL").distinct()
+              .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS))))
+    # A label's rows are narrowed down in parts first, so none gathers them all in one task.
+    for group in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id", F.lit(1)), "id")
+        chosen = (chosen.withColumn("place", F.row_number().over(order))
+                  .where(F.col("place") <= per_class).drop("place"))
+    chosen = chosen.drop("part")
     found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .where("text IS NOT NULL")
              .join(F.broadcast(chosen), "id")

@@ -83,7 +83,7 @@ def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
         if (lowest == group).all():
             break
         group = lowest
-    moved = np.flatnonzero(group != np.arange(len(group)))
+    moved = np.flatnonzero(both[group] != both)
     return np.stack([both[group[moved]], both[moved]], axis=1)
 
 
