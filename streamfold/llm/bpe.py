@@ -16,6 +16,7 @@ import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -227,7 +228,7 @@ def encode_and_decode_column(tokenizer_path: str) -> Callable[[Column], Column]:
     def apply(texts: pa.Array) -> pa.Array:
         encoder, decoder = _transducers(tokenizer_json)
         done = []
-        for block in [*blocks(texts), []][:max(1, len(texts))]:
+        for block in chain(blocks(text.as_py() for text in texts), [[]]):
             ids = [np.frombuffer(encoder.encode(text), dtype="<i4") for text in block]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(

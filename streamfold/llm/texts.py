@@ -8,7 +8,7 @@ of rows Spark puts into one Arrow batch; one very long text is a block of its ow
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -49,11 +49,11 @@ def letter_tables() -> tuple[np.ndarray, np.ndarray]:
     return letters, lower
 
 
-def blocks(texts: pa.Array, most_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
+def blocks(texts: Iterable[str | None], most_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """The texts in order, null as empty, in lists of at most ``most_chars`` characters or one text."""
     block, chars = [], 0
     for text in texts:
-        text = text.as_py() or ""
+        text = text or ""
         if block and chars + len(text) > most_chars:
             yield block
             block, chars = [], 0
@@ -111,6 +111,7 @@ def column_of(score: Callable[[list[str]], pa.Array], returns: str,
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score(block) for block in blocks(texts, block_chars)] or [score([])])
+        rows = (text.as_py() for text in texts)
+        return pa.concat_arrays([score(block) for block in blocks(rows, block_chars)] or [score([])])
 
     return apply

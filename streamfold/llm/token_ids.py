@@ -110,7 +110,7 @@ def token_pieces_column(tokenizer_path: str | os.PathLike, longest: int,
     @F.arrow_udf(PIECES_TYPE)
     def apply(texts: pa.Array) -> pa.Array:
         known, rows, counts = _token_ids(tokenizer_json), [], [0]
-        for block in blocks(texts):
+        for block in blocks(text.as_py() for text in texts):
             for ids in known.encode_all(block):
                 ids += end
                 pieces = cut(len(ids) // 4, longest)

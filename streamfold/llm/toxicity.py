@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 
-from streamfold.llm.texts import Words, column_of, find_words, word_hashes
+from streamfold.llm.texts import Words, blocks, column_of, find_words, word_hashes
 
 WIDTHS = (1, 2, 3)
 LEADING_LETTERS = 4
@@ -118,18 +118,16 @@ def train_toxicity(sample: pd.DataFrame, languages: pd.DataFrame, buckets: int =
     labels = sample["label"].to_numpy(dtype=np.float32)
     output_bias = np.zeros(1, dtype=np.float32)
     # Texts are cut into words once; a batch then only gathers its own.
-    words = find_words(list(sample["text"]))
-    hashed = word_buckets(words, buckets)
-    rows, embed = _first_embeddings(hashed, words.first, labels, buckets, size, rng)
+    hashed, first = _hashed_sample(sample["text"], buckets)
+    rows, embed = _first_embeddings(hashed, first, labels, buckets, size, rng)
     hashed = rows[hashed]
     params = [embed, kernel, bias, output, output_bias]
     squares = [np.full_like(p, 1e-2) for p in params]
     for _ in range(epochs if len(set(labels)) > 1 else 0):
         for chosen in np.array_split(rng.permutation(len(labels)), -(-len(labels) // batch)):
-            own = np.concatenate([hashed[:, words.first[i]:words.first[i + 1]] for i in chosen],
-                                 axis=1)
-            first = np.concatenate([[0], np.cumsum(np.diff(words.first)[chosen])])
-            grads = _gradients(params, own, first, labels[chosen])
+            own = np.concatenate([hashed[:, first[i]:first[i + 1]] for i in chosen], axis=1)
+            own_first = np.concatenate([[0], np.cumsum(np.diff(first)[chosen])])
+            grads = _gradients(params, own, own_first, labels[chosen])
             grads[0][0] = 0
             for param, square, grad in zip(params, squares, grads, strict=True):
                 square += grad * grad
@@ -140,12 +138,22 @@ def train_toxicity(sample: pd.DataFrame, languages: pd.DataFrame, buckets: int =
         only = labels[0] if len(labels) else 0
         model.output, model.output_bias = output * 0, 5.0 if only else -5.0
         return model
-    found = find_words(list(sample["text"]))
-    model.thresholds = _thresholds(model.logits(found), labels, model.languages(found),
-                                   len(names))
+    found = [(model.logits(words), model.languages(words))
+             for words in map(find_words, blocks(sample["text"]))]
+    logits, language = (np.concatenate(column) for column in zip(*found, strict=True))
+    model.thresholds = _thresholds(logits, labels, language, len(names))
     return model
 
 
+def _hashed_sample(texts: pd.Series, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of all words and where each text's begin, worked out block by block."""
+    hashed, counts = [np.zeros((2, 0), dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
+    for words in map(find_words, blocks(texts)):
+        hashed.append(word_buckets(words, buckets).astype(np.int32))
+        counts.append(np.diff(words.first))
+    return np.concatenate(hashed, axis=1), np.cumsum(np.concatenate(counts))
+
+
 def _first_embeddings(hashed: np.ndarray, first: np.ndarray, labels: np.ndarray, buckets: int,
                       size: int,
                       rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +165,7 @@ def _first_embeddings(hashed: np.ndarray, first: np.ndarray, labels: np.ndarray,
     text = np.repeat(np.arange(len(labels)), np.diff(first))
     counts = np.zeros((2, buckets))
     for row in hashed:
-        pairs = np.unique(row * len(labels) + text)
+        pairs = np.unique(row.astype(np.int64) * len(labels) + text)
         toxic = labels[pairs % len(labels)] > 0
         for k in (0, 1):
             counts[k] += np.bincount(pairs[toxic == k] // len(labels), minlength=buckets)
@@ -175,9 +183,9 @@ def _language_words(languages: pd.DataFrame, names: list[str]) -> np.ndarray:
     """Log frequency of each word bucket in each language."""
     counts = np.full((LANGUAGE_BUCKETS, len(names)), 0.1)
     for k, name in enumerate(names):
-        words = find_words(list(languages.loc[languages["label"] == name, "text"]))
-        counts[:, k] += np.bincount((word_hashes(words) % np.uint64(LANGUAGE_BUCKETS)).astype(int),
-                                    minlength=LANGUAGE_BUCKETS)
+        for words in map(find_words, blocks(languages.loc[languages["label"] == name, "text"])):
+            hashed = (word_hashes(words) % np.uint64(LANGUAGE_BUCKETS)).astype(int)
+            counts[:, k] += np.bincount(hashed, minlength=LANGUAGE_BUCKETS)
     return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 

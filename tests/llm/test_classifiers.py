@@ -6,7 +6,6 @@ import itertools
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,7 +106,7 @@ def test_words_and_blocks():
     hashes = word_hashes(words)
     assert hashes[1] == hashes[3] != hashes[2]
     assert word_hashes(words, 1)[0] != hashes[0]
-    assert [len(b) for b in blocks(pa.array(["ab", None, "c" * 9, "d"]), 4)] == [2, 1, 1]
+    assert [len(b) for b in blocks(["ab", None, "c" * 9, "d"], 4)] == [2, 1, 1]
 
 
 def test_sample_is_bounded_and_balanced(spark):
