@@ -39,6 +39,8 @@ DECODED_ENVELOPE_SCHEMA = T.StructType([
     for f in ENVELOPE_SCHEMA.fields
 ])
 
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 PAYLOAD_STATUSES = ("tombstone", "empty", "not_object", "type_error", "clean")
 
 
@@ -60,6 +62,16 @@ def decode(df: DataFrame, columns: tuple[str, ...] = ("key", "value")) -> DataFr
     return df.select(*[as_text(c).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether the text is a JSON object with nothing after it; NULL for NULL.
+
+    JSON functions stop reading where an object ends. Inside an outer object, whatever follows
+    breaks the outer one or adds to its keys.
+    """
+    outer = F.json_object_keys(F.concat(F.lit('{"object":'), text, F.lit(',"end":0}')))
+    return F.json_object_keys(text).isNotNull() & outer.eqNullSafe(F.array(F.lit("object"), F.lit("end")))
+
+
 def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload",
           flag: str | None = "corrupt", keep_source: bool = True,
           options: dict[str, str] | None = None) -> DataFrame:
@@ -70,24 +82,37 @@ def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload"
     its type becomes NULL while the others still fill, and input that is not a JSON object
     gives a struct of NULL fields. NULL or empty input gives a NULL struct. When ``flag`` is
     set, a boolean column of that name says whether the input was non-empty and either not an
-    object or held a mistyped field. ``options`` go to the JSON reader (timestamp formats...).
+    object or held a mistyped field. An object with anything after it is no object, and text
+    counts as a decimal only if it is a plain number. ``options`` go to the JSON reader
+    (timestamp formats...).
     """
     struct = resolve_schema(schema)
     bad = _fresh_name(df, "_corrupt_record")
     raw = _fresh_name(df, "_parsed")
-    with_bad = T.StructType(list(struct.fields) + [T.StructField(bad, T.StringType())])
+    # The reader takes "1,000" for a decimal, so decimals are read as text and cast here.
+    read = [T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.DecimalType) else f
+            for f in struct.fields]
+    with_bad = T.StructType(read + [T.StructField(bad, T.StringType())])
     text = as_text(source)
     blank = text.isNull() | (text == "")
     reader_options = {**(options or {}), "columnNameOfCorruptRecord": bad}
-    out = df.withColumn(raw, F.from_json(text, with_bad, reader_options))
-    fields = [F.col(f"{raw}.{f.name}").alias(f.name) for f in struct.fields]
+    whole = F.when(is_one_object(text), text).otherwise("no object")
+    out = df.withColumn(raw, F.from_json(whole, with_bad, reader_options))
+    values = {f.name: F.col(f"{raw}.{f.name}") for f in struct.fields}
+    unfit = F.lit(False)
+    for f in struct.fields:
+        if isinstance(f.dataType, T.DecimalType):
+            given = values[f.name]
+            values[f.name] = F.when(given.rlike(PLAIN_NUMBER), given.try_cast(f.dataType))
+            unfit = unfit | (given.isNotNull() & values[f.name].isNull())
+    fields = [value.alias(name) for name, value in values.items()]
     payload = (F.when(blank, F.lit(None).cast(struct))
                .otherwise(F.struct(*fields)))
     cols = [F.col(c) for c in df.columns if keep_source or c != source]
     cols.append(payload.alias(into))
     if flag:
         corrupt = (F.when(blank, F.lit(False))
-                   .otherwise(F.col(raw).isNull() | F.col(f"{raw}.{bad}").isNotNull()))
+                   .otherwise(F.col(raw).isNull() | F.col(f"{raw}.{bad}").isNotNull() | unfit))
         cols.append(corrupt.alias(flag))
     return out.select(*cols)
 
@@ -125,19 +150,19 @@ def payload_status(df: DataFrame, schema, *, source: str = "value", into: str =
     text = as_text(source)
     status = (F.when(text.isNull(), "tombstone")
               .when(text == "", "empty")
-              .when(F.json_object_keys(text).isNull(), "not_object")
+              .when(~is_one_object(text), "not_object")
               .when(F.col("_status_corrupt"), "type_error")
               .otherwise("clean"))
     return parsed.withColumn(into, status).drop("_status_payload", "_status_corrupt")
 
 
-# Outbound envelope: the columns a topic writer accepts and the types it accepts them in.
-_REQUIRED = {"value": (T.StringType(), T.BinaryType())}
-_OPTIONAL = {
-    "key": (T.StringType(), T.BinaryType()),
-    "topic": (T.StringType(),),
-    "partition": (T.IntegerType(), T.LongType()),
-    "headers": (HEADER_TYPE,),
+#: Columns a topic writer takes: for every type each may arrive in, the type it is written in.
+OUTBOUND_TYPES = {
+    "value": {"string": "string", "binary": "binary"},
+    "key": {"string": "string", "binary": "binary"},
+    "topic": {"string": "string"},
+    "partition": {"int": "int", "bigint": "int"},
+    "headers": {HEADER_TYPE.simpleString(): HEADER_TYPE.simpleString()},
 }
 
 
@@ -145,45 +170,18 @@ class ProducerFrameError(ValueError):
     """A DataFrame does not fit the outbound topic envelope."""
 
 
-def _type_ok(actual: T.DataType, allowed: tuple[T.DataType, ...]) -> bool:
-    for want in allowed:
-        if isinstance(want, T.ArrayType) and isinstance(actual, T.ArrayType):
-            elem = actual.elementType
-            if (isinstance(elem, T.StructType)
-                    and [(f.name, f.dataType) for f in elem.fields]
-                    == [(f.name, f.dataType) for f in want.elementType.fields]):
-                return True
-        elif actual == want:
-            return True
-    return False
-
-
-def check_producer_frame(df: DataFrame) -> None:
-    """Raise ``ProducerFrameError`` naming the first rule the schema breaks.
-
-    Order: ``value`` missing, ``value`` mistyped, then column by column an unknown name or a
-    wrong type. Names are case-sensitive. Only the schema is inspected; no rows are read.
-    """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    for name, allowed in _REQUIRED.items():
-        if name not in fields:
-            raise ProducerFrameError(f"{name} is a required column")
-        if not _type_ok(fields[name], allowed):
-            raise ProducerFrameError(f"{name} has type {fields[name].simpleString()}")
-    for name, dtype in fields.items():
-        if name in _REQUIRED:
-            continue
-        if name not in _OPTIONAL:
-            raise ProducerFrameError(f"{name} is not a topic envelope column")
-        if not _type_ok(dtype, _OPTIONAL[name]):
-            raise ProducerFrameError(f"{name} has type {dtype.simpleString()}")
-
-
 def producer_frame(df: DataFrame) -> DataFrame:
-    """Check a frame against the outbound envelope and cast it to the writer's types.
+    """The frame in the types a topic writer expects; rows are untouched and none is read.
 
-    Rows are untouched; only ``partition`` is narrowed to int, as topic writers expect.
+    Raises ``ProducerFrameError`` for the first column that has no place in ``OUTBOUND_TYPES``,
+    ``value`` before all others, as every frame needs one. Names are case-sensitive.
     """
-    check_producer_frame(df)
-    return df.select(*[F.col(c).cast("int").alias(c) if c == "partition" else F.col(c)
-                       for c in df.columns])
+    found = {"value": None} | {name: kind for name, kind in df.dtypes}
+    written = {name: OUTBOUND_TYPES.get(name, {}).get(kind) for name, kind in found.items()}
+    misfit = next((name for name, kind in written.items() if kind is None), None)
+    if misfit is not None:
+        fault = ("is a required column" if found[misfit] is None
+                 else f"has type {found[misfit]}" if misfit in OUTBOUND_TYPES
+                 else "is not a topic envelope column")
+        raise ProducerFrameError(f"{misfit} {fault}")
+    return df.select([F.col(name).cast(written[name]).alias(name) for name in df.columns])

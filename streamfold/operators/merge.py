@@ -85,8 +85,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
             cond = [tt[f"t_{k}"].eqNullSafe(ss[f"s_{k}"]) for k in keys]
         else:
             cond = [tt[f"t_{k}"] == ss[f"s_{k}"] for k in keys]
-        joined = tt.join(ss, cond, "left")
-        take_source = F.col("s__hit").isNotNull() & F.lit(update)
+        joined = tt.join(ss, cond, "left") if update else None
+        take_source = F.col("s__hit").isNotNull()
         if newer_by:
             version = [newer_by] if isinstance(newer_by, str) else list(newer_by)
             if len(version) == 1:
@@ -100,10 +100,12 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
         for c in cols:
             new_value = stamp if c == stamp_col else F.col(f"s_{c}")
             kept.append(F.when(take_source, new_value).otherwise(F.col(f"t_{c}")).alias(c))
-        merged = joined.select(*kept)
+        # Without updates the target stays as it is and needs no join.
+        merged = joined.select(*kept) if update else t
         if not insert:
             return merged
-        t_keys = t.select(*[F.col(k).alias(f"t_{k}") for k in keys])
+        # Distinct keys: rows that share a key (many may share NULL) reach the join as one.
+        t_keys = t.select(*[F.col(k).alias(f"t_{k}") for k in keys]).distinct()
         if null_safe:
             anti = [s[k].eqNullSafe(t_keys[f"t_{k}"]) for k in keys]
         else:

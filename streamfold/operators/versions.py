@@ -8,9 +8,9 @@ sends at most one row per input partition across the network.
 would put every row of a hot key into one task, so keys holding more than one partition's
 fair share are split into order-contiguous ranges with a range exchange, numbered range by
 range in parallel, and stitched together with per-range offsets. That offsets table has at
-most one row per range plus one per hot key, so broadcasting it is safe at any scale. The
-whole computation stays one lazy plan, so when the input is itself a shuffle (a distinct,
-say) adaptive execution reuses that exchange across the branches instead of recomputing it.
+most one row per range plus one per hot key, so broadcasting it is safe at any scale. The hot
+rows are stored with their range number before both branches read them, as a range exchange
+that ran twice could draw different boundaries.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Keys smaller than this are never split: one task handles them easily.
-MIN_HOT_ROWS = 10_000
+from streamfold.session import new_workspace
 
 
 def newest_first(columns: Sequence[str]) -> list[Column]:
@@ -82,26 +80,24 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.withColumn(rn, F.row_number().over(window)).where(F.col(rn) == 1).drop(rn)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float, min_rows: int = 0) -> DataFrame:
-    """Keys holding more than ``share`` of all rows and more than ``min_rows`` rows. There are
-    fewer than ``1 / share`` of them."""
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """Keys holding more than ``share`` of all rows. There are fewer than ``1 / share`` of them."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = df.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(total * F.lit(share), F.lit(min_rows).cast("double"))
-    return counts.where(F.col("_rows") > threshold).select(*keys)
+    return counts.where(F.col("_rows") > total * F.lit(share)).select(*keys)
 
 
 def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                     name: str = "version_rank", descending: bool = True,
                     previous: Sequence[str] = (), previous_prefix: str = "previous_",
-                    ranges: int | None = None, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Number the rows of every key in version order, skew-safely.
 
     Adds ``name`` (1 for the first row of its key in the chosen direction, no gaps or shared
     numbers) and, for each column in ``previous``, ``previous_prefix + column`` holding that
     column's value on the row before (NULL on a key's first row). NULL keys form one group.
     Rows identical in every column take consecutive numbers in either order. A key is split
-    when it holds more than 1/``ranges`` of the rows and more than ``min_hot_rows`` rows.
+    when it holds more than 1/``ranges`` of the rows.
     """
     _check_keys(df, keys)
     spark = df.sparkSession
@@ -111,7 +107,7 @@ def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
 
     flag = _fresh(df, "_hot")
     # Fewer than n keys can each hold more than 1/n of the rows, so this side is bounded.
-    hot = hot_keys(df, keys, 1.0 / n, min_hot_rows).select(
+    hot = hot_keys(df, keys, 1.0 / n).select(
         *[F.col(k).alias(f"_hot_key_{j}") for j, k in enumerate(keys)], F.lit(True).alias(flag))
     cond = [F.col(k).eqNullSafe(F.col(f"_hot_key_{j}")) for j, k in enumerate(keys)]
     marked = df.join(F.broadcast(hot), cond, "left").select(*cols, flag)
@@ -129,6 +125,9 @@ def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     hot_rows = (marked.where(F.col(flag).isNotNull()).drop(flag)
                 .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *sort)
                 .withColumn(bucket, F.spark_partition_id()))
+    path = f"{new_workspace(spark, 'versions')}/ranges"
+    hot_rows.write.parquet(path)
+    hot_rows = spark.read.schema(hot_rows.schema).parquet(path)
     local = with_window_outputs(hot_rows, Window.partitionBy(*keys, bucket).orderBy(*sort))
 
     # One row per (hot key, range): its size and last values, then offsets from earlier ranges.

@@ -118,22 +118,23 @@ def repeated_texts(current: DataFrame) -> DataFrame:
 
 def reply_latency(current: DataFrame, outbox: DataFrame) -> DataFrame:
     """Per star rating: replied reviews, and the mean and longest delay in seconds from the
-    review time to its first queued reply.
+    review time to its first queued reply at or after it.
 
     A reply answers the review named by its key (or, without a key, by its payload); its time
     is the payload's ``replied_at``. Retractions (NULL values) and unreadable times are left
-    out. First replies are found per review before the join, so a review with many replies
-    adds one row.
+    out, and so are replies to an earlier edit, queued before the review time. The first reply
+    is found with map-side combining, so a review with many replies adds one row.
     """
     replies = parse(outbox.where(F.col("value").isNotNull()), "review_reply", flag=None)
     answered = replies.select(
         F.coalesce(F.col("key"), F.col("payload.review_id")).alias("review_id"),
         review_time(F.col("payload.replied_at")).alias("replied_at"))
-    first = (answered.where(F.col("review_id").isNotNull() & F.col("replied_at").isNotNull())
-             .groupBy("review_id").agg(F.min("replied_at").alias("first_reply")))
+    answered = answered.where(F.col("review_id").isNotNull() & F.col("replied_at").isNotNull())
     reviews = _reviews(current).select(
         "review_id", "review_rating", review_time("review_timestamp").alias("reviewed_at"))
-    joined = reviews.join(first, "review_id").where(F.col("reviewed_at").isNotNull())
+    joined = (reviews.join(answered, "review_id").where(F.col("replied_at") >= F.col("reviewed_at"))
+              .groupBy("review_id", "review_rating", "reviewed_at")
+              .agg(F.min("replied_at").alias("first_reply")))
     delay = (F.unix_micros("first_reply") - F.unix_micros("reviewed_at")) / F.lit(1_000_000)
     return joined.groupBy("review_rating").agg(
         F.count(F.lit(1)).alias("replied_reviews"),

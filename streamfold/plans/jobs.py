@@ -3,7 +3,7 @@ records out to topics.
 
 ``ingest`` is one Structured Streaming query: decode, parse against a schema chosen by name,
 flatten, stamp once per micro-batch, append. Each micro-batch is appended under a load id
-derived from its checkpoint and batch id, so a batch that Spark replays after a failure is
+derived from the stream's id and batch id, so a batch that Spark replays after a failure is
 not appended twice.
 
 ``refresh_current`` rebuilds the current state: newest history row per key, then either a
@@ -28,7 +28,7 @@ from streamfold.operators.versions import latest
 from streamfold.plans.messages import quarantine_split
 from streamfold.session import timestamp_literal
 from streamfold.sources.tables import (
-    append, scan, stream_load_id, table_exists, write_new,
+    append, running_stream_id, scan, stream_load_id, table_exists, write_new,
 )
 from streamfold.sources.topics import TopicLog, read_topics_stream
 from streamfold.streaming.runner import (
@@ -52,8 +52,8 @@ def ingest(spark: SparkSession, topics: Iterable[str], schema_name, raw_path: st
     payloads and repeated deliveries included. With ``quarantine_path``, messages whose
     payload is malformed or mistyped go to that table instead, raw text and reason kept, in
     the same micro-batch. With ``drain`` the query stops once everything available has been
-    committed; otherwise it runs until ``max_seconds`` pass. Either way it is stopped by
-    then. ``at`` fixes the stamp instead of using processing time.
+    committed, and raises ``StreamCutShort`` if ``max_seconds`` pass before that; otherwise it
+    runs until they pass. Either way it is stopped by then. ``at`` fixes the stamp instead of using processing time.
     """
     schema = resolve_schema(schema_name)
     stream = read_topics_stream(spark, topics, log=log_source, options=options)
@@ -62,7 +62,7 @@ def ingest(spark: SparkSession, topics: Iterable[str], schema_name, raw_path: st
         return stamp(flatten(parse(messages, schema, flag=None)), STAMP, at)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        load = stream_load_id(checkpoint, batch_id)
+        load = stream_load_id(running_stream_id(batch), batch_id)
         if quarantine_path is None:
             append(as_rows(batch), raw_path, fmt, load_id=load)
             return
@@ -165,15 +165,19 @@ def messages_to_current_state(spark: SparkSession, *, topics: Iterable[str], sch
                               current_path: str, output_path: str, keys: Sequence[str],
                               order: Sequence[str], ingest_at: datetime | None = None,
                               refresh_at: datetime | None = None, trigger: dict | None = None,
-                              max_seconds: float = DEFAULT_LIMIT_SECONDS) -> str:
+                              max_seconds: float = DEFAULT_LIMIT_SECONDS,
+                              options: dict | None = None, fmt: str = "parquet") -> str:
     """Ingest messages into the history table, then refresh the current state.
 
-    The refresh runs only if the ingest succeeded; an ingest failure is raised and leaves the
-    current state untouched. Returns the path of the new current state.
+    The refresh runs only if all available messages were ingested; an ingest that fails or is
+    cut short by the time limit raises and leaves the current state untouched. ``options`` go to
+    the topic reader (connection settings), ``fmt`` is the format of both tables. Returns the
+    path of the new current state.
     """
     ingest(spark, topics, schema_name, raw_path, checkpoint, log_source=log_source,
-           trigger=trigger, max_seconds=max_seconds, at=ingest_at)
-    return refresh_current(spark, raw_path, current_path, output_path, keys, order, at=refresh_at)
+           trigger=trigger, max_seconds=max_seconds, at=ingest_at, options=options, fmt=fmt)
+    return refresh_current(spark, raw_path, current_path, output_path, keys, order, at=refresh_at,
+                           fmt=fmt)
 
 
 def ingest_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,

@@ -28,9 +28,6 @@ WITH replies AS (
            '', 'g') AS BIGINT)))
   END AS replied_at
   FROM reply_outbox WHERE value IS NOT NULL),
-firsts AS (
-  SELECT review_id, min(replied_at) AS first_reply FROM replies
-  WHERE review_id IS NOT NULL AND replied_at IS NOT NULL GROUP BY review_id),
 reviews AS (
   SELECT review_id, review_rating, CASE
     WHEN regexp_full_match(regexp_replace(review_timestamp,
@@ -58,10 +55,12 @@ reviews AS (
            '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
            '', 'g') AS BIGINT)))
   END AS reviewed_at
-  FROM review_current WHERE review_id IS NOT NULL)
-SELECT r.review_rating, count(*) AS replied_reviews,
-       avg(epoch_us(f.first_reply) - epoch_us(r.reviewed_at)) / 1e6 AS avg_latency_seconds,
-       max(epoch_us(f.first_reply) - epoch_us(r.reviewed_at)) / 1e6 AS max_latency_seconds
-FROM reviews r JOIN firsts f ON r.review_id = f.review_id
-WHERE r.reviewed_at IS NOT NULL
-GROUP BY r.review_rating
+  FROM review_current WHERE review_id IS NOT NULL),
+firsts AS (
+  SELECT r.review_id, r.review_rating, r.reviewed_at, min(a.replied_at) AS first_reply
+  FROM reviews r JOIN replies a ON r.review_id = a.review_id AND a.replied_at >= r.reviewed_at
+  GROUP BY ALL)
+SELECT review_rating, count(*) AS replied_reviews,
+       avg(epoch_us(first_reply) - epoch_us(reviewed_at)) / 1e6 AS avg_latency_seconds,
+       max(epoch_us(first_reply) - epoch_us(reviewed_at)) / 1e6 AS max_latency_seconds
+FROM firsts GROUP BY review_rating

@@ -39,8 +39,11 @@ def _table_path(tables_dir: str, name: str) -> str:
 
 
 def table_glob(tables_dir: str, table: str) -> str:
-    """A path pattern matching a table kept either as one file or as a folder of files."""
-    return f"{tables_dir.rstrip('/')}/{table}.parquet*"
+    """A path pattern that matches just this table, kept as one file or as a folder of files.
+
+    A stream's source takes a single file only through a pattern.
+    """
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def message_stream_log(tables_dir: str, table: str = "review_messages") -> TopicLog:
@@ -104,7 +107,7 @@ def registered_current_states_query(spark: SparkSession, tables_dir: str) -> Dat
                                   raw_root=f"{ws}/raw", checkpoint_root=f"{ws}/checkpoints",
                                   trigger=AVAILABLE_NOW)
     return jobs.refresh_registered_topics(spark, schemas, raw_root=f"{ws}/raw",
-                                          current_root=f"{ws}/current", at=REFRESH_AT)
+                                          current_root=f"{ws}/current", at=REFRESH_AT).drop("path")
 
 
 def corrupt_message_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +121,15 @@ def corrupt_message_quarantine_query(spark: SparkSession, tables_dir: str) -> Da
 
 
 def silver_row_validation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flag every history row unfit for the current state; rejected rows are also appended,
-    with their reason, to a quarantine table."""
+    """Refresh the current state from the history rows fit for it, and flag every row; rejected
+    rows go, with their reason, to a quarantine table."""
     ws = new_workspace(spark, "row-validation")
-    judged = validate_rows(require_columns(load_table(spark, tables_dir, "review_history"), STAMP))
-    append(judged.where(F.col("reason").isNotNull()), f"{ws}/quarantine")
-    return judged.select("key", "review_id", "review_rating", STAMP, "reason")
+    history = require_columns(load_table(spark, tables_dir, "review_history"), STAMP)
+    jobs.refresh_current(spark, _table_path(tables_dir, "review_history"),
+                         _table_path(tables_dir, "review_current"), f"{ws}/current", REVIEW_KEY,
+                         VERSION_ORDER, at=REFRESH_AT, raw=history, validate=validate_rows,
+                         quarantine_path=f"{ws}/quarantine")
+    return validate_rows(history).select("key", "review_id", "review_rating", STAMP, "reason")
 
 
 def _replies_read_back(spark: SparkSession, replies: TopicLog) -> DataFrame:

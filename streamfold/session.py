@@ -48,7 +48,8 @@ def scratch_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is unset does this
     register a local folder as the context's checkpoint folder (so ``DataFrame.checkpoint``
-    works too) and use that.
+    works too) and use that; on a cluster its executors could not share it, so there an unset
+    folder is an error.
     """
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_CONF, None) or context.getConf().get(_CHECKPOINT_CONF, None)
@@ -57,6 +58,8 @@ def scratch_root(spark: SparkSession) -> str:
             context.setCheckpointDir(root)
         return root.rstrip("/")
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="streamfold-"))
     return context.getCheckpointDir().rstrip("/")
 

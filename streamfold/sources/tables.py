@@ -2,7 +2,7 @@
 
 History tables written here are partitioned by a load id: every append, batch or
 micro-batch, lands in its own ``load_id=...`` folder. A micro-batch derives its load id
-from the stream's checkpoint and batch id; when Spark replays a batch whose folder already
+from the stream's own id, kept in its checkpoint, and the batch id; when Spark replays a batch whose folder already
 carries the writer's ``_SUCCESS`` commit marker, the append is skipped, so the batch is
 written once, not twice. ``scan`` hides the load id.
 
@@ -65,9 +65,21 @@ def _new_load_id() -> str:
     return f"a{uuid.uuid4().hex}"
 
 
-def stream_load_id(checkpoint: str, batch_id: int) -> str:
+def running_stream_id(batch: DataFrame) -> str:
+    """Id of the stream whose micro-batch is being handled.
+
+    It lives in the checkpoint: a restart keeps it, and a new checkpoint, even at the path of an
+    old one, starts a new id.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("not called from a stream's batch handler")
+    return stream
+
+
+def stream_load_id(stream: str, batch_id: int) -> str:
     """Load id of one micro-batch: stable across restarts of the same stream."""
-    tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(stream.encode("utf-8")).hexdigest()[:12]
     return f"s{tag}b{batch_id:012d}"
 
 

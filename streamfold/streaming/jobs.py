@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from streamfold.functions.messages import parse
 from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
 from streamfold.operators.versions import latest
-from streamfold.sources.tables import LOAD_COLUMN, append, stream_load_id
+from streamfold.sources.tables import LOAD_COLUMN, append, running_stream_id, stream_load_id
 from streamfold.sources.topics import TopicLog, read_topics_stream
 from streamfold.streaming.runner import (
     DEFAULT_LIMIT_SECONDS, run_for, run_until_idle, to_batches, to_files,
@@ -48,7 +48,8 @@ def mirror(spark: SparkSession, topics: Iterable[str], sink: str, checkpoint: st
 
 def deduplicate(spark: SparkSession, topics: Iterable[str], sink: str, checkpoint: str, *,
                 log_source: TopicLog | None = None, trigger: dict | None = None,
-                max_seconds: float = DEFAULT_LIMIT_SECONDS, within: str | None = None) -> None:
+                max_seconds: float = DEFAULT_LIMIT_SECONDS, within: str | None = None,
+                options: dict | None = None) -> None:
     """Copy decoded records into a file sink, dropping any record whose topic position was
     already seen in this or an earlier micro-batch.
 
@@ -58,7 +59,7 @@ def deduplicate(spark: SparkSession, topics: Iterable[str], sink: str, checkpoin
     repeat is only recognised within that much message time of the first copy, and state
     older than the watermark is dropped, which bounds it.
     """
-    stream = read_topics_stream(spark, topics, log=log_source)
+    stream = read_topics_stream(spark, topics, log=log_source, options=options)
     if within:
         unique = stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(list(POSITION))
     else:
@@ -66,9 +67,9 @@ def deduplicate(spark: SparkSession, topics: Iterable[str], sink: str, checkpoin
     run_until_idle(to_files(unique, sink, checkpoint, trigger=trigger), max_seconds)
 
 
-def write_changes(batch: DataFrame, path: str, checkpoint: str, batch_id: int) -> None:
+def write_changes(batch: DataFrame, path: str, stream: str, batch_id: int) -> None:
     """Append one micro-batch of changed result rows under the batch's own load id."""
-    append(batch, path, load_id=stream_load_id(checkpoint, batch_id))
+    append(batch, path, load_id=stream_load_id(stream, batch_id))
 
 
 def read_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -80,7 +81,7 @@ def read_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 def _fold(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None,
           max_seconds: float) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, path, checkpoint, batch_id)
+        write_changes(batch, path, running_stream_id(batch), batch_id)
 
     writer = to_batches(stream, handle, checkpoint, trigger=trigger or AVAILABLE_NOW,
                         output_mode="update")
@@ -90,7 +91,7 @@ def _fold(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None,
 def current_state(spark: SparkSession, topics: Iterable[str], path: str, checkpoint: str, *,
                   log_source: TopicLog | None = None, schema=RATING_PLAYSTORE,
                   key: str = "review_id", version: str = "review_timestamp",
-                  trigger: dict | None = None,
+                  trigger: dict | None = None, options: dict | None = None,
                   max_seconds: float = DEFAULT_LIMIT_SECONDS) -> DataFrame:
     """Maintain the latest payload per key from a message stream; returns the state.
 
@@ -102,7 +103,7 @@ def current_state(spark: SparkSession, topics: Iterable[str], path: str, checkpo
     """
     struct = resolve_schema(schema)
     others = [f.name for f in struct.fields if f.name not in (key, version)]
-    stream = read_topics_stream(spark, topics, log=log_source)
+    stream = read_topics_stream(spark, topics, log=log_source, options=options)
     rows = parse(stream, struct, flag=None).where(F.col(f"payload.{key}").isNotNull())
     best = F.max(F.struct(
         F.col(f"payload.{version}").alias(version), F.col("timestamp").alias("_ts"),
@@ -119,7 +120,7 @@ def current_state(spark: SparkSession, topics: Iterable[str], path: str, checkpo
 
 def hourly_topic_counts(spark: SparkSession, topics: Iterable[str], path: str, checkpoint: str, *,
                         log_source: TopicLog | None = None, schema=RATING_PLAYSTORE,
-                        trigger: dict | None = None,
+                        trigger: dict | None = None, options: dict | None = None,
                         max_seconds: float = DEFAULT_LIMIT_SECONDS,
                         allowed_lateness: str | None = None) -> DataFrame:
     """Messages and average valid rating per topic in hourly event-time windows.
@@ -129,7 +130,7 @@ def hourly_topic_counts(spark: SparkSession, topics: Iterable[str], path: str, c
     hour). With ``allowed_lateness`` (for example ``"2 days"``) rows later than that behind
     the newest message time are dropped and older windows leave the state, which bounds it.
     """
-    stream = read_topics_stream(spark, topics, log=log_source)
+    stream = read_topics_stream(spark, topics, log=log_source, options=options)
     if allowed_lateness:
         stream = stream.withWatermark("timestamp", allowed_lateness)
     rows = parse(stream, schema, flag=None)

@@ -55,12 +55,23 @@ def run_for(writer: DataStreamWriter, max_seconds: float = DEFAULT_LIMIT_SECONDS
         query.stop()
 
 
+class StreamCutShort(TimeoutError):
+    """The time limit stopped a stream before all of its input was processed."""
+
+
 def run_until_idle(writer: DataStreamWriter,
                    max_seconds: float = DEFAULT_LIMIT_SECONDS) -> StreamingQuery:
     """Start the query, wait until all input available now has been processed and committed,
-    then stop it. The time limit stops it earlier if input keeps arriving."""
+    then stop it. If the time limit comes first, what is committed stays and
+    ``StreamCutShort`` is raised; a restart on the same checkpoint goes on from there."""
     query = writer.start()
-    timer = threading.Timer(max_seconds, query.stop)
+    cut = threading.Event()
+
+    def cut_short() -> None:
+        cut.set()
+        query.stop()
+
+    timer = threading.Timer(max_seconds, cut_short)
     timer.daemon = True
     timer.start()
     try:
@@ -70,4 +81,6 @@ def run_until_idle(writer: DataStreamWriter,
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if cut.is_set():
+        raise StreamCutShort(f"stopped after {max_seconds} seconds with input left")
     return query

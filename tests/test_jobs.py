@@ -17,11 +17,11 @@ from streamfold.plans.messages import flat_messages
 from streamfold.plans import table_runs as TR
 from streamfold.session import new_workspace, scratch_root, timestamp_literal, utc
 from streamfold.sources.tables import (
-    append, create_if_absent, load_table, scan, stream_load_id, table_exists,
+    append, create_if_absent, load_table, running_stream_id, scan, stream_load_id, table_exists,
 )
-from streamfold.sources.topics import TopicLog, publish, read_topics
+from streamfold.sources.topics import TopicLog, publish, read_topics, read_topics_stream
 from streamfold.streaming import jobs as streams
-from streamfold.streaming.runner import run_for, to_files
+from streamfold.streaming.runner import StreamCutShort, run_for, run_until_idle, to_batches, to_files
 from tests.compare import plan_text, spark_rows
 
 
@@ -326,7 +326,13 @@ def test_hourly_counts_with_a_generous_watermark_miss_nothing(spark, sf_small):
 
 def test_registered_current_states_use_the_registered_keys(spark, sf_small):
     from streamfold.operators.versions import latest
-    report = {r.schema_name: r for r in TR.registered_current_states_query(spark, sf_small).collect()}
+    ws = new_workspace(spark, "registered")
+    schemas = load_table(spark, sf_small, "topic_schemas")
+    jobs.ingest_registered_topics(spark, schemas, log_source=TR.message_stream_log(sf_small),
+                                  raw_root=f"{ws}/raw", checkpoint_root=f"{ws}/checkpoints",
+                                  trigger={"availableNow": True})
+    states = jobs.refresh_registered_topics(spark, schemas, raw_root=f"{ws}/raw", current_root=f"{ws}/current")
+    report = {r.schema_name: r for r in states.collect()}
     assert sorted(report) == ["rating_playstore", "review_reply"]
     assert (report["review_reply"].history_rows, report["review_reply"].current_rows) == (0, 0)
     row = report["rating_playstore"]
@@ -445,3 +451,36 @@ def test_an_incomplete_load_is_replaced(spark, sf_small):
                    f"{folder}/part-leftover.parquet")
     append(history, f"{ws}/t", load_id=load)
     assert scan(spark, f"{ws}/t").count() == history.count()
+
+
+def _landed_messages(spark, sf_small, folder, files):
+    """The archived messages as so many files, each a micro-batch of its own."""
+    load_table(spark, sf_small, "review_messages").repartition(files).write.parquet(folder)
+    return TopicLog(path=folder, options={"maxFilesPerTrigger": "1"})
+
+
+def test_cut_ingest_fails_and_leaves_the_state_alone(spark, sf_small):
+    ws = new_workspace(spark, "cut")
+    log = _landed_messages(spark, sf_small, f"{ws}/landing", 12)
+    with pytest.raises(StreamCutShort):
+        jobs.messages_to_current_state(
+            spark, topics=["reviews.store.v1"], schema_name="rating_playstore", log_source=log,
+            raw_path=f"{ws}/raw", checkpoint=f"{ws}/checkpoint", current_path=f"{ws}/current",
+            output_path=f"{ws}/next", keys=["review_id"], order=["review_timestamp"],
+            trigger={"processingTime": "2 seconds"}, max_seconds=7)
+    assert not table_exists(spark, f"{ws}/current") and not table_exists(spark, f"{ws}/next")
+
+
+def test_new_stream_at_an_old_checkpoint_path_loses_nothing(spark, sf_small):
+    """Load ids belong to a stream: two streams numbered alike add to one table side by side."""
+    ws = new_workspace(spark, "streams")
+    log = _landed_messages(spark, sf_small, f"{ws}/landing", 2)
+    ids = set()
+
+    def handle(batch, batch_id):
+        ids.add(stream_load_id(running_stream_id(batch), batch_id))
+
+    for checkpoint in ("one", "one", "two"):
+        run_until_idle(to_batches(read_topics_stream(spark, ["reviews.store.v1"], log=log), handle,
+                                  f"{ws}/{checkpoint}", trigger={"availableNow": True}))
+    assert len(ids) == 4

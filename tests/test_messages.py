@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamfold.functions.messages import (
-    ProducerFrameError, check_producer_frame, decode, flatten, parse, producer_frame, stamp,
+    ProducerFrameError, decode, flatten, parse, producer_frame, stamp,
 )
 from streamfold.functions.schemas import UnknownSchemaError, resolve_schema
 from streamfold.plans import audits as A
@@ -46,13 +46,14 @@ def test_producer_frame_accepts(spark, ddl):
 ])
 def test_producer_frame_rejects(spark, ddl, message):
     with pytest.raises(ProducerFrameError, match=message):
-        check_producer_frame(spark.createDataFrame([], ddl))
+        producer_frame(spark.createDataFrame([], ddl))
 
 
 def test_producer_frame_keeps_rows(spark):
-    rows = [("1", "{'values':'123'}"), ("2", "{'values':'abc'}"), (None, None), ("2", "{'values':'abc'}")]
-    df = spark.createDataFrame(rows, "key string, value string")
-    assert sorted(producer_frame(df).collect(), key=str) == sorted(df.collect(), key=str)
+    """Made-up records: a tombstone, bytes that are no text, headers with and without a value."""
+    rows = [(b"k", None, 3, None), (None, b"\xff\x00", None, []), (b"k", b"{}", 0, [("id", None), ("id", b"1")])]
+    df = spark.createDataFrame(rows, f"key binary, value binary, partition bigint, headers {HEADERS}")
+    assert producer_frame(df).collect() == df.collect()
 
 
 # Made-up payloads covering every parsing rule, with the fields each should give.
@@ -73,6 +74,13 @@ EDGE_CASES = [
     ('{"s":"a","i":', (None, None, None), True),
     ("junk", (None, None, None), True),
     ("null", (None, None, None), True),
+    ('{"s":"a"} junk', (None, None, None), True),
+    ('{"s":"a"}}', (None, None, None), True),
+    ('{"s":"a"},{"s":"b"}', (None, None, None), True),
+    ('{"s":"a"},"x":{}', (None, None, None), True),
+    (' {"s":"a"} ', ("a", None, None), False),
+    ('{"s":"a","d":"1,000"}', ("a", None, None), True),
+    ('{"s":"a","d":"1e3"}', ("a", None, Decimal(1000)), False),
     ('[{"s":"a"}]', (None, None, None), True),
     ("", None, False),
     (None, None, False),
