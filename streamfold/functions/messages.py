@@ -117,6 +117,15 @@ def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload"
     return out.select(*cols)
 
 
+def computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select ``columns`` so that they are computed once for each row.
+
+    Spark moves a later filter below the parsing it depends on and parses again for every
+    mention of a field. No filter crosses the one-element ``explode`` used here.
+    """
+    return df.select(F.explode(F.array(F.struct(*columns))).alias("_row")).select("_row.*")
+
+
 def flatten(df: DataFrame, struct_col: str = "payload", keep: tuple[str, ...] = ("key",)) -> DataFrame:
     """Keep the ``keep`` columns, then lift the struct's fields to top level in schema order.
 

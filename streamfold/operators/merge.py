@@ -5,13 +5,13 @@ leaves the write to the caller. It follows MERGE semantics: every target row who
 matches a source row is replaced by that row (all columns, NULLs included) and restamped;
 source rows matching nothing are inserted; unmatched target rows stay; nothing is deleted.
 
-Plan shape: one left outer join of target with source (adaptive execution broadcasts the
-source when it turns out small, so the large target is not shuffled), plus an anti join of
-source against the target's key column only, for the inserts. Rows with NULL keys never go
-through the keyed joins, so a pile of NULL keys cannot skew a join partition: without
-``null_safe`` they never match anything; with it they are joined separately with the
-source's NULL-key row (one row when source keys are unique), a side small enough for
-adaptive execution to broadcast once it has measured it.
+Plan shape: one full outer join of target and source. With ``few_changes`` it is a left outer
+join instead (adaptive execution broadcasts a source that turns out small, so the large target
+is not shuffled), plus an anti join of source against the target's key column only, for the
+inserts. Rows with NULL keys never go through the keyed joins, so a pile of NULL keys cannot
+skew a join partition: without ``null_safe`` they never match anything; with it they are joined
+separately with the source's NULL-key row (one row when source keys are unique), a side small
+enough for adaptive execution to broadcast once it has measured it.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
            update: bool = True, insert: bool = True, null_safe: bool = False,
            newer_by: str | Sequence[str] | None = None,
            stamp_col: str | None = "current_timestamp",
-           at: datetime | None = None) -> DataFrame:
+           at: datetime | None = None, few_changes: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys`` and return the whole resulting table.
 
     ``source`` must have unique keys (apply ``latest`` first) and the same columns and types
@@ -59,6 +59,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
       replaced only when the source version is at least the target's (NULL lowest), so
       replays of old rows never regress the table.
     - Replaced and inserted rows get ``stamp_col`` set to ``at`` (processing time when None).
+    - ``few_changes`` picks the plan for a source far smaller than the target; the result is
+      the same.
     """
     if not keys:
         raise ValueError("at least one key column is required")
@@ -78,14 +80,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     t_keyed, t_null = target.where(has_key), target.where(~has_key)
     s_keyed, s_null = source.where(has_key), source.where(~has_key)
 
-    def merge_part(t: DataFrame, s: DataFrame) -> DataFrame:
-        tt = t.select(*[F.col(c).alias(f"t_{c}") for c in cols])
+    def merge_part(t: DataFrame, s: DataFrame, at_once: bool) -> DataFrame:
+        tt = t.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("t__hit"))
         ss = s.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("s__hit"))
         if null_safe:
             cond = [tt[f"t_{k}"].eqNullSafe(ss[f"s_{k}"]) for k in keys]
         else:
             cond = [tt[f"t_{k}"] == ss[f"s_{k}"] for k in keys]
-        joined = tt.join(ss, cond, "left") if update else None
+        joined = tt.join(ss, cond, "full" if at_once else "left") if update else None
         take_source = F.col("s__hit").isNotNull()
         if newer_by:
             version = [newer_by] if isinstance(newer_by, str) else list(newer_by)
@@ -95,14 +97,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
                 # Structs compare field by field, a NULL field below any value.
                 s_ver = F.struct(*[F.col(f"s_{c}") for c in version])
                 t_ver = F.struct(*[F.col(f"t_{c}") for c in version])
-            take_source = take_source & _not_older(s_ver, t_ver)
+            take_source = take_source & (F.col("t__hit").isNull() | _not_older(s_ver, t_ver))
         kept = []
         for c in cols:
             new_value = stamp if c == stamp_col else F.col(f"s_{c}")
             kept.append(F.when(take_source, new_value).otherwise(F.col(f"t_{c}")).alias(c))
         # Without updates the target stays as it is and needs no join.
         merged = joined.select(*kept) if update else t
-        if not insert:
+        if not insert or at_once:
             return merged
         # Distinct keys: rows that share a key (many may share NULL) reach the join as one.
         t_keys = t.select(*[F.col(k).alias(f"t_{k}") for k in keys]).distinct()
@@ -113,9 +115,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
         new_rows = s.join(t_keys, anti, "left_anti").select(*stamped())
         return merged.unionByName(new_rows)
 
-    keyed = merge_part(t_keyed, s_keyed)
+    keyed = merge_part(t_keyed, s_keyed, at_once=update and insert and not few_changes)
     if null_safe:
-        nulls = merge_part(t_null, s_null)
+        nulls = merge_part(t_null, s_null, at_once=False)
     else:
         nulls = t_null
         if insert:

@@ -1,80 +1,38 @@
-"""Frequent items from mergeable Misra-Gries summaries.
+"""Values that hold a given share of all rows, without shuffling every distinct value.
 
-Each partition summarises its items with at most ``k`` counters. Summaries merge in two
-rounds, each holding a bounded number of counters, into one summary of at most ``k`` items.
-Every item occurring more than n/(k+1) times among n survives that merge (Agarwal et al.,
-"Mergeable summaries", 2012), so the survivors are a complete candidate set for any share
-above 1/(k+1). The candidates, at most ``k`` rows, are broadcast and counted exactly in one
-more pass with map-side combining: only candidate keys ever cross the network.
+Spark's ``approx_top_k`` keeps a mergeable sketch of frequent items for each partition. Its
+counts err by at most a few rows in ``TRACKED``, far below any share asked for here, so the
+items it puts first include every value that holds the share. These few candidates are broadcast
+and counted exactly in one more pass with map-side combining.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Functions of this module run inside Python workers; they are shipped by value so that
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# First merge round: partition summaries are merged in this many groups.
-MERGE_GROUPS = 64
-
-
-def _trim(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count and drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _frame(counts: pd.Series) -> pd.DataFrame:
-    # Object dtype keeps an empty summary convertible to any item type.
-    return pd.DataFrame({"item": counts.index.to_numpy(dtype=object),
-                         "weight": counts.to_numpy(dtype="int64")})
-
-
-def _summarise(k: int):
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["item"].value_counts()
-            summary = _trim(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield _frame(summary)
-    return summarise
-
-
-def _merge(k: int):
-    def merge(summaries: pd.DataFrame) -> pd.DataFrame:
-        return _frame(_trim(summaries.groupby("item")["weight"].sum(), k))
-    return merge
+# Items a sketch keeps counters for. Its error is about 3.5 / TRACKED of all rows.
+TRACKED = 20_000
 
 
 def frequent_candidates(df: DataFrame, column: str, k: int) -> DataFrame:
-    """At most ``k`` values of ``column`` (NULLs ignored) that include every value occurring
-    more than n/(k+1) times, with a lower bound of their count as ``weight``."""
-    item_type = df.schema[column].dataType
-    schema = T.StructType([T.StructField("item", item_type), T.StructField("weight", T.LongType())])
-    items = df.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    partial = items.mapInPandas(_summarise(k), schema)
-    grouped = partial.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-    first = grouped.groupBy("_group").applyInPandas(_merge(k), schema)
-    return first.withColumn("_group", F.lit(0)).groupBy("_group").applyInPandas(_merge(k), schema)
+    """At most ``k`` values of ``column`` (NULLs ignored), most frequent first, as ``item``, with
+    their estimated count as ``weight``."""
+    top = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {k}, {TRACKED})").alias("top"))
+    return top.select(F.inline("top")).toDF("item", "weight")
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of all rows (NULLs count in the total),
-    with their exact count as ``count``."""
-    k = math.ceil(2 / share) - 1
-    candidates = frequent_candidates(df, column, k).select(F.col("item").alias(column))
+    with their exact count as ``count``. ``share`` must be at least 0.001."""
+    if share < 0.001:
+        raise ValueError("a share below 0.001 is too close to the sketch's error")
+    # At most 1/share values qualify; twice as many leave room for the sketch's error.
+    candidates = frequent_candidates(df, column, math.ceil(2 / share)).select(
+        F.col("item").alias(column))
     total = df.select(F.count(F.lit(1))).scalar()
     counts = (df.select(column).join(F.broadcast(candidates), column, "left_semi")
               .groupBy(column).agg(F.count(F.lit(1)).alias("count")))

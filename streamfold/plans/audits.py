@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamfold.functions.messages import (
-    as_text, decode, parse, payload_status,
+    as_text, computed_once, decode, parse, payload_status,
 )
 from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
 from streamfold.functions.timestamps import review_time, utc_date, utc_hour
@@ -72,23 +72,28 @@ def key_mismatches(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
         F.col("payload.review_id").alias("payload_review_id"))
 
 
+def record_digest() -> Column:
+    """SHA-256 of a message's key and value, NULL apart from empty: what stands for a record when
+    copies are looked for, so that payloads need not be shuffled."""
+    return F.sha2(F.concat_ws("/", *[F.coalesce(F.sha2(part, 256), F.lit("null"))
+                                     for part in ("key", "value")]), 256).alias("record")
+
+
 def delivery_report(messages: DataFrame) -> DataFrame:
     """Per topic: rows, distinct positions, replayed copies, and producer re-sends.
 
     A position is (topic, partition, offset); copies at one position are identical, so
-    re-sends are positions beyond the distinct (key, value) pairs, compared byte for byte.
+    re-sends are positions beyond the distinct (key, value) pairs.
     """
-    positions = messages.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"), F.min("value").alias("value"))
-    per_topic = positions.groupBy("topic").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("positions"))
-    pairs = (positions.groupBy("topic", "key", "value").agg(F.lit(1).alias("_one"))
-             .groupBy("topic").agg(F.count(F.lit(1)).alias("pairs")))
-    joined = per_topic.join(pairs, "topic")
-    return joined.select(
-        "topic", "rows", "positions",
-        (F.col("rows") - F.col("positions")).alias("replayed"),
-        (F.col("positions") - F.col("pairs")).alias("resent"))
+    positions = (messages.select("topic", "partition", "offset", record_digest())
+                 .groupBy("topic", "partition", "offset")
+                 .agg(F.count(F.lit(1)).alias("copies"), F.min("record").alias("record")))
+    per_record = positions.groupBy("topic", "record").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("positions"))
+    return per_record.groupBy("topic").agg(
+        F.sum("copies").alias("rows"), F.sum("positions").alias("positions"),
+        F.sum(F.col("copies") - F.col("positions")).alias("replayed"),
+        F.sum(F.col("positions") - 1).alias("resent"))
 
 
 def resends(messages: DataFrame) -> DataFrame:
@@ -99,10 +104,11 @@ def resends(messages: DataFrame) -> DataFrame:
     partition and offset; numbering is skew-safe, so one payload re-sent very many times is
     split across tasks.
     """
-    positions = (messages.groupBy("topic", "partition", "offset")
-                 .agg(F.min("key").alias("key"), F.min("value").alias("value"),
+    positions = (messages.select("topic", "partition", "offset", "key", "timestamp", record_digest())
+                 .groupBy("topic", "partition", "offset")
+                 .agg(F.min("key").alias("key"), F.min("record").alias("record"),
                       F.min("timestamp").alias("timestamp")))
-    numbered = number_versions(positions, ["topic", "key", "value"],
+    numbered = number_versions(positions, ["topic", "record"],
                                ["timestamp", "partition", "offset"], name="copy", descending=False,
                                previous=("partition", "offset", "timestamp"),
                                previous_prefix="previous_")
@@ -122,16 +128,15 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         "missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("records"))
 
 
-def late_messages(messages: DataFrame, schema=RATING_PLAYSTORE,
-                  max_lag_seconds: int = 86_400) -> DataFrame:
+def late_messages(messages: DataFrame, max_lag_seconds: int = 86_400) -> DataFrame:
     """Messages published more than ``max_lag_seconds`` after the review time they carry."""
-    rows = parse(messages, schema, flag=None).withColumn(
-        "_review_time", review_time(F.col("payload.review_timestamp")))
-    lag_micros = F.unix_micros("timestamp") - F.unix_micros("_review_time")
-    return rows.where(F.col("_review_time").isNotNull()
-                      & (lag_micros > F.lit(max_lag_seconds * 1_000_000))).select(
-        "topic", "partition", "offset", F.col("payload.review_id").alias("review_id"),
-        F.floor(lag_micros / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
+    parsed = parse(messages, "review_id STRING, review_timestamp STRING", flag=None)
+    lag_micros = F.unix_micros("timestamp") - F.unix_micros(review_time("payload.review_timestamp"))
+    rows = computed_once(parsed, "topic", "partition", "offset", "payload.review_id",
+                         lag_micros.alias("lag"))
+    return rows.where(F.col("lag") > max_lag_seconds * 1_000_000).select(
+        "topic", "partition", "offset", "review_id",
+        F.floor(F.col("lag") / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
 
 
 def hourly_throughput(messages: DataFrame) -> DataFrame:
@@ -204,8 +209,12 @@ def language_mix(messages: DataFrame) -> DataFrame:
 
 
 def distinct_estimate(col: Column) -> Column:
-    """Estimated number of distinct non-NULL values, from mergeable per-partition sketches."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
+    """Estimated number of distinct non-NULL texts, from mergeable per-partition sketches.
+
+    The sketch passes over empty text, so that is counted beside it.
+    """
+    sketched = F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
+    return (sketched + F.coalesce(F.max((col == "").cast("int")), F.lit(0))).cast("double")
 
 
 def distinct_keys_estimate(messages: DataFrame) -> DataFrame:
@@ -224,9 +233,8 @@ def daily_authors_estimate(messages: DataFrame, schema=RATING_PLAYSTORE) -> Data
 def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Message keys carrying at least ``share`` of all rows (NULL keys count in the total).
 
-    Candidates come from mergeable Misra-Gries summaries sized so that every key above half
-    the share survives; only those candidates are then counted, exactly, so the full set of
-    distinct keys is never shuffled. The reported figure is the exact count.
+    Candidates come from a mergeable sketch of frequent items; only those are then counted,
+    exactly, so the full set of distinct keys is never shuffled. The figure is the exact count.
     """
     keyed = messages.select(as_text("key").alias("key"))
     return heavy_hitters(keyed, "key", share).select(

@@ -100,20 +100,16 @@ def likes_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def repeated_texts(current: DataFrame) -> DataFrame:
     """Review texts (normalised) posted under two or more review ids, with their authors.
 
-    Distinct (text, review) and (text, author) pairs are formed first, shuffled on both
-    columns, and only then counted per text with map-side combining, so one text shared by a
-    large share of all reviews is not gathered into a single task.
+    Spark counts the two distinct sets in one pass: it first groups by text and value, then by
+    text with map-side combining, so one text shared by a large share of all reviews is not
+    gathered into a single task.
     """
     texts = _reviews(current).where(F.col("review_text").isNotNull()).select(
         "review_id", "author_name", "review_text")
-    rows = with_normalized_text(texts, "review_text", "norm_text")
-    reviews = (rows.select("norm_text", "review_id").distinct()
-               .groupBy("norm_text").agg(F.count(F.lit(1)).alias("reviews")))
-    authors = (rows.where(F.col("author_name").isNotNull()).select("norm_text", "author_name").distinct()
-               .groupBy("norm_text").agg(F.count(F.lit(1)).alias("authors")))
-    shared = reviews.where(F.col("reviews") >= 2)
-    return shared.join(authors, "norm_text", "left").select(
-        "norm_text", "reviews", F.coalesce("authors", F.lit(0)).alias("authors"))
+    return (with_normalized_text(texts, "review_text", "norm_text").groupBy("norm_text")
+            .agg(F.count_distinct("review_id").alias("reviews"),
+                 F.count_distinct("author_name").alias("authors"))
+            .where(F.col("reviews") >= 2))
 
 
 def reply_latency(current: DataFrame, outbox: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def incremental_refresh(spark: SparkSession, raw_path: str, current_path: str, o
     fresh = history.where(F.col(STAMP) > timestamp_literal(mark)) if mark else history
     newest = latest(fresh, keys, order)
     merged = upsert(scan(spark, current_path, fmt), newest, keys, null_safe=True,
-                    newer_by=newer_by, stamp_col=STAMP, at=at)
+                    newer_by=newer_by, stamp_col=STAMP, at=at, few_changes=True)
     write_new(merged, output_path, fmt)
     previous = timestamp_literal(mark) if mark else F.lit(None).cast("timestamp")
     append(fresh.agg(F.coalesce(F.max(STAMP), previous).alias("watermark")), watermark_path)

@@ -25,6 +25,8 @@ from streamfold.streaming.runner import (
 
 POSITION = ("topic", "partition", "offset")
 AVAILABLE_NOW = {"availableNow": True}
+# When a changelog row was emitted; load ids order only the batches of one stream.
+CHANGED_AT = "_changed_at"
 
 
 def _run(writer, drain: bool, max_seconds: float) -> None:
@@ -68,14 +70,15 @@ def deduplicate(spark: SparkSession, topics: Iterable[str], sink: str, checkpoin
 
 
 def write_changes(batch: DataFrame, path: str, stream: str, batch_id: int) -> None:
-    """Append one micro-batch of changed result rows under the batch's own load id."""
-    append(batch, path, load_id=stream_load_id(stream, batch_id))
+    """Append one micro-batch of changed result rows, with its time, under its own load id."""
+    append(batch.withColumn(CHANGED_AT, F.current_timestamp()), path,
+           load_id=stream_load_id(stream, batch_id))
 
 
 def read_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The last emitted row per key of a changelog table."""
+    """The last emitted row per key of a changelog table, whichever stream emitted it."""
     changes = spark.read.parquet(path)
-    return latest(changes, keys, [LOAD_COLUMN]).drop(LOAD_COLUMN)
+    return latest(changes, keys, [CHANGED_AT, LOAD_COLUMN]).drop(CHANGED_AT, LOAD_COLUMN)
 
 
 def _fold(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None,
