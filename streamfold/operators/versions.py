@@ -90,12 +90,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
 def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                     name: str = "version_rank", descending: bool = True,
                     previous: Sequence[str] = (), previous_prefix: str = "previous_",
+                    greatest: Sequence[str] = (), greatest_prefix: str = "greatest_",
                     ranges: int | None = None) -> DataFrame:
     """Number the rows of every key in version order, skew-safely.
 
     Adds ``name`` (1 for the first row of its key in the chosen direction, no gaps or shared
     numbers) and, for each column in ``previous``, ``previous_prefix + column`` holding that
-    column's value on the row before (NULL on a key's first row). NULL keys form one group.
+    column's value on the row before (NULL on a key's first row). Each column in ``greatest``
+    gets ``greatest_prefix + column``, its greatest value so far. NULL keys form one group.
     Rows identical in every column take consecutive numbers in either order. A key is split
     when it holds more than 1/``ranges`` of the rows.
     """
@@ -116,6 +118,9 @@ def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         out = frame.withColumn(name, F.row_number().over(window))
         for c in previous:
             out = out.withColumn(previous_prefix + c, F.lag(c).over(window))
+        for c in greatest:
+            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            out = out.withColumn(greatest_prefix + c, F.max(c).over(so_far))
         return out
 
     cold = marked.where(F.col(flag).isNull()).drop(flag)
@@ -133,17 +138,21 @@ def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     # One row per (hot key, range): its size and last values, then offsets from earlier ranges.
     seg_aggs = [F.count(F.lit(1)).alias("_seg_rows")]
     seg_aggs += [F.max_by(F.col(c), F.col(name)).alias(f"_seg_last_{i}") for i, c in enumerate(previous)]
+    seg_aggs += [F.max(c).alias(f"_seg_greatest_{i}") for i, c in enumerate(greatest)]
     segments = local.groupBy(*keys, bucket).agg(*seg_aggs)
     across = Window.partitionBy(*keys).orderBy(bucket)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     segments = segments.withColumn(
         "_seg_offset",
-        F.coalesce(F.sum("_seg_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
+        F.coalesce(F.sum("_seg_rows").over(earlier), F.lit(0)))
     for i, _ in enumerate(previous):
         segments = segments.withColumn(f"_seg_prev_{i}", F.lag(f"_seg_last_{i}").over(across))
+    for i, _ in enumerate(greatest):
+        segments = segments.withColumn(f"_seg_before_{i}", F.max(f"_seg_greatest_{i}").over(earlier))
     segments = segments.select(*[F.col(k).alias(f"_seg_key_{j}") for j, k in enumerate(keys)],
                                F.col(bucket).alias("_seg_range"), "_seg_offset",
-                               *[f"_seg_prev_{i}" for i, _ in enumerate(previous)])
+                               *[f"_seg_prev_{i}" for i, _ in enumerate(previous)],
+                               *[f"_seg_before_{i}" for i, _ in enumerate(greatest)])
     join_cond = [local[k].eqNullSafe(segments[f"_seg_key_{j}"]) for j, k in enumerate(keys)]
     join_cond.append(local[bucket] == segments["_seg_range"])
     stitched = local.join(F.broadcast(segments), join_cond, "inner")
@@ -152,5 +161,7 @@ def number_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     for i, c in enumerate(previous):
         outputs.append(F.when(F.col(name) == 1, F.col(f"_seg_prev_{i}"))
                        .otherwise(F.col(previous_prefix + c)).alias(previous_prefix + c))
+    for i, c in enumerate(greatest):
+        outputs.append(F.greatest(greatest_prefix + c, f"_seg_before_{i}").alias(greatest_prefix + c))
     hot_out = stitched.select(*outputs)
     return cold.unionByName(hot_out)

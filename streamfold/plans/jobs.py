@@ -30,7 +30,7 @@ from streamfold.session import timestamp_literal
 from streamfold.sources.tables import (
     append, running_stream_id, scan, stream_load_id, table_exists, write_new,
 )
-from streamfold.sources.topics import TopicLog, read_topics_stream
+from streamfold.sources.topics import TopicLog, log_reader, publish, read_topics_stream
 from streamfold.streaming.runner import (
     DEFAULT_LIMIT_SECONDS, DEFAULT_TRIGGER, run_for, run_until_idle, to_batches,
 )
@@ -180,6 +180,28 @@ def messages_to_current_state(spark: SparkSession, *, topics: Iterable[str], sch
                            fmt=fmt)
 
 
+def replies_to_current_state(spark: SparkSession, outbox: DataFrame, topic: str, *,
+                             log_source: TopicLog | None, raw_path: str, checkpoint: str,
+                             current_path: str, partitions: int = 1,
+                             options: dict | None = None, fmt: str = "parquet",
+                             trigger: dict | None = None,
+                             max_seconds: float = DEFAULT_LIMIT_SECONDS) -> str:
+    """Publish queued replies, ingest their topic, and keep each review's latest reply.
+
+    The latest reply has the greatest ``replied_at``, then text, agent and key. ``options`` (the
+    connection) go to the topic's writer and reader, ``fmt`` is the format of both tables. An
+    ingest that fails or leaves records unread raises before the current table is written.
+    Returns the path of the current table.
+    """
+    publish(outbox, topic, log=log_source, options=options, partitions=partitions)
+    # A new stream on a live topic would otherwise start after what was just published.
+    ingest(spark, [topic], "review_reply", raw_path, checkpoint, log_source=log_source,
+           trigger=trigger, max_seconds=max_seconds, fmt=fmt,
+           options={"startingOffsets": "earliest", **(options or {})})
+    return refresh_current(spark, raw_path, current_path, f"{current_path}-next", ["review_id"],
+                           ["replied_at", "reply_text", "agent", "key"], fmt=fmt)
+
+
 def ingest_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,
                              log_source: TopicLog, raw_root: str, checkpoint_root: str,
                              trigger: dict | None = None,
@@ -261,10 +283,7 @@ def refresh_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,
 
 def scan_log(spark: SparkSession, log_source: TopicLog) -> DataFrame:
     """Every envelope row of a topic log, all topics, bytes as stored."""
-    reader = spark.read.schema(ENVELOPE_SCHEMA).format(log_source.fmt).options(**log_source.options)
-    if log_source.file_glob:
-        reader = reader.option("pathGlobFilter", log_source.file_glob)
-    return reader.load(log_source.path)
+    return log_reader(spark.read.schema(ENVELOPE_SCHEMA), log_source).load(log_source.path)
 
 
 def quarantine_messages(spark: SparkSession, messages: DataFrame, schema, quarantine_path: str,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamfold.functions.messages import ENVELOPE_SCHEMA, decode, producer_frame
+from streamfold.sources.tables import append, running_stream_id, stream_load_id, table_exists
 
 EARLIEST, LATEST = -2, -1
 
@@ -31,7 +32,8 @@ class TopicLog:
     """A folder (or file) of envelope rows standing in for a set of topics.
 
     ``file_glob`` restricts the files read, which also lets a stream follow one file name
-    inside a shared folder.
+    inside a shared folder. Publishing adds a folder of files for each batch; one publisher at a
+    time may write to a log, as offsets continue from those it finds.
     """
     path: str
     fmt: str = "parquet"
@@ -94,8 +96,10 @@ def _offset_filter(starting, ending) -> Column | None:
     return out
 
 
-def _log_reader(reader, log: TopicLog):
-    reader = reader.format(log.fmt).options(**log.options)
+def log_reader(reader, log: TopicLog):
+    """A batch or stream reader set up for the log's files."""
+    # Files of every published batch are read, without a column for their folder.
+    reader = (reader.format(log.fmt).option("recursiveFileLookup", "true").options(**log.options))
     if log.file_glob:
         reader = reader.option("pathGlobFilter", log.file_glob)
     return reader
@@ -117,7 +121,7 @@ def read_topics(spark: SparkSession, topics: Iterable[str], *, log: TopicLog | N
               .options(**(options or {}))
               .load())
         return decode(df)
-    df = _log_reader(spark.read.schema(ENVELOPE_SCHEMA), log).options(**(options or {})).load(log.path)
+    df = log_reader(spark.read.schema(ENVELOPE_SCHEMA), log).options(**(options or {})).load(log.path)
     df = df.where(F.col("topic").isin(topics))
     bounds = _offset_filter(starting_offsets, ending_offsets)
     if bounds is not None:
@@ -140,11 +144,28 @@ def read_topics_stream(spark: SparkSession, topics: Iterable[str], *, log: Topic
               .options(**(options or {}))
               .load())
         return decode(df)
-    df = (_log_reader(spark.readStream.schema(ENVELOPE_SCHEMA), log)
+    df = (log_reader(spark.readStream.schema(ENVELOPE_SCHEMA), log)
           .options(**(options or {})).load(log.path))
     return decode(df.where(F.col("topic").isin(topics)))
 
 
+def _next_offset(spark: SparkSession, log: TopicLog) -> int:
+    """The first offset above all that the log holds."""
+    if not table_exists(spark, log.path, log.fmt):
+        return 0
+    stored = log_reader(spark.read.schema(ENVELOPE_SCHEMA), log).load(log.path)
+    return stored.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+
+
+def _store(frame: DataFrame, topic: str | None, partitions: int, log: TopicLog,
+           load_id: str | None = None) -> None:
+    """Add the rows to a topic log, with offsets that rise but may leave gaps."""
+    first = _next_offset(frame.sparkSession, log)
+    rows = _as_log_rows(frame, topic, partitions).withColumn(
+        "offset", F.monotonically_increasing_id() + F.lit(first))
+    append(rows, log.path, log.fmt, load_id=load_id)
+
+
 def _as_log_rows(frame: DataFrame, topic: str | None, partitions: int) -> DataFrame:
     """Shape producer frames as envelope rows: what a broker would store for them."""
     cols = frame.columns
@@ -197,7 +218,7 @@ def publish(df: DataFrame, topic: str | None, *, log: TopicLog | None = None,
             writer = writer.option("topic", topic)
         writer.options(**(options or {})).save()
         return True
-    _as_log_rows(frame, topic, partitions).write.format(log.fmt).mode("append").save(log.path)
+    _store(frame, topic, partitions, log)
     return True
 
 
@@ -216,8 +237,10 @@ def publish_stream(df: DataFrame, topic: str | None, checkpoint: str, *,
         if topic is not None:
             writer = writer.option("topic", topic)
     else:
-        writer = (_as_log_rows(frame, topic, partitions).writeStream
-                  .format(log.fmt).option("path", log.path))
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            _store(batch, topic, partitions, log, stream_load_id(running_stream_id(batch), batch_id))
+
+        writer = frame.writeStream.foreachBatch(store_batch)
     writer = writer.option("checkpointLocation", checkpoint).options(**(options or {}))
     if trigger:
         writer = writer.trigger(**trigger)

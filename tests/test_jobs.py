@@ -137,6 +137,26 @@ def test_publish_checks_before_writing(spark, sf_small):
     assert _rows(back) == _rows(expected)
 
 
+def test_published_rows_can_be_read_by_offset(spark):
+    log = TopicLog(path=f"{new_workspace(spark, 'offsets')}/log")
+    # Made-up records, published in two batches.
+    for batch in (["a", "b"], ["c"]):
+        publish(spark.createDataFrame([(v,) for v in batch], "value string").coalesce(1), "t", log=log)
+    rows = {r.value: r.offset for r in read_topics(spark, ["t"], log=log).collect()}
+    assert rows["a"] < rows["b"] < rows["c"]
+    later = read_topics(spark, ["t"], log=log, starting_offsets={"t": {0: rows["b"]}})
+    assert sorted(r.value for r in later.collect()) == ["b", "c"]
+
+
+def test_a_new_stream_wins_over_the_changes_of_an_older_one(spark):
+    path = f"{new_workspace(spark, 'changes')}/log"
+    # Made-up stream names; whichever hash sorts first, the later change counts.
+    for value, stream in enumerate(["s1", "s2", "s3", "s1"]):
+        changes = spark.createDataFrame([("k", value)], "k string, v int")
+        streams.write_changes(changes, path, stream, 9 - value)
+        assert [tuple(r) for r in streams.read_changes(spark, path, ["k"]).collect()] == [("k", value)]
+
+
 def test_state_publish_round_trip_is_exact(spark, sf_small):
     current = load_table(spark, sf_small, "review_current").where(F.col("review_id").isNotNull())
     expected = current.select(F.col("review_id").alias("key"), *[c for c in current.columns if c != "key"])

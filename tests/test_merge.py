@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from streamfold.operators.merge import compare_states, merge_outcomes, upsert
 from streamfold.operators.versions import latest
 from streamfold.session import utc
+from tests.compare import plan_text
 
 SCHEMA = "k string, ver int, v string, stamp timestamp"
 AT = utc(2024, 7, 20)
@@ -54,6 +57,19 @@ def test_update_only_and_insert_only(spark):
     assert ("b", 1, "old", False) in inserted and ("d", 1, "added", True) in inserted
 
 
+def test_a_full_upsert_joins_once_and_few_changes_keep_the_target_in_place(spark):
+    t, s = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(SOURCE, SCHEMA)
+
+    def joins(**kw) -> int:
+        plan = plan_text(upsert(t, s, ["k"], stamp_col="stamp", at=AT, **kw))
+        return len(re.findall(r"^\(\d+\) \w*Join", plan, re.MULTILINE))
+
+    assert joins() == joins(insert=False) == joins(update=False) == 1
+    assert joins(few_changes=True) == 2
+    for rule in ({}, {"null_safe": True, "newer_by": "ver"}):
+        assert _run(spark, few_changes=True, **rule) == _run(spark, **rule)
+
+
 def test_every_matching_target_row_is_replaced(spark):
     t = spark.createDataFrame(TARGET + [("b", 0, "dup", T0), (None, 0, "t-null-2", T0)], SCHEMA)
     s = spark.createDataFrame(SOURCE, SCHEMA)

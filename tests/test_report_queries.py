@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamfold.plans import current_state as C
 from streamfold.plans import audits as A
 from streamfold.plans import messages as M
 from streamfold.plans import reviews as R
 from streamfold.plans.sqltext import expected_result_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_text
 from tests.conftest import duck
 
 QUERIES = {
@@ -143,6 +144,18 @@ def test_daily_author_estimates_are_close(spark, sf_small):
         assert abs(got[day] - len(names)) <= 0.05 * len(names)
 
 
+def test_distinct_estimates_count_empty_text(spark):
+    # Made-up names: NULL does not count, the empty one does.
+    df = spark.createDataFrame([("t", "a"), ("t", ""), ("t", ""), ("t", None), ("u", ""), ("v", None)],
+                               "g string, name string")
+    got = df.groupBy("g").agg(A.distinct_estimate(F.col("name")).alias("n")).collect()
+    assert {r.g: r.n for r in got} == {"t": 2, "u": 1, "v": 0}
+
+
+def test_late_messages_parse_each_payload_once(spark, sf_small):
+    assert plan_text(A.late_message_report_query(spark, sf_small)).count("from_json") == 1
+
+
 def test_resends_agree_with_the_delivery_report(spark, sf_small):
     from pyspark.sql import functions as F
     per_topic = {r.topic: r["count"] for r in
