@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -81,3 +82,20 @@ def test_long_and_odd_conversations(spark):
     assert [r.speaker for r in got if r.conv_id == 2] == ["unknown"]
     assert not [r for r in got if r.conv_id == 3]
     assert perspectives(table.limit(0)).count() == 0
+
+
+def test_parts_follow_positions_and_keep_all_speakers_and_the_narrator(spark):
+    # Made up for the test: turn numbers are sparse, and cy speaks only once, near the end.
+    names = ["system", "ann", "bob", "ann", "system", "bob", "ann", "bob", "cy"]
+    rows = [(1, 1_700_000_000 + 1000 * k, name, f"t{k}") for k, name in enumerate(names)]
+    rows += [(2, 255, "ann", "a"), (2, 256, "bob", "b")]
+    table = spark.createDataFrame(rows, TURN_SCHEMA)
+    got = {(r.conv_id, r.part, r.speaker): r for r in perspectives(table, part_turns=4).collect()}
+    assert set(got) == {(1, part, name) for part in range(3) for name in ("ann", "bob", "cy")} | {
+        (2, 0, "ann"), (2, 0, "bob")}
+    texts = {part: re.findall(r"\n(t\d)<", got[1, part, "cy"].text) for part in range(3)}
+    assert texts == {0: ["t0", "t1", "t2", "t3"], 1: ["t0", "t4", "t5", "t6", "t7"], 2: ["t0", "t4", "t8"]}
+    assert [len(got[1, part, "cy"]["mask"]) for part in range(3)] == [0, 0, 1]
+    last = got[1, 2, "cy"]
+    assert [last.text[m.start:m.start + m.length] for m in last["mask"]] == ["t8<|im_end|>"]
+    assert got[2, 0, "ann"].turns == 2
