@@ -27,13 +27,20 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is not page text.
-HIDDEN = frozenset("script style noscript template svg math head title iframe object select "
-                   "textarea".split())
+HIDDEN = frozenset("script style noscript template svg title iframe object select textarea".split())
+#: Parts of a formula, told apart by a space: a numerator and its denominator are no single number.
+FORMULA = frozenset("mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom "
+                    "mfenced menclose msub msup msubsup munder mover munderover mmultiscripts "
+                    "mprescripts none mtable mtr mlabeledtr mtd maction semantics annotation "
+                    "annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that flow within a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
-                   "label mark q rp rt ruby s samp small span strike strong sub sup time tt u var "
-                   "wbr".split())
+                   "label mark math q rp rt ruby s samp small span strike strong sub sup time tt u var "
+                   "wbr".split()) | FORMULA
+#: Its closing tag may be left out, and all in it that is not page text is hidden by itself, so it
+#: only ends a block and never counts as an ancestor.
+HEAD = "head"
 #: An opening tag ends an open element of its own kind, up to the nearest container.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 MAIN, REST = 1, 0
@@ -70,6 +77,7 @@ def leaf_blocks(page: str) -> list[Block]:
     stack: list[Element] = []
     pieces: list[str] = []
     linked = links = 0
+    closed = False
 
     def close_block() -> None:
         nonlocal linked
@@ -89,6 +97,9 @@ def leaf_blocks(page: str) -> list[Block]:
         closing, tag = match[1], (match[2] or "").lower()
         if not tag:
             continue
+        if tag in FORMULA and closed and not closing:
+            pieces.append(" ")
+        closed = bool(closing)
         if tag in HIDDEN:
             close_block()
             if not closing and not match[0].endswith("/>"):
@@ -105,7 +116,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), None)
                 if at is not None:
                     del stack[at:]
-            elif tag not in VOID:
+            elif tag not in VOID and tag != HEAD:
                 if tag in SELF_CLOSING and stack and stack[-1].tag == tag:
                     stack.pop()
                 stack.append(_element(tag, match[3]))
