@@ -18,17 +18,25 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 5000
 BLOCK_TYPE = "ids binary, weights binary"
-#: Components are held to this range, so that sums of products stay within 64 bits.
-LARGEST = 1 << 26
+#: Scores that may pass this bound are added up with integers of any size.
+SAFE = float(1 << 62)
+#: Stands for every score from here on, and its negative for those as far below zero.
+BEYOND = (1 << 63) - 1
 
 
 def integer_weights(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null if the vector holds null, NaN or infinity."""
-    scaled = F.transform(vector, lambda x: F.floor(
-        F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), x.cast("double") * scale))))
+    """``floor(scale * x)`` of every component; null if the vector holds null, NaN or infinity.
+
+    A result beyond 64 bits is an error.
+    """
+    def weight(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return (F.when(F.abs(scaled) < float(1 << 63), F.floor(scaled))
+                .otherwise(F.raise_error(F.lit("a scaled vector component exceeds 64 bits"))))
+
     unusable = F.exists(vector, lambda x: x.isNull() | F.isnan(x)
                         | (F.abs(x.cast("double")) == float("inf")))
-    return F.when(~unusable, scaled)
+    return F.when(~unusable, F.transform(vector, weight))
 
 
 def _pack(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -40,7 +48,7 @@ def _pack(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 part = batch.slice(start, size)
                 lists = part["weights"]
                 lengths = lists.value_lengths().to_numpy()
-                matrix = np.zeros((len(part), int(lengths.max(initial=0))), dtype="<i4")
+                matrix = np.zeros((len(part), int(lengths.max(initial=0))), dtype="<i8")
                 matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part["id"].to_numpy().astype("<i8").tobytes()]),
@@ -52,17 +60,23 @@ def _pack(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 def accumulate(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Scores of every query (row) and candidate (column), one term after the other.
 
-    A vector without a component for a term counts as zero there.
+    A vector without a component for a term counts as zero there. Blocks whose scores might not
+    fit 64 bits are scored with Python's integers, which is slow but exact; scores that do not fit
+    become ``BEYOND`` or its negative.
     """
-    scores = np.zeros((len(queries), len(candidates)), dtype=np.int64)
-    for term in range(min(queries.shape[1], candidates.shape[1])):
+    terms = min(queries.shape[1], candidates.shape[1])
+    peaks = [np.abs(block[:, :terms]).max(axis=0, initial=0).astype(float) for block in (queries, candidates)]
+    if peaks[0] @ peaks[1] >= SAFE:
+        queries, candidates = queries.astype(object), candidates.astype(object)
+    scores = np.zeros((len(queries), len(candidates)), dtype=queries.dtype)
+    for term in range(terms):
         asking = np.flatnonzero(queries[:, term])
         postings = candidates[:, term]
         if len(asking) < len(queries):
             scores[asking] += queries[asking, term, None] * postings
         else:
             scores += queries[:, term, None] * postings
-    return scores
+    return scores if scores.dtype == np.int64 else np.clip(scores, -BEYOND, BEYOND).astype(np.int64)
 
 
 def best_of_block(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray,
@@ -85,7 +99,7 @@ def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 
     def matrix(ids: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
         numbers = np.frombuffer(ids, "<i8")
-        return numbers, np.frombuffer(weights, "<i4").reshape(len(numbers), -1).astype(np.int64)
+        return numbers, np.frombuffer(weights, "<i8").reshape(len(numbers), -1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,10 +118,11 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, id_col: str = "vec_id",
     """The ``k`` candidates with the highest integer inner product for every query.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``. Components are floored after
-    multiplying by ``scale``. A query never finds its own id. Ties go to the smaller id. Rows
-    with a null id, or a vector that is null or holds null or non-finite numbers, take no part;
-    repeated candidate rows count as often as they appear, repeated queries once. Only query
-    blocks are copied, one copy for each of the candidates' partitions.
+    multiplying by ``scale``; one that then exceeds 64 bits is an error, and so is such a score
+    among the best. A query never finds its own id. Ties go to the smaller id. Rows with a null id,
+    or a vector that is null or holds null or non-finite numbers, take no part; repeated candidate
+    rows count as often as they appear, repeated queries once. Only query blocks are copied, one
+    copy for each of the candidates' partitions.
     """
     def usable(rows: DataFrame) -> DataFrame:
         return (rows.select(F.col(id_col).cast("long").alias("id"),
@@ -124,4 +139,5 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, id_col: str = "vec_id",
              .mapInArrow(_search(k), "query_id long, id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "score"))
+            .select("query_id", "rank", "id", F.when(F.abs("score") < BEYOND, F.col("score")).otherwise(
+                F.raise_error(F.lit("one of the best scores exceeds 64 bits"))).alias("score")))

@@ -6,6 +6,7 @@ import math
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from streamfold.llm.chat import perspectives
@@ -50,6 +51,18 @@ def test_top_k_with_few_candidates(spark):
     assert search(spark, []) == {}
 
 
+def test_top_k_with_large_components(spark):
+    rows = [(0, [70_000.0, 1.0]), (1, [90_000.0, 0.0]), (2, [80_000.0, 5.0]), (3, [-1.0, 2.0])]
+    assert search(spark, rows) == brute_force(rows, 10)
+    # The score of vector 1 takes more than 64 bits, but is not among the best.
+    rows = [(0, [2.0 ** 38, 1.0]), (1, [-2.0 ** 38, 0.0]), (2, [3.0, 5.0]), (3, [3.0, 6.0]), (4, [2.0, 9.0])]
+    assert search(spark, rows, k=3) == brute_force(rows, 3)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        search(spark, [(0, [1e30]), (1, [1.0])])
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        search(spark, rows, k=4)
+
+
 # Made up for the test: a dialogue of three people with a marker typed into one turn.
 TURNS = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|> all"), (1, 2, "bob", "Hello\nAnn"),
          (1, 3, "cy", ""), (1, 4, "ann", "Bye é"), (1, 4, "ann", "Bye é")]
