@@ -24,11 +24,12 @@ WIDTHS = (1, 2, 3)
 LEADING_LETTERS = 4
 LANGUAGE_BUCKETS = 1 << 14
 DOUBT = 2.0
+NOISE = 0.05
 
 
 @dataclass
 class ToxicityModel:
-    """``rows`` leads from a hash bucket to its row of ``projected``, 0 for a word without a say.
+    """``rows`` leads from a hash bucket to its row of ``projected``, 0 for a word unseen in training.
 
     ``projected`` holds each embedding already multiplied by every filter.
     """
@@ -127,9 +128,12 @@ def train_toxicity(sample: pd.DataFrame, languages: pd.DataFrame, buckets: int =
         for chosen in np.array_split(rng.permutation(len(labels)), -(-len(labels) // batch)):
             own = np.concatenate([hashed[:, first[i]:first[i + 1]] for i in chosen], axis=1)
             own_first = np.concatenate([[0], np.cumsum(np.diff(first)[chosen])])
-            grads = _gradients(params, own, own_first, labels[chosen])
-            grads[0][0] = 0
-            for param, square, grad in zip(params, squares, grads, strict=True):
+            # Only the batch's own words change, so the step does not touch the whole vocabulary.
+            used, own = np.unique(own, return_inverse=True)
+            grads = _gradients([embed[used], *params[1:]], own.reshape(2, -1), own_first, labels[chosen])
+            squares[0][used] += grads[0] * grads[0]
+            embed[used] -= rate * grads[0] / np.sqrt(squares[0][used])
+            for param, square, grad in zip(params[1:], squares[1:], grads[1:], strict=True):
                 square += grad * grad
                 param -= rate * grad / np.sqrt(square)
     model = ToxicityModel(rows, embed @ kernel, bias, output, float(output_bias[0]), language_words,
@@ -157,10 +161,11 @@ def _hashed_sample(texts: pd.Series, buckets: int) -> tuple[np.ndarray, np.ndarr
 def _first_embeddings(hashed: np.ndarray, first: np.ndarray, labels: np.ndarray, buckets: int,
                       size: int,
                       rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each bucket, and the rows: as long as a bucket's texts surely lean to a class.
+    """The row of each bucket met in the sample, and the rows to start from; row 0 is silent.
 
-    The length is the bucket's log odds of the toxic class less ``DOUBT`` standard errors, or 0
-    if less remains. Words met in a few texts only thus share row 0, which stays silent.
+    A row is as long as the bucket's texts surely lean to a class: its log odds of the toxic class
+    less ``DOUBT`` standard errors, or 0 if less remains. A little noise on top lets the filters
+    learn from words that lean to neither, as they may be toxic together.
     """
     text = np.repeat(np.arange(len(labels)), np.diff(first))
     counts = np.zeros((2, buckets))
@@ -172,11 +177,13 @@ def _first_embeddings(hashed: np.ndarray, first: np.ndarray, labels: np.ndarray,
     share = np.maximum(np.bincount(labels.astype(int), minlength=2), 1) / max(len(labels), 1)
     odds = np.log((counts[1] + 0.5) / share[1]) - np.log((counts[0] + 0.5) / share[0])
     sure = np.abs(odds) - DOUBT * np.sqrt((1 / (counts + 0.5)).sum(axis=0))
-    telling = np.flatnonzero(sure > 0)
+    met = np.flatnonzero(counts.sum(axis=0))
     rows = np.zeros(buckets, dtype=np.int32)
-    rows[telling] = np.arange(1, len(telling) + 1)
-    lengths = np.concatenate([[0], (np.sign(odds) * sure)[telling]])
-    return rows, np.outer(lengths, rng.normal(1, 0.3, size) * 0.3).astype(np.float32)
+    rows[met] = np.arange(1, len(met) + 1)
+    lengths = (np.sign(odds) * np.maximum(sure, 0))[met]
+    embed = np.zeros((len(met) + 1, size), dtype=np.float32)
+    embed[1:] = np.outer(lengths, rng.normal(1, 0.3, size) * 0.3) + rng.normal(0, NOISE, (len(met), size))
+    return rows, embed
 
 
 def _language_words(languages: pd.DataFrame, names: list[str]) -> np.ndarray:

@@ -114,3 +114,13 @@ def test_sample_is_bounded_and_balanced(spark):
     sample = labelled_texts(docs.union(docs), docs, "id", "text", "good", 20)
     assert sample["label"].value_counts().to_dict() == {True: 20, False: 20}
     assert sample.equals(labelled_texts(docs.repartition(7), docs, "id", "text", "good", 20))
+
+
+def test_toxic_phrase_of_neutral_words():
+    # Made up for the test: both words stand in every text, and only their order tells the classes apart.
+    rng = np.random.default_rng(3)
+    texts = [" ".join([*(f"w{k}" for k in rng.integers(40, size=6)), *(("alpha", "beta")[::1 if n % 2 else -1])])
+             for n in range(1600)]
+    labels = np.arange(1600) % 2
+    model = train_toxicity(pd.DataFrame({"text": texts[:1200], "label": labels[:1200]}), NO_ROWS)
+    assert ((model.score(texts[1200:]) >= 0.5) == labels[1200:]).mean() > 0.95
