@@ -18,10 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 1_000_000
-#: Code points from here on are ideographs or unassigned; they need no table entry.
-TABLE_SIZE = 0x20000
+#: No code point from here on is a letter.
+TABLE_SIZE = 0x32400
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-LONGEST_HASHED = 64
 
 
 class Words(NamedTuple):
@@ -36,17 +35,16 @@ class Words(NamedTuple):
 
 @lru_cache(maxsize=1)
 def letter_tables() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point: whether it is a letter or mark, and its lower-case form."""
-    letters = np.zeros(TABLE_SIZE + 1, dtype=bool)
+    """For each code point: 2 for a letter, 1 for a mark, otherwise 0; and its lower-case form."""
+    kinds = np.zeros(TABLE_SIZE + 1, dtype=np.int8)
     lower = np.arange(TABLE_SIZE + 1, dtype=np.uint32)
     for code in range(TABLE_SIZE):
         char = chr(code)
-        letters[code] = unicodedata.category(char)[0] in "LM"
+        kinds[code] = {"L": 2, "M": 1}.get(unicodedata.category(char)[0], 0)
         small = char.lower()
         if len(small) == 1:
             lower[code] = ord(small)
-    letters[TABLE_SIZE] = True
-    return letters, lower
+    return kinds, lower
 
 
 def blocks(texts: Iterable[str | None], most_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
@@ -66,19 +64,24 @@ def blocks(texts: Iterable[str | None], most_chars: int = BLOCK_CHARS) -> Iterat
 def find_words(texts: list[str], visible: bool = False) -> Words:
     """Words of each text: runs of letters, or with ``visible`` runs of anything but white space.
 
-    Letters come out in lower case unless ``visible`` asks for the characters as written.
+    Marks belong to the letters around them; marks alone, as in an emoji, are no word. Letters
+    come out in lower case unless ``visible`` asks for the characters as written.
     """
     joined = " ".join(texts) + " "
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    letters, lower = letter_tables()
-    known = np.minimum(codes, TABLE_SIZE)
     if visible:
         inside = (codes > 32) & (codes != 0x85) & (codes != 0xA0)
     else:
-        inside = letters[known]
+        kind_of, lower = letter_tables()
+        known = np.minimum(codes, TABLE_SIZE)
+        kinds = kind_of[known]
+        inside = kinds > 0
         codes = np.where(codes < TABLE_SIZE, lower[known], codes)
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     start, end = edges[::2], edges[1::2]
+    if not visible and len(start):
+        spelt = np.maximum.reduceat(kinds, start) == 2
+        start, end = start[spelt], end[spelt]
     sizes = np.fromiter((len(text) + 1 for text in texts), dtype=np.int64, count=len(texts))
     text_start = np.concatenate([[0], np.cumsum(sizes)])
     first = np.searchsorted(start, text_start)
@@ -86,19 +89,15 @@ def find_words(texts: list[str], visible: bool = False) -> Words:
 
 
 def word_hashes(words: Words, prefix: int | None = None) -> np.ndarray:
-    """A 64-bit hash of each word, or of its first ``prefix`` characters.
-
-    Characters after the 64th do not count, which only matters for runs that are no words.
-    """
+    """A 64-bit hash of each whole word, or of its first ``prefix`` characters."""
     if not len(words.start):
         return np.zeros(0, dtype=np.uint64)
-    longest = prefix or LONGEST_HASHED
-    length = np.minimum(words.length, longest)
+    length = np.minimum(words.length, prefix) if prefix else words.length
     offsets = np.concatenate([[0], np.cumsum(length)])
     place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], length)
     codes = words.codes[np.repeat(words.start, length) + place].astype(np.uint64)
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(longest, HASH_BASE, dtype=np.uint64))
+        powers = np.cumprod(np.full(length.max(), HASH_BASE, dtype=np.uint64))
         mixed = np.add.reduceat((codes + np.uint64(1)) * powers[place], offsets[:-1])
         mixed ^= mixed >> np.uint64(29)
         mixed *= np.uint64(0xBF58476D1CE4E5B9)

@@ -25,17 +25,20 @@ LEADING_LETTERS = 4
 LANGUAGE_BUCKETS = 1 << 14
 DOUBT = 2.0
 NOISE = 0.05
+#: Characters of the training sample taken at once, so that fitting needs little memory.
+TRAINING_CHARS = 200_000
 
 
 @dataclass
 class ToxicityModel:
-    """``rows`` leads from a hash bucket to its row of ``projected``, 0 for a word unseen in training.
+    """``rows`` leads from a hash bucket to its embedding, 0 for a word unseen in training.
 
-    ``projected`` holds each embedding already multiplied by every filter.
+    ``kernel`` has one group of columns for each width and place in the filter.
     """
 
     rows: np.ndarray
-    projected: np.ndarray
+    embeddings: np.ndarray
+    kernel: np.ndarray
     filter_bias: np.ndarray
     output: np.ndarray
     output_bias: float
@@ -44,7 +47,8 @@ class ToxicityModel:
 
     def logits(self, words: Words) -> np.ndarray:
         rows = self.rows[word_buckets(words, len(self.rows))]
-        pooled, _ = pool(self.projected, rows, words.first, self.filter_bias)
+        vectors = self.embeddings[rows[0]] + self.embeddings[rows[1]]
+        pooled, _ = pool(vectors @ self.kernel, words.first, self.filter_bias)
         return pooled @ self.output + self.output_bias
 
     def languages(self, words: Words) -> np.ndarray:
@@ -75,19 +79,18 @@ def text_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums
 
 
-def pool(projected: np.ndarray, buckets: np.ndarray, first: np.ndarray,
-         bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pool(projected: np.ndarray, first: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's strongest response of each filter, at least 0, and every response.
 
-    ``projected`` has one group of columns for each width and place in the filter. Two blank
-    words follow every text, so that no filter reaches into the next one.
+    ``projected`` holds every word multiplied by the kernel. Two blank words follow every text,
+    and a filter that starts on one of them sees blanks only, so none reaches into the next text.
     """
     texts, pad = len(first) - 1, max(WIDTHS) - 1
     filters = len(bias) // len(WIDTHS)
     count = np.diff(first)
-    rows = np.zeros((buckets.shape[1] + pad * texts, projected.shape[1]), dtype=np.float32)
-    at = np.arange(buckets.shape[1]) + pad * np.repeat(np.arange(texts), count)
-    rows[at] = projected[buckets[0]] + projected[buckets[1]]
+    rows = np.zeros((len(projected) + pad * texts, projected.shape[1]), dtype=np.float32)
+    at = np.arange(len(projected)) + pad * np.repeat(np.arange(texts), count)
+    rows[at] = projected
     responses = np.zeros((len(rows), len(bias)), dtype=np.float32)
     column = 0
     for k, width in enumerate(WIDTHS):
@@ -95,6 +98,9 @@ def pool(projected: np.ndarray, buckets: np.ndarray, first: np.ndarray,
         for place in range(width):
             own[:len(rows) - place] += rows[place:, column:column + filters]
             column += filters
+    blank = np.ones(len(rows), dtype=bool)
+    blank[at] = False
+    responses[blank] = 0
     responses += bias
     starts = first[:-1] + pad * np.arange(texts)
     best = np.maximum.reduceat(responses, starts, axis=0) if texts else responses[:0]
@@ -136,14 +142,14 @@ def train_toxicity(sample: pd.DataFrame, languages: pd.DataFrame, buckets: int =
             for param, square, grad in zip(params[1:], squares[1:], grads[1:], strict=True):
                 square += grad * grad
                 param -= rate * grad / np.sqrt(square)
-    model = ToxicityModel(rows, embed @ kernel, bias, output, float(output_bias[0]), language_words,
+    model = ToxicityModel(rows, embed, kernel, bias, output, float(output_bias[0]), language_words,
                           np.zeros(len(names)))
     if len(set(labels)) < 2:
         only = labels[0] if len(labels) else 0
         model.output, model.output_bias = output * 0, 5.0 if only else -5.0
         return model
     found = [(model.logits(words), model.languages(words))
-             for words in map(find_words, blocks(sample["text"]))]
+             for words in map(find_words, blocks(sample["text"], TRAINING_CHARS))]
     logits, language = (np.concatenate(column) for column in zip(*found, strict=True))
     model.thresholds = _thresholds(logits, labels, language, len(names))
     return model
@@ -152,7 +158,7 @@ def train_toxicity(sample: pd.DataFrame, languages: pd.DataFrame, buckets: int =
 def _hashed_sample(texts: pd.Series, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of all words and where each text's begin, worked out block by block."""
     hashed, counts = [np.zeros((2, 0), dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
-    for words in map(find_words, blocks(texts)):
+    for words in map(find_words, blocks(texts, TRAINING_CHARS)):
         hashed.append(word_buckets(words, buckets).astype(np.int32))
         counts.append(np.diff(words.first))
     return np.concatenate(hashed, axis=1), np.cumsum(np.concatenate(counts))
@@ -203,10 +209,7 @@ def _gradients(params: list[np.ndarray], buckets: np.ndarray, first: np.ndarray,
     filters = len(bias) // len(WIDTHS)
     pad = max(WIDTHS) - 1
     vectors = embed[buckets[0]] + embed[buckets[1]]
-    own = np.arange(buckets.shape[1])
-    # The words' own projections stand in for the table that scoring prepares for all buckets.
-    table = np.vstack([vectors @ kernel, np.zeros((1, kernel.shape[1]), dtype=np.float32)])
-    pooled, responses = pool(table, np.stack([own, np.full_like(own, len(own))]), first, bias)
+    pooled, responses = pool(vectors @ kernel, first, bias)
     wrong = (1 / (1 + np.exp(-(pooled @ output + output_bias))) - labels) / len(labels)
     back = wrong[:, None] * output * (pooled > 0)
     embed_grad, kernel_grad = np.zeros_like(embed), np.zeros_like(kernel)

@@ -14,7 +14,7 @@ from streamfold.llm.language import best_labels, identify, train_languages
 from streamfold.llm.quality import quality_column, score_quality, train_quality
 from streamfold.llm.samples import labelled_texts
 from streamfold.llm.texts import blocks, find_words, word_hashes
-from streamfold.llm.toxicity import toxicity_column, train_toxicity
+from streamfold.llm.toxicity import WIDTHS, toxicity_column, train_toxicity, word_buckets
 
 ODD_TEXTS = [None, "", " \n\t", "?!", "x", "word " * 30_000, "a\x00b", "\U0001F600", "é́"]
 NO_ROWS = pd.DataFrame({"text": [], "label": []})
@@ -65,6 +65,48 @@ def test_odd_texts_score_alone_as_in_company(spark, languages):
         assert table.limit(0).select(column(F.col("text")).alias("s")).count() == 0
 
 
+def test_toxicity_equals_a_pass_over_single_words(languages):
+    model = train_toxicity(pd.DataFrame({"text": ["bad word here now"] * 9 + ["good word"] * 9,
+                                         "label": [1] * 9 + [0] * 9}), languages, epochs=2)
+    texts = ["bad", "", "good bad word", "now here word bad unseen now", "!", "word"]
+
+    def slow_logit(text):
+        vectors = []
+        for word in text.split():
+            rows = model.rows[word_buckets(find_words([word]), len(model.rows))[:, 0]]
+            vectors.append(model.embeddings[rows[0]] + model.embeddings[rows[1]])
+        filters = len(model.filter_bias) // len(WIDTHS)
+        pooled = np.maximum(model.filter_bias, 0)
+        column = 0
+        for k, width in enumerate(WIDTHS):
+            kernel = model.kernel[:, column:column + width * filters].reshape(-1, width, filters)
+            for start in range(len(vectors)):
+                window = sum(vector @ kernel[:, place]
+                             for place, vector in enumerate(vectors[start:start + width]))
+                units = slice(k * filters, (k + 1) * filters)
+                pooled[units] = np.maximum(pooled[units], window + model.filter_bias[units])
+            column += width * filters
+        return pooled @ model.output + model.output_bias
+
+    expected = [slow_logit(text.replace("!", "")) for text in texts]
+    assert np.allclose(model.logits(find_words(texts)), expected, atol=1e-5)
+
+
+def test_every_letter_of_a_long_word_counts(languages):
+    long = "字" * 100
+    assert len({word_hashes(find_words([long + end]))[0] for end in "甲乙丙"}) == 3
+    weights = train_quality(pd.DataFrame({"text": [long + "甲", long + "乙"] * 9, "label": [1, 0] * 9}))
+    good, bad = score_quality(weights, [long + "甲", long + "乙"])
+    assert good > 0.5 > bad
+
+
+def test_signs_are_no_letters(languages):
+    flag = "\U0001F3F4\U000E0067\U000E0062\U000E0065\U000E006E\U000E0067\U000E007F"
+    found = identify(train_languages(languages), ["❤️", "5️⃣ !", flag, "❤️ fox"]).to_pylist()
+    assert [row["lang"] for row in found] == ["und", "und", "und", "en"]
+    assert find_words(["𠀀𪚥"]).length.tolist() == [2]
+
+
 def test_training_without_both_classes(languages):
     assert train_toxicity(NO_ROWS, languages).score(["x"])[0] < 0.5
     assert train_toxicity(pd.DataFrame({"text": ["a"], "label": [1]}), NO_ROWS).score(["x"])[0] > 0.5
