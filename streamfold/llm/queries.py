@@ -21,12 +21,16 @@ from streamfold.llm.packing import pack_pieces
 from streamfold.llm.quality import quality_column, train_quality
 from streamfold.llm.samples import id_remainder, labelled_texts
 from streamfold.llm.scratch import stored
+from streamfold.llm.shards import assign_shards
 from streamfold.llm.simhash import near_duplicate_groups
 from streamfold.llm.token_ids import token_pieces_column
 from streamfold.llm.toxicity import toxicity_column, train_toxicity
 
 SEQUENCE_TOKENS = 2048
 QUALITY_THRESHOLD = 0.7
+SHARDS = 40
+#: Bytes that storing a document takes beside its text.
+RECORD_BYTES = 16
 #: Most labelled documents of one class that a classifier learns from.
 TOXICITY_SAMPLE = 4000
 QUALITY_SAMPLE = 2000
@@ -140,3 +144,10 @@ def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
                     F.sha2("coded.decoded", 256).alias("decoded_sha256")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents dealt to 40 equal shards by their id, and where each goes if a shard is added."""
+    shards = assign_shards(table(spark, tables_dir, "documents"), [1.0] * SHARDS)
+    return shards.select("doc_id", (F.col("size") + RECORD_BYTES).alias("size"), "text_crc32",
+                         F.lit("key").alias("law"), "shard", "slot", "grown_shard")
