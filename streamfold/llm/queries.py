@@ -19,6 +19,7 @@ from streamfold.llm.language import LanguageModel, language_column, train_langua
 from streamfold.llm.nearest import exact_top_k
 from streamfold.llm.packing import pack_pieces
 from streamfold.llm.quality import quality_column, train_quality
+from streamfold.llm.repetition import repetition_column
 from streamfold.llm.samples import id_remainder, labelled_texts
 from streamfold.llm.scratch import stored
 from streamfold.llm.shards import assign_shards
@@ -151,3 +152,25 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     shards = assign_shards(table(spark, tables_dir, "documents"), [1.0] * SHARDS)
     return shards.select("doc_id", (F.col("size") + RECORD_BYTES).alias("size"), "text_crc32",
                          F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """For every document its repeated passages: how many, the most repetitive one, and digests.
+
+    ``runs_sha256`` covers all passages, ``collapsed_sha256`` the text with each cut down to its
+    phrase. The most repetitive passage has the most periods; the first of equals is taken.
+    """
+    def more_repetitive(best, run):
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]),
+                      run).otherwise(best)
+
+    run_type = "struct<start: bigint, length: bigint, period: bigint>"
+    lines = F.transform("found.runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (docs.select("doc_id", repetition_column()(F.col("text")).alias("found"))
+            .withColumn("best", F.aggregate("found.runs", F.lit(None).cast(run_type), more_repetitive))
+            .select("doc_id", F.size("found.runs").cast("long").alias("n_runs"),
+                    "best.start", "best.length", "best.period",
+                    F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("found.collapsed", 256).alias("collapsed_sha256")))
