@@ -7,6 +7,7 @@ the scan's stage and runs wherever the rows already are.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,9 @@ DECODED_ENVELOPE_SCHEMA = T.StructType([
 
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+#: Name of the mark set behind a payload; new for every run, so no message can hold it.
+MARK = f"end_{uuid.uuid4().hex}"
+
 PAYLOAD_STATUSES = ("tombstone", "empty", "not_object", "type_error", "clean")
 
 
@@ -62,14 +66,37 @@ def decode(df: DataFrame, columns: tuple[str, ...] = ("key", "value")) -> DataFr
     return df.select(*[as_text(c).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def is_one_object(text: Column) -> Column:
-    """Whether the text is a JSON object with nothing after it; NULL for NULL.
+class PayloadReader:
+    """One JSON payload column read once: its fields, and what is wrong with it.
 
-    JSON functions stop reading where an object ends. Inside an outer object, whatever follows
-    breaks the outer one or adds to its keys.
+    JSON functions stop reading where an object ends, so the text is read as the first of two
+    array elements whose second is a mark that no payload can contain. Text after the object
+    then breaks the array, adds to it or cuts it off before the mark.
     """
-    outer = F.json_object_keys(F.concat(F.lit('{"object":'), text, F.lit(',"end":0}')))
-    return F.json_object_keys(text).isNotNull() & outer.eqNullSafe(F.array(F.lit("object"), F.lit("end")))
+
+    def __init__(self, df: DataFrame, schema, source: str, options: dict[str, str] | None = None):
+        self.struct = resolve_schema(schema)
+        bad, raw = _fresh_name(df, "_corrupt_record"), _fresh_name(df, "_parsed")
+        # The reader takes "1,000" for a decimal, so decimals are read as text and cast here.
+        read = [T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.DecimalType) else f
+                for f in self.struct.fields]
+        elements = T.ArrayType(T.StructType([*read, T.StructField(MARK, T.IntegerType())]))
+        whole = T.StructType([T.StructField(MARK, elements), T.StructField(bad, T.StringType())])
+        text = as_text(source)
+        marked = F.concat(F.lit(f'{{"{MARK}":['), text, F.lit(f',{{"{MARK}":1}}]}}'))
+        self.rows = df.withColumn(raw, F.from_json(marked, whole, {**(options or {}), "columnNameOfCorruptRecord": bad}))
+        found = F.col(f"{raw}.{MARK}")
+        payload = F.get(found, F.lit(0))
+        self.blank = text.isNull() | (text == "")
+        self.is_object = (payload.isNotNull() & F.get(found, F.lit(1))[MARK].isNotNull()
+                          & (F.size(found) == 2))
+        self.values = {f.name: payload[f.name] for f in self.struct.fields}
+        self.misfit = F.col(f"{raw}.{bad}").isNotNull()
+        for f in self.struct.fields:
+            if isinstance(f.dataType, T.DecimalType):
+                given = self.values[f.name]
+                self.values[f.name] = F.when(given.rlike(PLAIN_NUMBER), given.try_cast(f.dataType))
+                self.misfit = self.misfit | (given.isNotNull() & self.values[f.name].isNull())
 
 
 def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload",
@@ -86,35 +113,15 @@ def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload"
     counts as a decimal only if it is a plain number. ``options`` go to the JSON reader
     (timestamp formats...).
     """
-    struct = resolve_schema(schema)
-    bad = _fresh_name(df, "_corrupt_record")
-    raw = _fresh_name(df, "_parsed")
-    # The reader takes "1,000" for a decimal, so decimals are read as text and cast here.
-    read = [T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.DecimalType) else f
-            for f in struct.fields]
-    with_bad = T.StructType(read + [T.StructField(bad, T.StringType())])
-    text = as_text(source)
-    blank = text.isNull() | (text == "")
-    reader_options = {**(options or {}), "columnNameOfCorruptRecord": bad}
-    whole = F.when(is_one_object(text), text).otherwise("no object")
-    out = df.withColumn(raw, F.from_json(whole, with_bad, reader_options))
-    values = {f.name: F.col(f"{raw}.{f.name}") for f in struct.fields}
-    unfit = F.lit(False)
-    for f in struct.fields:
-        if isinstance(f.dataType, T.DecimalType):
-            given = values[f.name]
-            values[f.name] = F.when(given.rlike(PLAIN_NUMBER), given.try_cast(f.dataType))
-            unfit = unfit | (given.isNotNull() & values[f.name].isNull())
-    fields = [value.alias(name) for name, value in values.items()]
-    payload = (F.when(blank, F.lit(None).cast(struct))
-               .otherwise(F.struct(*fields)))
+    reader = PayloadReader(df, schema, source, options)
+    fields = [F.when(reader.is_object, value).alias(name) for name, value in reader.values.items()]
+    payload = F.when(reader.blank, F.lit(None).cast(reader.struct)).otherwise(F.struct(*fields))
     cols = [F.col(c) for c in df.columns if keep_source or c != source]
     cols.append(payload.alias(into))
     if flag:
-        corrupt = (F.when(blank, F.lit(False))
-                   .otherwise(F.col(raw).isNull() | F.col(f"{raw}.{bad}").isNotNull() | unfit))
+        corrupt = F.when(reader.blank, F.lit(False)).otherwise(~reader.is_object | reader.misfit)
         cols.append(corrupt.alias(flag))
-    return out.select(*cols)
+    return reader.rows.select(*cols)
 
 
 def computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -155,14 +162,13 @@ def payload_status(df: DataFrame, schema, *, source: str = "value", into: str =
     bare string or ``null``). ``type_error``: a JSON object with a field that does not fit
     the schema. Unknown fields do not make a message unclean.
     """
-    parsed = parse(df, schema, source=source, into="_status_payload", flag="_status_corrupt")
-    text = as_text(source)
-    status = (F.when(text.isNull(), "tombstone")
-              .when(text == "", "empty")
-              .when(~is_one_object(text), "not_object")
-              .when(F.col("_status_corrupt"), "type_error")
+    reader = PayloadReader(df, schema, source)
+    status = (F.when(as_text(source).isNull(), "tombstone")
+              .when(reader.blank, "empty")
+              .when(~reader.is_object, "not_object")
+              .when(reader.misfit, "type_error")
               .otherwise("clean"))
-    return parsed.withColumn(into, status).drop("_status_payload", "_status_corrupt")
+    return reader.rows.select(*df.columns, status.alias(into))
 
 
 #: Columns a topic writer takes: for every type each may arrive in, the type it is written in.

@@ -37,16 +37,15 @@ def validity_summary(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
 def type_errors_by_field(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     """Per schema field, how many JSON-object payloads hold a value unfit for its type.
 
-    Two parses per payload: one with every field read as text (it fails only on input that is
-    not a JSON object, so it also picks the objects) and one with the declared types.
+    Every field is read twice, as text and in its declared type: an unfit value is there in the
+    first and missing in the second.
     """
     struct = resolve_schema(schema)
-    text = as_text("value")
-    as_strings = T.StructType([T.StructField(f.name, T.StringType()) for f in struct.fields]
-                              + [T.StructField("_not_object", T.StringType())])
-    loose = F.from_json(text, as_strings, {"columnNameOfCorruptRecord": "_not_object"})
-    parsed = messages.select(loose.alias("loose"), F.from_json(text, struct).alias("typed"))
-    objects = parsed.where(F.col("loose").isNotNull() & F.col("loose._not_object").isNull())
+    as_strings = T.StructType([T.StructField(f.name, T.StringType()) for f in struct.fields])
+    # Only what is no object is corrupt when every field is text.
+    loose = parse(messages.select("value"), as_strings, into="loose", flag="no_object")
+    objects = (parse(loose, struct, into="typed", flag=None)
+               .where(F.col("loose").isNotNull() & ~F.col("no_object")))
     failures = [(F.col(f"loose.{f.name}").isNotNull() & F.col(f"typed.{f.name}").isNull()).alias(f.name)
                 for f in struct.fields]
     wide = objects.select(*failures).agg(
@@ -57,8 +56,9 @@ def type_errors_by_field(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFr
 def unknown_fields(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     """Top-level payload field names the schema does not declare, with the messages holding them."""
     known = resolve_schema(schema).fieldNames()
-    names = F.array_distinct(F.json_object_keys(as_text("value")))
-    fields = messages.select(F.explode(names).alias("field"))
+    # Only what is no object is corrupt when no field is asked for.
+    objects = parse(messages.select("value"), T.StructType([]), flag="no_object").where(~F.col("no_object"))
+    fields = objects.select(F.explode(F.array_distinct(F.json_object_keys(as_text("value")))).alias("field"))
     return fields.where(~F.col("field").isin(*known)).groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamfold.functions.messages import (
-    ProducerFrameError, decode, flatten, parse, producer_frame, stamp,
+    ProducerFrameError, decode, flatten, parse, payload_status, producer_frame, stamp,
 )
 from streamfold.functions.schemas import UnknownSchemaError, resolve_schema
 from streamfold.plans import audits as A
@@ -274,3 +274,22 @@ def test_language_mix_follows_the_rules(spark, request, tables):
             expected[(when.date(), lang)] += 1
     got = {(r.day, r.lang): r.messages for r in A.review_language_mix_query(spark, tables_dir).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("text", [
+    '{"review_id":"a"} junk', '{"review_id":"a"},"end":0}', '{"review_id":"a"},{"review_id":"b"}',
+    '{"review_id":"a"}],"x":[0', '{"review_id":"a"}}', '[{"review_id":"a"}]'])
+def test_nothing_may_follow_the_object(spark, text):
+    # Payloads made up for the test: an object and something after it, also made to fit around a reader.
+    messages = spark.createDataFrame([("t", text)], "topic string, value string")
+    row = parse(messages, "rating_playstore").first()
+    assert row.corrupt and row.payload.review_id is None
+    assert payload_status(messages, "rating_playstore").first().status == "not_object"
+    assert A.unknown_fields(messages).isEmpty()
+    assert A.type_errors_by_field(messages).where("bad_values > 0").isEmpty()
+
+
+def test_type_errors_follow_the_parser(spark):
+    messages = spark.createDataFrame([('{"author_app_version":"1,000","review_likes":1}',)], "value string")
+    assert [tuple(r) for r in A.type_errors_by_field(messages).where("bad_values > 0").collect()] == [
+        ("author_app_version", 1)]
