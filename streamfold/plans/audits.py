@@ -42,14 +42,11 @@ def type_errors_by_field(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFr
     """
     struct = resolve_schema(schema)
     as_strings = T.StructType([T.StructField(f.name, T.StringType()) for f in struct.fields])
-    # Only what is no object is corrupt when every field is text.
-    loose = parse(messages.select("value"), as_strings, into="loose", flag="no_object")
-    objects = (parse(loose, struct, into="typed", flag=None)
-               .where(F.col("loose").isNotNull() & ~F.col("no_object")))
-    failures = [(F.col(f"loose.{f.name}").isNotNull() & F.col(f"typed.{f.name}").isNull()).alias(f.name)
-                for f in struct.fields]
-    wide = objects.select(*failures).agg(
-        *[F.count_if(F.col(f.name)).alias(f.name) for f in struct.fields])
+    loose = parse(messages.select("value"), as_strings, into="loose", flag=None)
+    typed = parse(loose, struct, into="typed", flag=None)
+    # Fields of what is no object are missing from both, so no filter repeats the parsing.
+    wide = typed.agg(*[F.count_if(F.col(f"loose.{f.name}").isNotNull() & F.col(f"typed.{f.name}").isNull())
+                       .alias(f.name) for f in struct.fields])
     return wide.unpivot([], [f.name for f in struct.fields], "field", "bad_values")
 
 
@@ -57,8 +54,9 @@ def unknown_fields(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     """Top-level payload field names the schema does not declare, with the messages holding them."""
     known = resolve_schema(schema).fieldNames()
     # Only what is no object is corrupt when no field is asked for.
-    objects = parse(messages.select("value"), T.StructType([]), flag="no_object").where(~F.col("no_object"))
-    fields = objects.select(F.explode(F.array_distinct(F.json_object_keys(as_text("value")))).alias("field"))
+    judged = parse(messages.select("value"), T.StructType([]), flag="no_object")
+    names = F.when(~F.col("no_object"), F.array_distinct(F.json_object_keys(as_text("value"))))
+    fields = judged.select(F.explode(names).alias("field"))
     return fields.where(~F.col("field").isin(*known)).groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"))
 
