@@ -16,21 +16,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfold.functions.messages import ENVELOPE_SCHEMA, flatten, parse, payload_status, stamp
 from streamfold.functions.schemas import resolve_schema, schema_from
 from streamfold.operators.merge import merge_into_table, upsert
 from streamfold.operators.versions import latest
 from streamfold.plans.messages import quarantine_split
-from streamfold.session import timestamp_literal
+from streamfold.session import from_micros, timestamp_literal
 from streamfold.sources.tables import (
-    append, running_stream_id, scan, stream_load_id, table_exists, write_new,
+    DATE_COLUMN, LOAD_COLUMN, append, running_stream_id, scan, stream_load_id, table_exists, write_new,
+)
+from streamfold.sources.topics import (
+    TopicLog, log_reader, publish, read_topics, read_topics_stream,
 )
-from streamfold.sources.topics import TopicLog, log_reader, publish, read_topics_stream
 from streamfold.streaming.runner import (
     DEFAULT_LIMIT_SECONDS, DEFAULT_TRIGGER, run_for, run_until_idle, to_batches,
 )
@@ -102,7 +105,7 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
     ``quarantine_path`` with their reason and take no part in the refresh. ``partition_by``
     lays the new state out in folders by those columns.
     """
-    history = raw if raw is not None else scan(spark, raw_path, fmt)
+    history = raw if raw is not None else scan(spark, raw_path, fmt).drop(DATE_COLUMN)
     if validate is not None:
         judged = validate(history)
         if quarantine_path is not None:
@@ -127,6 +130,10 @@ def refresh_current(spark: SparkSession, raw_path: str, current_path: str, outpu
     return output_path
 
 
+WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampType()),
+                                 T.StructField("recent_loads", T.ArrayType(T.StringType()))])
+
+
 def read_watermark(spark: SparkSession, path: str) -> datetime | None:
     """The load time up to which earlier incremental refreshes consumed the history."""
     if not table_exists(spark, path):
@@ -134,29 +141,62 @@ def read_watermark(spark: SparkSession, path: str) -> datetime | None:
     return scan(spark, path).agg(F.max("watermark")).first()[0]
 
 
+def _last_refresh(spark: SparkSession, path: str) -> tuple[datetime | None, list[str] | None]:
+    """The watermark, and the loads near it that were read by then."""
+    if not table_exists(spark, path):
+        return None, None
+    runs = scan(spark, path, schema=WATERMARK_SCHEMA).where("watermark IS NOT NULL")
+    # Of runs that reached the same time, the last had read the most loads.
+    last = (runs.orderBy(F.desc("watermark"), F.size("recent_loads").desc())
+            .select(F.unix_micros("watermark"), "recent_loads").first())
+    return (from_micros(last[0]), last[1]) if last else (None, None)
+
+
 def incremental_refresh(spark: SparkSession, raw_path: str, current_path: str, output_path: str,
                         watermark_path: str, keys: Sequence[str], order: Sequence[str], *,
                         newer_by: str, since: datetime | None = None,
-                        at: datetime | None = None, fmt: str = "parquet") -> str:
+                        at: datetime | None = None, fmt: str = "parquet",
+                        late_by: timedelta = timedelta(days=1)) -> str:
     """Refresh from only the history rows loaded after the last recorded watermark.
 
     The watermark comes from ``watermark_path`` (or ``since`` on the first run); the filter on
-    the load stamp reaches the file scan, so older files and row groups are skipped. The
-    upsert is null-safe and guarded by ``newer_by``, so a late or replayed row never replaces
-    a newer one. The new watermark, the latest stamp read, is recorded for the next run.
+    the load stamp reaches the file scan, so older files and row groups are skipped. A load may
+    be committed after a refresh but carry an earlier stamp: it is still read if its stamp is at
+    most ``late_by`` before the watermark, as the loads already read from that time on are
+    recorded too. The upsert is null-safe and guarded by ``newer_by``, so a late or replayed row
+    never replaces a newer one. A Delta state is merged in place, any other written to
+    ``output_path``; the path of the new state is returned.
     """
-    mark = read_watermark(spark, watermark_path) or since
+    mark, known_loads = _last_refresh(spark, watermark_path)
+    mark = mark or since
     log.info("incremental refresh from %s, rows loaded after %s", raw_path, mark)
-    history = scan(spark, raw_path, fmt)
+    history = spark.read.format(fmt).load(raw_path)
     if STAMP not in history.columns:
         raise ValueError(f"the history at {raw_path} has no {STAMP} column")
-    fresh = history.where(F.col(STAMP) > timestamp_literal(mark)) if mark else history
-    newest = latest(fresh, keys, order)
-    merged = upsert(scan(spark, current_path, fmt), newest, keys, null_safe=True,
-                    newer_by=newer_by, stamp_col=STAMP, at=at, few_changes=True)
-    write_new(merged, output_path, fmt)
-    previous = timestamp_literal(mark) if mark else F.lit(None).cast("timestamp")
-    append(fresh.agg(F.coalesce(F.max(STAMP), previous).alias("watermark")), watermark_path)
+    has_loads = LOAD_COLUMN in history.columns
+    fresh = history
+    if mark:
+        unread = F.col(STAMP) > timestamp_literal(mark)
+        if has_loads and known_loads is not None:
+            unread |= (F.col(STAMP) > timestamp_literal(mark - late_by)) & ~F.col(LOAD_COLUMN).isin(known_loads)
+        fresh = history.where(unread)
+    newest = latest(fresh.drop(LOAD_COLUMN, DATE_COLUMN), keys, order)
+    if fmt == "delta":
+        merge_into_table(newest, f"delta.`{current_path}`", keys, null_safe=True, newer_by=newer_by,
+                         stamp_col=STAMP, at=at)
+        output_path = current_path
+    else:
+        merged = upsert(scan(spark, current_path, fmt), newest, keys, null_safe=True,
+                        newer_by=newer_by, stamp_col=STAMP, at=at, few_changes=True)
+        write_new(merged, output_path, fmt)
+    latest_stamp = fresh.agg(F.unix_micros(F.max(STAMP))).first()[0]
+    reached = max(filter(None, (mark, from_micros(latest_stamp))), default=None)
+    if reached:
+        # At most the loads of ``late_by``, one every few seconds.
+        near = history.where(F.col(STAMP) > timestamp_literal(reached - late_by))
+        loads = F.collect_set(LOAD_COLUMN) if has_loads else F.lit(None).cast("array<string>")
+        append(near.agg(loads.alias("recent_loads"))
+               .select(timestamp_literal(reached).alias("watermark"), "recent_loads"), watermark_path)
     return output_path
 
 
@@ -203,17 +243,19 @@ def replies_to_current_state(spark: SparkSession, outbox: DataFrame, topic: str,
 
 
 def ingest_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,
-                             log_source: TopicLog, raw_root: str, checkpoint_root: str,
+                             log_source: TopicLog | None, raw_root: str, checkpoint_root: str,
                              trigger: dict | None = None,
                              max_seconds: float = DEFAULT_LIMIT_SECONDS,
-                             at: datetime | None = None) -> DataFrame:
+                             at: datetime | None = None, options: dict | None = None,
+                             fmt: str = "parquet") -> DataFrame:
     """Ingest every topic with the payload schema registered for it; report every topic.
 
     ``topic_schemas`` maps topic to ``schema_name`` and ``schema_ddl``. Topics sharing a schema
     name go to one history table, ``<raw_root>/<schema_name>``. Topics whose DDL is NULL, or
     with no mapping, are not ingested but reported as ``no_schema``. The report has one row
     per topic present in the log: status, message count, and unparsed messages (NULL, empty
-    or corrupt payloads) for ingested topics.
+    or corrupt payloads) for ingested topics. Without a log, the mapped topics are read from the
+    broker that ``options`` connect to. ``fmt`` is the format of the history tables.
     """
     # The mapping is configuration, one row per topic, small enough to hold on the driver.
     mapping = topic_schemas.select("topic", "schema_name", "schema_ddl").collect()
@@ -224,9 +266,11 @@ def ingest_registered_topics(spark: SparkSession, topic_schemas: DataFrame, *,
     schemas = {name: schema_from(ddl) for name, (ddl, _) in groups.items()}
     for name, (_, topics) in sorted(groups.items()):
         ingest(spark, topics, schemas[name], f"{raw_root}/{name}", f"{checkpoint_root}/{name}",
-               log_source=log_source, trigger=trigger, max_seconds=max_seconds, at=at)
+               log_source=log_source, trigger=trigger, max_seconds=max_seconds, at=at,
+               options=options, fmt=fmt)
 
-    all_rows = scan_log(spark, log_source)
+    all_rows = (scan_log(spark, log_source) if log_source
+                else read_topics(spark, [row.topic for row in mapping], options=options))
     ingested_topics = [t for _, (_, ts) in groups.items() for t in ts]
     parts = []
     for name, (_, topics) in sorted(groups.items()):

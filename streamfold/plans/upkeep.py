@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from streamfold.functions.messages import as_text, decode, parse, stamp
 from streamfold.functions.schemas import RATING_PLAYSTORE
-from streamfold.functions.timestamps import utc_date
 from streamfold.operators.versions import number_versions
 from streamfold.plans import jobs
 from streamfold.plans.messages import flat_messages, quarantine_split, raw_messages, review_messages
@@ -23,7 +22,10 @@ from streamfold.plans.reviews import (
     PAYLOAD_FIELDS, REFRESH_AT, REPLY_TOPIC, REVIEW_KEY, STAMP, VERSION_ORDER, require_columns,
 )
 from streamfold.session import new_workspace
-from streamfold.sources.tables import append, load_table, scan, write_new
+from streamfold.sources.tables import (
+    COMPACTED_LOAD, DATE_COLUMN, append, load_folder, load_table, scan, table_exists,
+    with_load_date, write_new,
+)
 from streamfold.sources.topics import TopicLog
 
 CONTENT = ("key", *PAYLOAD_FIELDS)
@@ -138,13 +140,19 @@ def replay_quarantine(spark: SparkSession, quarantine_path: str, repaired_path:
 # Compaction ----------------------------------------------------------------------------------
 
 def compact_by_load_date(history: DataFrame, output_path: str, fmt: str = "parquet") -> str:
-    """Rewrite the history by UTC load date (``load_date``) at a new path.
+    """Rewrite the history by UTC load date (``load_date``) as a new table at ``output_path``.
 
     Rows are rebalanced by date first: Spark splits large dates and joins small ones to its
     advisory partition size, so the files of a date follow its size, not its number of loads.
+    Later loads can be appended to the new table, and it can be compacted again.
     """
-    dated = require_columns(history, STAMP).withColumn("load_date", utc_date(STAMP))
-    return write_new(dated.hint("rebalance", "load_date"), output_path, fmt, ("load_date",))
+    if table_exists(history.sparkSession, output_path, fmt):
+        raise ValueError(f"there is a table at {output_path} already")
+    dated = with_load_date(history, STAMP).hint("rebalance", DATE_COLUMN)
+    if fmt == "delta":
+        return write_new(dated, output_path, fmt, (DATE_COLUMN,))
+    write_new(dated, load_folder(output_path, COMPACTED_LOAD), fmt, (DATE_COLUMN,))
+    return output_path
 
 
 # Queries over a folder of tables ------------------------------------------------------------
@@ -197,7 +205,7 @@ def raw_table_compaction_query(spark: SparkSession, tables_dir: str) -> DataFram
     """Rewrite the raw history by load date and read it back."""
     history = load_table(spark, tables_dir, "review_history")
     path = compact_by_load_date(history, f"{new_workspace(spark, 'compaction')}/history")
-    return scan(spark, path, schema=history.withColumn("load_date", utc_date(STAMP)).schema)
+    return scan(spark, path, schema=with_load_date(history, STAMP).schema)
 
 
 def replies_to_current_state_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +75,11 @@ def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0,
     return datetime(year, month, day, hour, minute, second, tzinfo=timezone.utc)
 
 
+def from_micros(micros: int | None) -> datetime | None:
+    """The UTC datetime of microseconds since 1970; None for None."""
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def timestamp_literal(at: datetime) -> Column:
     """A TIMESTAMP literal for an instant, independent of the session time zone.
 

@@ -4,7 +4,8 @@ History tables written here are partitioned by a load id: every append, batch or
 micro-batch, lands in its own ``load_id=...`` folder. A micro-batch derives its load id
 from the stream's own id, kept in its checkpoint, and the batch id; when Spark replays a batch whose folder already
 carries the writer's ``_SUCCESS`` commit marker, the append is skipped, so the batch is
-written once, not twice. ``scan`` hides the load id.
+written once, not twice. ``scan`` hides the load id. A compacted table is one large load laid out by date, and later
+loads into it are laid out the same way.
 
 Any Hadoop-compatible URI works. ``fmt`` selects the file format. Delta tables are appended
 to at their root instead, and a micro-batch's load id becomes Delta's idempotent-write
@@ -21,7 +22,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from streamfold.functions.timestamps import utc_date
+
 LOAD_COLUMN = "load_id"
+# The load that a compaction writes, and the column by which it lays rows out in folders.
+COMPACTED_LOAD = "compacted"
+DATE_COLUMN = "load_date"
 # Error conditions that mean "nothing is at this path" (the second is Delta's).
 _ABSENT = {"PATH_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST"}
 _STREAM_LOAD = re.compile(r"^s([0-9a-f]{12})b(\d{12})$")
@@ -100,9 +106,23 @@ def stream_transaction(load_id: str) -> tuple[str, int] | None:
     return (f"streamfold-{match.group(1)}", int(match.group(2))) if match else None
 
 
-def append(df: DataFrame, path: str, fmt: str = "parquet", load_id: str | None = None) -> str:
+def load_folder(path: str, load_id: str) -> str:
+    return f"{path.rstrip('/')}/{LOAD_COLUMN}={load_id}"
+
+
+def with_load_date(df: DataFrame, stamp_col: str) -> DataFrame:
+    """The rows with the UTC date of their load stamp, which must be one of their columns."""
+    if stamp_col not in df.columns:
+        raise ValueError(f"rows of a table laid out by date need a {stamp_col} column")
+    return df.withColumn(DATE_COLUMN, utc_date(stamp_col))
+
+
+def append(df: DataFrame, path: str, fmt: str = "parquet", load_id: str | None = None,
+           stamp_col: str = "current_timestamp") -> str:
     """Append ``df`` to the history table at ``path`` without deduplication.
 
+    Rows for a compacted table get the date of ``stamp_col`` and go to folders by it.
+
     The rows go to a new load folder. A repeated call with the same ``load_id`` whose earlier
     write completed is skipped; only an incomplete earlier attempt of that same load is
     replaced. Returns the load id.
@@ -115,10 +135,12 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", load_id: str | None =
             writer = writer.option("txnAppId", transaction[0]).option("txnVersion", transaction[1])
         writer.save(path)
         return load
-    folder = f"{path.rstrip('/')}/{LOAD_COLUMN}={load}"
+    folder = load_folder(path, load)
     if load_id is not None and _committed(df.sparkSession, folder):
         return load
-    df.write.format(fmt).mode("overwrite" if load_id is not None else "errorifexists").save(folder)
+    by_date = _committed(df.sparkSession, load_folder(path, COMPACTED_LOAD))
+    writer = (with_load_date(df, stamp_col).write.partitionBy(DATE_COLUMN) if by_date else df.write)
+    writer.format(fmt).mode("overwrite" if load_id is not None else "errorifexists").save(folder)
     return load
 
 

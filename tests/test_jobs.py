@@ -109,6 +109,29 @@ def test_refresh_first_load_then_upsert(spark, sf_small):
     assert scan(spark, second).count() == scan(spark, first).count()
 
 
+def test_a_load_committed_late_is_not_missed(spark):
+    ws = new_workspace(spark, "late-load")
+    # Loads made up for the test: stamps in seconds after noon.
+    def load(review, second):
+        rows = [(review, review, "t", 5, 0, None, "2024-05-01 00:00:00", utc(2024, 5, 1, 12, 0, second))]
+        schema = ("key string, review_id string, review_text string, review_rating int, review_likes int,"
+                  " author_app_version decimal(10,0), review_timestamp string, current_timestamp timestamp")
+        return spark.createDataFrame(rows, schema)
+
+    append(load("a", 20), f"{ws}/raw")
+    append(load("old", 1).limit(0), f"{ws}/c0")
+    states = []
+    for run in (1, 2, 3):
+        states.append(jobs.incremental_refresh(
+            spark, f"{ws}/raw", states[-1] if states else f"{ws}/c0", f"{ws}/c{run}", f"{ws}/mark",
+            ["review_id"], ["review_timestamp", "current_timestamp"], newer_by="review_timestamp", at=utc(2024, 6, run)))
+        append(load("late", 15) if run == 1 else load("next", 30), f"{ws}/raw")
+    found = [{r.review_id: r.current_timestamp.month * 100 + r.current_timestamp.day
+              for r in scan(spark, state).collect()} for state in states]
+    # Each load is read once: its row keeps the stamp of the run that brought it in.
+    assert found == [{"a": 601}, {"a": 601, "late": 602}, {"a": 601, "late": 602, "next": 603}]
+
+
 def test_incremental_refresh_records_its_watermark(spark, sf_small):
     ws = new_workspace(spark, "incremental")
     raw_path = os.path.join(sf_small, "review_history.parquet")

@@ -13,8 +13,8 @@ import regex
 from pyspark.sql import functions as F
 
 from streamfold.operators.versions import number_versions
-from streamfold.plans import feedback, upkeep
-from streamfold.plans.reviews import state_as_of
+from streamfold.plans import feedback, jobs, upkeep
+from streamfold.plans.reviews import REVIEW_KEY, VERSION_ORDER, state_as_of
 from streamfold.plans.sqltext import expected_result_sql
 from streamfold.session import new_workspace, utc
 from streamfold.sources.tables import append, scan
@@ -174,3 +174,23 @@ def test_phrases_match_plain_python(spark, tables):
             reviews[" ".join(phrase)][r["review_rating"] > 3].add(r["review_id"])
     expected = Counter((phrase, len(low), len(high)) for phrase, (low, high) in reviews.items())
     assert spark_rows(feedback.complaint_phrases_query(spark, tables)) == expected
+
+
+def test_compacted_history_takes_further_loads(spark, sf_tiny):
+    ws = new_workspace(spark, "grow")
+    history = spark.read.parquet(f"{sf_tiny}/review_history.parquet")
+    path = upkeep.compact_by_load_date(history, f"{ws}/history")
+    for _ in range(2):  # a repeated micro-batch adds nothing
+        append(history.limit(50), path, load_id="s0123456789abb000000000001")
+    append(history.where("review_id IS NULL"), path)
+    added = history.limit(50).unionByName(history.where("review_id IS NULL"))
+    back = scan(spark, path)
+    assert back.drop("load_date").exceptAll(history.unionByName(added)).isEmpty()
+    assert back.count() == history.count() + added.count()
+    assert back.where("load_date IS NULL OR load_date <> date(current_timestamp)").isEmpty()
+    again = upkeep.compact_by_load_date(back, f"{ws}/again")
+    assert scan(spark, again).exceptAll(back).isEmpty()
+    with pytest.raises(ValueError):
+        upkeep.compact_by_load_date(back, path)
+    state = jobs.refresh_current(spark, path, f"{ws}/current", f"{ws}/next", REVIEW_KEY, VERSION_ORDER)
+    assert scan(spark, state).columns == history.columns
