@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.messages import as_text, computed_once, parse
+from streamfold.functions.schemas import resolve_schema
 from streamfold.functions.text import with_normalized_text
 from streamfold.plans.messages import review_messages
 from streamfold.sources.tables import load_table
@@ -16,22 +17,38 @@ RELEASE_TEXT = r"^[0-9]{1,9}(\.[0-9]{1,9})+\z"
 WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*"
 
 
+def released_messages(messages: DataFrame, schema: str = "review_id STRING, review_rating INT") -> DataFrame:
+    """Messages with their position, time, payload fields and ``release``: the first two numbers of
+    the app version, NULL where none can be read.
+
+    Versions written as JSON numbers have no release: 6.1 and 6.10 would coincide.
+    """
+    parsed = parse(messages, f"{schema}, author_app_version STRING", flag=None)
+    # A JSON number can be read as a double, a string cannot.
+    as_number = F.from_json(as_text("value"), "author_app_version DOUBLE")["author_app_version"]
+    version = F.col("payload.author_app_version")
+    numbers = F.split(version, r"\.")
+    release = F.when(as_number.isNull() & version.rlike(RELEASE_TEXT),
+                     F.concat_ws(".", numbers[0].cast("int"), numbers[1].cast("int")))
+    fields = [f"payload.{f.name}" for f in resolve_schema(schema).fields]
+    return computed_once(parsed, "topic", "partition", "offset", "timestamp", *fields, release.alias("release"))
+
+
+def rated_releases(messages: DataFrame) -> DataFrame:
+    """The messages with a review id, a rating from 1 to 5 and a release."""
+    return released_messages(messages).where(F.col("review_id").isNotNull() & F.col("review_rating").between(1, 5)
+                                             & F.col("release").isNotNull())
+
+
 def release_ratings(messages: DataFrame) -> DataFrame:
     """Per app release (the first two numbers of the version): reviews, average rating, and its
     change from the next lower release present.
 
-    Each review counts once per release, with its last message. Versions written as JSON numbers
-    are left out: 6.1 and 6.10 would coincide. The final window runs over one row per release.
+    Each review counts once per release, with its last message. The final window runs over one row
+    per release.
     """
-    parsed = parse(messages, "review_id STRING, review_rating INT, author_app_version STRING", flag=None)
-    # A JSON number can be read as a double, a string cannot.
-    as_number = F.from_json(as_text("value"), "author_app_version DOUBLE")["author_app_version"]
-    rows = computed_once(parsed, "topic", "partition", "offset", "timestamp", "payload.review_id",
-                         "payload.review_rating", "payload.author_app_version",
-                         as_number.isNotNull().alias("is_number"))
-    rows = rows.where(F.col("review_id").isNotNull() & F.col("review_rating").between(1, 5)
-                      & ~F.col("is_number") & F.col("author_app_version").rlike(RELEASE_TEXT))
-    numbers = F.split("author_app_version", r"\.")
+    rows = rated_releases(messages)
+    numbers = F.split("release", r"\.")
     last = F.max(F.struct("timestamp", "topic", "partition", "offset", "review_rating")).alias("last")
     per_review = rows.groupBy(numbers[0].cast("int").alias("major"), numbers[1].cast("int").alias("minor"),
                               "review_id").agg(last)

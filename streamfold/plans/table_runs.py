@@ -148,7 +148,7 @@ def reply_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     """Publish the reply outbox as a stream to the replies topic and read the topic back."""
     ws = new_workspace(spark, "reply-stream")
     replies = TopicLog(path=f"{ws}/topic")
-    query = publish_stream(_outbox_stream(spark, tables_dir), REPLY_TOPIC, f"{ws}/checkpoint",
+    query = publish_stream(outbox_stream(spark, tables_dir), REPLY_TOPIC, f"{ws}/checkpoint",
                            log=replies, partitions=6, trigger=AVAILABLE_NOW)
     try:
         query.processAllAvailable()
@@ -161,7 +161,7 @@ def reply_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
 REPLY_TOPICS = (REPLY_TOPIC, "reviews.replies.dlq")
 
 
-def _outbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = load_table(spark, tables_dir, "reply_outbox").schema
     return spark.readStream.schema(schema).parquet(table_glob(tables_dir, "reply_outbox"))
 
@@ -180,7 +180,7 @@ def topic_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     """Publish the outbox as a stream with each row routed by its own topic; read back."""
     ws = new_workspace(spark, "routed-stream")
     log = TopicLog(path=f"{ws}/topics")
-    query = publish_stream(_outbox_stream(spark, tables_dir), None, f"{ws}/checkpoint", log=log,
+    query = publish_stream(outbox_stream(spark, tables_dir), None, f"{ws}/checkpoint", log=log,
                            partitions=6, trigger=AVAILABLE_NOW, default_topic=REPLY_TOPIC)
     try:
         query.processAllAvailable()

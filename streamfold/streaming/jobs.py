@@ -4,7 +4,8 @@ Stateless jobs (mirroring, decoding) write to a file sink, whose commit log make
 micro-batch land exactly once. Stateful jobs keep their state in Spark's state store, keyed
 and checkpointed, and emit changed rows every micro-batch (update mode) into a changelog
 table: each batch writes its own load folder, and a replayed batch whose load committed is skipped.
-Reading the changelog back keeps the last emitted row per key, which is the current result.
+Every so many batches the changelog is folded into a state table beside it, so that reading the
+current result takes the newest state and the changes since, not every change ever made.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from streamfold.functions.messages import parse
 from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
 from streamfold.operators.versions import latest
-from streamfold.sources.tables import LOAD_COLUMN, append, running_stream_id, stream_load_id
+from streamfold.sources.tables import (
+    LOAD_COLUMN, append, running_stream_id, stream_load_id, table_exists,
+)
 from streamfold.sources.topics import TopicLog, read_topics_stream
 from streamfold.streaming.runner import (
     DEFAULT_LIMIT_SECONDS, run_for, run_until_idle, to_batches, to_files,
@@ -75,20 +78,51 @@ def write_changes(batch: DataFrame, path: str, stream: str, batch_id: int) -> No
            load_id=stream_load_id(stream, batch_id))
 
 
+def _last_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    changes = spark.read.parquet(path)
+    if table_exists(spark, _states(path)):
+        states = spark.read.parquet(_states(path))
+        newest = states.agg(F.max(LOAD_COLUMN)).first()[0]
+        since = F.timestamp_micros(F.lit(int(newest[1:])))
+        changes = (changes.where(F.col(CHANGED_AT) > since)
+                   .unionByName(states.where(F.col(LOAD_COLUMN) == newest)))
+    return latest(changes, keys, [CHANGED_AT, LOAD_COLUMN])
+
+
+def _states(path: str) -> str:
+    return f"{path.rstrip('/')}-states"
+
+
 def read_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The last emitted row per key of a changelog table, whichever stream emitted it."""
-    changes = spark.read.parquet(path)
-    return latest(changes, keys, [CHANGED_AT, LOAD_COLUMN]).drop(CHANGED_AT, LOAD_COLUMN)
+    return _last_changes(spark, path, keys).drop(CHANGED_AT, LOAD_COLUMN)
+
+
+def fold_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Store the current result of a changelog table as its newest state, named by the time of
+    the last change in it."""
+    state = _last_changes(spark, path, keys).drop(LOAD_COLUMN)
+    last = state.agg(F.unix_micros(F.max(CHANGED_AT))).first()[0]
+    if last is not None:
+        append(state, _states(path), load_id=f"t{last:020d}")
 
 
-def _fold(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None,
-          max_seconds: float) -> None:
+def keep_result(stream: DataFrame, keys: Sequence[str], path: str, checkpoint: str, *,
+                trigger: dict | None = None, max_seconds: float = DEFAULT_LIMIT_SECONDS,
+                fold_every: int = 100) -> DataFrame:
+    """Run a streaming aggregation until its input is used up and return its result, one row per key.
+
+    Changed rows go to the changelog at ``path``, which is folded every ``fold_every`` batches. A
+    restart on the same checkpoint and path goes on from there.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, path, running_stream_id(batch), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_changes(batch.sparkSession, path, keys)
 
-    writer = to_batches(stream, handle, checkpoint, trigger=trigger or AVAILABLE_NOW,
-                        output_mode="update")
-    run_until_idle(writer, max_seconds)
+    run_until_idle(to_batches(stream, handle, checkpoint, trigger=trigger or AVAILABLE_NOW,
+                              output_mode="update"), max_seconds)
+    return read_changes(stream.sparkSession, path, keys)
 
 
 def current_state(spark: SparkSession, topics: Iterable[str], path: str, checkpoint: str, *,
@@ -115,8 +149,7 @@ def current_state(spark: SparkSession, topics: Iterable[str], path: str, checkpo
     flat = folded.select(key, *[F.col(f"_best.{c}").alias(c) for c in others],
                          F.col(f"_best.{version}").alias(version),
                          *[F.col(f"_best.{c}").alias(c) for c in POSITION])
-    _fold(flat, path, checkpoint, trigger, max_seconds)
-    state = read_changes(spark, path, [key])
+    state = keep_result(flat, [key], path, checkpoint, trigger=trigger, max_seconds=max_seconds)
     field_order = [f.name for f in struct.fields]
     return state.select(*field_order, *POSITION)
 
@@ -142,5 +175,5 @@ def hourly_topic_counts(spark: SparkSession, topics: Iterable[str], path: str, c
         F.count(F.lit(1)).alias("messages"),
         F.avg(F.when(rating.between(1, 5), rating)).alias("avg_rating"))
     flat = counts.select("topic", F.col("w.start").alias("window_start"), "messages", "avg_rating")
-    _fold(flat, path, checkpoint, trigger, max_seconds)
-    return read_changes(spark, path, ["topic", "window_start"])
+    return keep_result(flat, ["topic", "window_start"], path, checkpoint, trigger=trigger,
+                       max_seconds=max_seconds)
