@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from streamfold.functions.messages import as_text, computed_once, parse
 from streamfold.functions.schemas import resolve_schema
 from streamfold.functions.text import with_normalized_text
+from streamfold.operators.themes import learn_themes
 from streamfold.plans.messages import review_messages
-from streamfold.sources.tables import load_table
+from streamfold.session import new_workspace
+from streamfold.sources.tables import load_table, scan, write_new
 
 # Two or more runs of digits joined by dots, each short enough for an INT.
 RELEASE_TEXT = r"^[0-9]{1,9}(\.[0-9]{1,9})+\z"
@@ -61,6 +63,35 @@ def release_ratings(messages: DataFrame) -> DataFrame:
                         (F.col("avg_rating") - F.lag("avg_rating").over(before)).alias("rating_change"))
 
 
+def review_words(current: DataFrame) -> DataFrame:
+    """``review_id``, ``review_rating`` and ``words`` of the reviews that have an id and a text.
+
+    Words are in lower case and Unicode NFC; whatever is no letter, mark or number parts them.
+    """
+    texts = with_normalized_text(current.where("review_id IS NOT NULL AND review_text IS NOT NULL")
+                                 .select("review_id", "review_rating", "review_text"), "review_text", "norm_text")
+    found = F.regexp_extract_all("norm_text", F.lit(f"({WORD})"), F.lit(1))
+    return computed_once(texts, "review_id", "review_rating", found.alias("words"))
+
+
+def complaint_themes(current: DataFrame, shares_path: str) -> DataFrame:
+    """Ten themes of the reviews rated 1 or 2, as the ``weight`` of every word in each ``theme``.
+
+    Each review's share of every theme is written to ``shares_path``.
+    """
+    spark = current.sparkSession
+    ws = new_workspace(spark, "complaints")
+    complaints = review_words(current.where(F.col("review_rating").isin(1, 2)))
+    # Numbers given to rows hold only once the rows are stored.
+    numbered = complaints.select(F.monotonically_increasing_id().alias("text"), "review_id", "words")
+    numbered = scan(spark, write_new(numbered, f"{ws}/reviews"), schema=numbered.schema)
+    words = numbered.select("text", F.explode("words").alias("word")).groupBy("text", "word").count()
+    weights, shares = learn_themes(words)
+    write_new(numbered.select("text", "review_id").join(shares, "text").drop("text"), shares_path)
+    return weights.select(F.posexplode("weights").alias("place", "weight"), "word").select(
+        (F.col("place") + 1).alias("theme"), "word", "weight")
+
+
 def phrase_counts(current: DataFrame, words: int = 3) -> DataFrame:
     """Per phrase of consecutive words: distinct reviews rated 1 or 2 and rated 4 or 5 that hold it.
 
@@ -68,11 +99,7 @@ def phrase_counts(current: DataFrame, words: int = 3) -> DataFrame:
     with their review, so a phrase in very many reviews is combined before it is gathered.
     """
     low, high = F.col("review_rating").isin(1, 2), F.col("review_rating").isin(4, 5)
-    rated = current.where(F.col("review_id").isNotNull() & F.col("review_text").isNotNull() & (low | high))
-    found = F.regexp_extract_all("norm_text", F.lit(f"({WORD})"), F.lit(1))
-    texts = with_normalized_text(rated.select("review_id", "review_rating", "review_text"),
-                                 "review_text", "norm_text")
-    split = computed_once(texts, "review_id", low.alias("low"), high.alias("high"), found.alias("words"))
+    split = review_words(current.where(low | high)).select("review_id", low.alias("low"), high.alias("high"), "words")
     starts = F.sequence(F.lit(1), F.size("words") - (words - 1))
     phrases = F.transform(starts, lambda at: F.array_join(F.slice("words", at, words), " "))
     held = (split.where(F.size("words") >= words)
@@ -92,3 +119,8 @@ def release_rating_change_query(spark: SparkSession, tables_dir: str) -> DataFra
 def complaint_phrases_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-word phrases in low-rated and high-rated current reviews."""
     return phrase_counts(load_table(spark, tables_dir, "review_current"))
+
+
+def complaint_themes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes that recur in low-rated current reviews."""
+    return complaint_themes(load_table(spark, tables_dir, "review_current"), f"{new_workspace(spark, 'themes')}/shares")

@@ -58,9 +58,9 @@ def parsed_messages(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     return parse(messages, schema).select("topic", "partition", "offset", "payload", "corrupt")
 
 
-def flat_messages(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
-    """Key as text, then the payload fields as columns; unparseable payloads give NULLs."""
-    return flatten(parse(decode(messages, ("key",)), schema, flag=None))
+def flat_messages(messages: DataFrame, schema=RATING_PLAYSTORE, keep: tuple[str, ...] = ("key",)) -> DataFrame:
+    """Key as text (or the ``keep`` columns), then the payload fields; unparseable payloads give NULLs."""
+    return flatten(parse(decode(messages, ("key",)), schema, flag=None), keep=keep)
 
 
 def legacy_rows(messages: DataFrame) -> DataFrame:

@@ -189,19 +189,27 @@ def topic_publish_stream_query(spark: SparkSession, tables_dir: str) -> DataFram
     return read_topics(spark, REPLY_TOPICS, log=log).select("key", "value", "topic", "headers")
 
 
+STATE_FIELDS = [*RATING_PLAYSTORE.fieldNames(), STAMP]
+
+
+def state_records(rows: DataFrame) -> DataFrame:
+    """Current reviews as keyed JSON records for the state topic."""
+    return rows.select(F.col("review_id").alias("key"), F.to_json(F.struct(*STATE_FIELDS), _JSON_TIME).alias("value"))
+
+
+def parsed_state_records(records: DataFrame) -> DataFrame:
+    """Key and value of state records, then the fields parsed from the value."""
+    schema = T.StructType([*RATING_PLAYSTORE.fields, T.StructField(STAMP, T.TimestampType())])
+    parsed = records.select("key", "value", F.from_json("value", schema, _JSON_TIME).alias("p"))
+    return parsed.select("key", "value", *[F.col(f"p.{f}").alias(f) for f in STATE_FIELDS])
+
+
 def current_state_publish_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every current review as a keyed JSON record and parse the records back."""
-    ws = new_workspace(spark, "state-publish")
-    topic = TopicLog(path=f"{ws}/topic")
-    state_fields = list(RATING_PLAYSTORE.fieldNames()) + [STAMP]
+    topic = TopicLog(path=f"{new_workspace(spark, 'state-publish')}/topic")
     current = load_table(spark, tables_dir, "review_current").where(F.col("review_id").isNotNull())
-    frame = current.select(F.col("review_id").alias("key"),
-                           F.to_json(F.struct(*state_fields), _JSON_TIME).alias("value"))
-    publish(frame, STATE_TOPIC, log=topic)
-    schema = T.StructType(list(RATING_PLAYSTORE.fields) + [T.StructField(STAMP, T.TimestampType())])
-    back = read_topics(spark, [STATE_TOPIC], log=topic)
-    parsed = back.select("key", F.from_json("value", schema, _JSON_TIME).alias("p"))
-    return parsed.select("key", *[F.col(f"p.{f}").alias(f) for f in state_fields])
+    publish(state_records(current), STATE_TOPIC, log=topic)
+    return parsed_state_records(read_topics(spark, [STATE_TOPIC], log=topic)).drop("value")
 
 
 def topic_scan_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ keep a complete table throughout.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,24 @@ from pyspark.sql import types as T
 
 from streamfold.functions.messages import as_text, decode, parse, stamp
 from streamfold.functions.schemas import RATING_PLAYSTORE
+from streamfold.functions.timestamps import utc_date
 from streamfold.operators.versions import number_versions
 from streamfold.plans import jobs
 from streamfold.plans.messages import flat_messages, quarantine_split, raw_messages, review_messages
 from streamfold.plans.reviews import (
-    PAYLOAD_FIELDS, REFRESH_AT, REPLY_TOPIC, REVIEW_KEY, STAMP, VERSION_ORDER, require_columns,
+    PAYLOAD_FIELDS, REFRESH_AT, REPLY_TOPIC, REVIEW_KEY, REVIEW_TOPICS, STAMP, STATE_TOPIC, VERSION_ORDER,
+    latest_reviews, require_columns, state_as_of,
 )
-from streamfold.session import new_workspace
+from streamfold.plans.table_runs import (
+    AVAILABLE_NOW, message_stream_log, parsed_state_records, state_records,
+)
+from streamfold.session import new_workspace, timestamp_literal, utc
+from streamfold.sources.daily import EARLIEST, LATEST, replace_days, scan_days
 from streamfold.sources.tables import (
     COMPACTED_LOAD, DATE_COLUMN, append, load_folder, load_table, scan, table_exists,
     with_load_date, write_new,
 )
-from streamfold.sources.topics import TopicLog
+from streamfold.sources.topics import TopicLog, publish, read_topics
 
 CONTENT = ("key", *PAYLOAD_FIELDS)
 
@@ -155,6 +161,53 @@ def compact_by_load_date(history: DataFrame, output_path: str, fmt: str = "parqu
     return output_path
 
 
+# Retention -----------------------------------------------------------------------------------
+
+def thinned_history(history: DataFrame, until: datetime) -> DataFrame:
+    """The history with the rows loaded up to ``until`` reduced to the current state of that time.
+
+    A review's newest row by then is all that any later refresh needs of them.
+    """
+    later = history.where(F.col(STAMP) > timestamp_literal(until))
+    return state_as_of(history, until).unionByName(later)
+
+
+# Wider payloads ------------------------------------------------------------------------------
+
+#: The review payload with app versions as written and two fields that producers send besides.
+WIDE_PAYLOAD = T.StructType([
+    *[T.StructField(f.name, T.StringType()) if f.name == "author_app_version" else f for f in RATING_PLAYSTORE.fields],
+    T.StructField("lang", T.StringType()), T.StructField("reply_text", T.StringType())])
+
+
+def with_payload(history: DataFrame, payload: T.StructType) -> DataFrame:
+    """History rows with the fields of another payload schema: cast where present, NULL where new."""
+    held = set(history.columns)
+    fields = [(F.col(f.name) if f.name in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in payload.fields]
+    return history.select("key", *fields, STAMP)
+
+
+# Changes of the state ------------------------------------------------------------------------
+
+def state_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """A record for each review whose content differs between two states, as the state topic takes it:
+    its latest new row, or a tombstone if the new state lacks it.
+
+    Content is the distinct combinations of payload fields, compared by digest; stamps and message
+    keys don't count.
+    """
+    digest = F.sha2(F.to_json(F.struct(*PAYLOAD_FIELDS)), 256).alias("content")
+    sides = [rows.where("review_id IS NOT NULL").select("review_id", digest, F.lit(side).alias("is_new"))
+             for side, rows in ((False, old), (True, new))]
+    held = sides[0].unionByName(sides[1]).groupBy("review_id", "content").agg(
+        F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))
+    changed = (held.groupBy("review_id").agg(F.max(F.least("new", F.lit(1)) != F.least("old", F.lit(1))).alias("changed"),
+                                             F.max(F.col("new") > 0).alias("present")).where("changed"))
+    rows = latest_reviews(new).join(changed.where("present").select("review_id"), "review_id", "left_semi")
+    tombstones = changed.where("NOT present").select(F.col("review_id").alias("key"), F.lit(None).cast("string").alias("value"))
+    return state_records(rows).unionByName(tombstones)
+
+
 # Queries over a folder of tables ------------------------------------------------------------
 
 def scd2_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,3 +269,52 @@ def replies_to_current_state_query(spark: SparkSession, tables_dir: str) -> Data
         log_source=TopicLog(path=f"{ws}/topic"), raw_path=f"{ws}/raw", checkpoint=f"{ws}/checkpoint",
         current_path=f"{ws}/current", partitions=6, trigger={"availableNow": True})
     return scan(spark, path)
+
+
+def raw_history_retention_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reduce the raw history up to May 2024 to the state of that time, and read the new table back."""
+    history = load_table(spark, tables_dir, "review_history")
+    path = write_new(thinned_history(history, utc(2024, 5, 1)), f"{new_workspace(spark, 'retention')}/history")
+    return scan(spark, path, schema=history.schema)
+
+
+def raw_table_new_schema_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the raw history to the wider payload schema, ingest the review topics into it, and read it back."""
+    ws = new_workspace(spark, "wider")
+    append(with_payload(load_table(spark, tables_dir, "review_history"), WIDE_PAYLOAD), f"{ws}/history")
+    jobs.ingest(spark, REVIEW_TOPICS, WIDE_PAYLOAD, f"{ws}/history", f"{ws}/checkpoint", at=REFRESH_AT,
+                log_source=message_stream_log(tables_dir), trigger=AVAILABLE_NOW)
+    return scan(spark, f"{ws}/history")
+
+
+def daily_topic_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the main review topic up to May 2024, then both topics from May on, twice; read the table back."""
+    path = f"{new_workspace(spark, 'daily-load')}/history"
+    messages = review_messages(spark, tables_dir).withColumn("load_date", utc_date("timestamp"))
+
+    def load(arrived: DataFrame, first_day: date = EARLIEST, last_day: date = LATEST) -> DataFrame:
+        days = arrived.where(F.col("load_date").between(F.lit(first_day), F.lit(last_day)))
+        rows = flat_messages(days, keep=("key", "load_date")).select("key", *PAYLOAD_FIELDS, "load_date")
+        replace_days(rows, path, first_day, last_day)
+        return rows
+
+    load(messages.where(F.col("topic") == REVIEW_TOPICS[0]), last_day=date(2024, 5, 31))
+    for _ in range(2):
+        rows = load(messages, first_day=date(2024, 5, 1))
+    return scan_days(spark, path, rows.schema)
+
+
+def state_change_feed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the current state without reviews deleted at the source, publish what changed to the state
+    topic, and parse the records back."""
+    ws = new_workspace(spark, "state-feed")
+    root = tables_dir.rstrip("/")
+    old = load_table(spark, tables_dir, "review_current")
+    refreshed = jobs.refresh_current(spark, f"{root}/review_history.parquet", f"{root}/review_current.parquet",
+                                     f"{ws}/refreshed", REVIEW_KEY, VERSION_ORDER, at=REFRESH_AT)
+    kept = without_deleted(scan(spark, refreshed, schema=old.schema), deleted_keys(raw_messages(spark, tables_dir)))
+    new = scan(spark, write_new(kept, f"{ws}/current"), schema=old.schema)
+    topic = TopicLog(path=f"{ws}/topic")
+    publish(state_changes(old, new), STATE_TOPIC, log=topic)
+    records = parsed_state_records(read_topics(spark, [STATE_TOPIC], log=topic))
+    return records.select("key", F.col("value").isNull().alias("deleted"), *PAYLOAD_FIELDS, STAMP)

@@ -6,17 +6,22 @@ group per topic: ten years are 3,650 days or 87,600 hours.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from heapq import heappop, heappush, heappushpop
 from math import inf
 from statistics import median
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.plans.messages import raw_messages
 
+# Daily counts are split inside Python workers; see ``streamfold.functions.text``.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HOUR_SECONDS, DAY_SECONDS = 3_600, 86_400
 
 

@@ -6,17 +6,20 @@ import json
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import date, datetime
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from streamfold.operators.versions import number_versions
-from streamfold.plans import feedback, jobs, upkeep
+from streamfold.plans import feedback, jobs, table_runs, upkeep
 from streamfold.plans.reviews import REVIEW_KEY, VERSION_ORDER, state_as_of
 from streamfold.plans.sqltext import expected_result_sql
 from streamfold.session import new_workspace, utc
+from streamfold.sources.daily import replace_days, scan_days
 from streamfold.sources.tables import append, scan
 from tests import payload_rules as rules
 from tests.compare import assert_same_rows, spark_rows
@@ -26,6 +29,7 @@ SQL_QUERIES = {
     "scd2_history": upkeep.scd2_history_query,
     "deleted_review_purge": upkeep.deleted_review_purge_query,
     "raw_table_compaction": upkeep.raw_table_compaction_query,
+    "raw_history_retention": upkeep.raw_history_retention_query,
 }
 REVIEW_TOPICS = ("reviews.store.v1", "reviews.store.retry")
 
@@ -194,3 +198,130 @@ def test_compacted_history_takes_further_loads(spark, sf_tiny):
         upkeep.compact_by_load_date(back, path)
     state = jobs.refresh_current(spark, path, f"{ws}/current", f"{ws}/next", REVIEW_KEY, VERSION_ORDER)
     assert scan(spark, state).columns == history.columns
+
+
+def low_rated_words(tables_dir):
+    for r in _rows(tables_dir, "review_current"):
+        if r["review_id"] is not None and r["review_text"] is not None and r["review_rating"] in (1, 2):
+            yield r["review_id"], Counter(regex.findall(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*",
+                                                        unicodedata.normalize("NFC", r["review_text"]).lower()))
+
+
+@pytest.mark.parametrize("name", ["sf_small", "odd_dir"])
+def test_themes_explain_complaints(spark, request, name):
+    tables_dir = request.getfixturevalue(name)
+    path = f"{new_workspace(spark, 'shares')}/shares"
+    current = spark.read.parquet(f"{tables_dir}/review_current.parquet")
+    rows = feedback.complaint_themes(current, path).collect()
+    reviews = [(review, words) for review, words in low_rated_words(tables_dir) if words]
+    overall = sum((words for _, words in reviews), Counter())
+    assert {(r.theme, r.word) for r in rows} == {(k, word) for k in range(1, 11) for word in overall}
+    assert min(r.weight for r in rows) > 0
+    weights = {word: np.zeros(10) for word in overall}
+    for r in rows:
+        weights[r.word][r.theme - 1] = r.weight
+    assert np.allclose(sum(weights.values()), 1, atol=1e-6)
+    shares = defaultdict(list)
+    for r in spark.read.parquet(path).collect():
+        shares[r.review_id].append(np.array(r.shares))
+    assert Counter({k: len(v) for k, v in shares.items()}) == Counter(review for review, _ in reviews)
+    total, gain = sum(overall.values()), 0.0
+    for review, words in reviews:
+        best = max(sum(n * np.log(share @ weights[w]) for w, n in words.items()) for share in shares[review])
+        gain += best - sum(n * np.log(overall[w] / total) for w, n in words.items())
+    assert gain / total > 0.6
+
+
+def test_themes_of_equal_and_of_no_input(spark, sf_tiny):
+    current = spark.read.parquet(f"{sf_tiny}/review_current.parquet")
+    ws = new_workspace(spark, "equal-themes")
+    loud = current.withColumn("review_text", F.upper(F.concat(F.lit("... "), "review_text"))).repartition(5)
+    first, second = ({(r.theme, r.word): r.weight for r in feedback.complaint_themes(rows, f"{ws}/{n}").collect()}
+                     for n, rows in enumerate((current, loud)))
+    assert first == pytest.approx(second, abs=1e-6)
+    assert feedback.complaint_themes(current.limit(0), f"{ws}/none").isEmpty()
+
+
+def test_thinned_history_gives_the_same_states(spark, tables):
+    history = spark.read.parquet(f"{tables}/review_history.parquet")
+    thin = upkeep.raw_history_retention_query(spark, tables)
+    assert thin.count() < history.count()
+    for time in (utc(2024, 5, 1), utc(2024, 5, 20), utc(2024, 8, 1)):
+        assert spark_rows(state_as_of(thin, time)) == spark_rows(state_as_of(history, time))
+    assert spark_rows(upkeep.thinned_history(thin, utc(2024, 5, 1))) == spark_rows(thin)
+
+
+def test_history_with_a_wider_payload(spark, tables):
+    wide, expected = upkeep.raw_table_new_schema_query(spark, tables), Counter()
+    names = wide.columns[1:-1]
+    for r in _rows(tables, "review_history"):
+        version = r["author_app_version"]
+        expected[(r["key"], *(str(version) if n == "author_app_version" and version is not None else r.get(n)
+                              for n in names), r["current_timestamp"].replace(tzinfo=None))] += 1
+    for r in _review_messages(tables):
+        obj, fields = (rules.load_object(r["value"].decode()) if r["value"] else None) or {}, rules.parse_value(r["value"])[0]
+        texts = {n: v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+                 for n, v in obj.items()}
+        values = dict(zip((n for n, _ in rules.FIELDS), fields or [None] * 7, strict=True))
+        values |= {n: texts.get(n) for n in ("author_app_version", "lang", "reply_text")}
+        expected[(r["key"].decode() if r["key"] is not None else None, *(values[n] for n in names),
+                  datetime(2024, 7, 20))] += 1
+    found = Counter()
+    for row, count in spark_rows(wide).items():
+        found[(*row[:-1], row[-1].replace(tzinfo=None))] += count
+    assert found == expected
+    again = upkeep.with_payload(wide, upkeep.WIDE_PAYLOAD)
+    assert again.schema.simpleString() == wide.schema.simpleString() and spark_rows(again) == spark_rows(wide)
+
+
+def test_days_loaded_again(spark, tables):
+    expected = Counter()
+    for r in _review_messages(tables):
+        day = r["timestamp"].date()
+        if day >= date(2024, 5, 1) or r["topic"] == REVIEW_TOPICS[0]:
+            expected[(r["key"].decode() if r["key"] is not None else None,
+                      *(rules.parse_value(r["value"])[0] or [None] * 7), day)] += 1
+    assert spark_rows(upkeep.daily_topic_load_query(spark, tables)) == expected
+
+
+def test_replaced_days(spark):
+    path = f"{new_workspace(spark, 'days')}/table"
+    def rows(*days):
+        return spark.createDataFrame([(n, date(2024, 5, day)) for n, day in days], "n int, load_date date")
+    def held():
+        return sorted((r.n, r.load_date.day) for r in scan_days(spark, path, rows((0, 1)).schema).collect())
+    replace_days(rows((1, 1), (2, 2), (3, 3)), path)
+    replace_days(rows((4, 3)), path, date(2024, 5, 2), date(2024, 5, 3))
+    assert held() == [(1, 1), (4, 3)]
+    with pytest.raises(Exception, match="not of the days"):
+        replace_days(rows((5, 1), (6, 4)), path, date(2024, 5, 1), date(2024, 5, 1))
+    assert held() == [(1, 1), (4, 3)]
+    replace_days(rows((7, 1)).limit(0), path, date(2024, 5, 1), date(2024, 5, 1))
+    assert held() == [(4, 3)]
+
+
+def test_state_feed_holds_what_changed(spark, tables):
+    fields = ("review_id", "author_name", "review_text", "review_rating", "review_likes", "author_app_version",
+              "review_timestamp")
+    def contents(rows):
+        found = defaultdict(set)
+        for r in rows:
+            if r["review_id"] is not None:
+                found[r["review_id"]].add(tuple(r[f] for f in fields))
+        return found
+    last = {}
+    for r in _rows(tables, "review_messages"):
+        if r["key"] is not None:
+            place = (r["timestamp"], r["topic"], r["partition"], r["offset"])
+            last[r["key"].decode()] = max(last.get(r["key"].decode(), (place, False)), (place, r["value"] is None))
+    gone = {key for key, (_, deleted) in last.items() if deleted}
+    refreshed = [r.asDict() for r in table_runs.silver_refresh_query(spark, tables).collect()]
+    old = contents(_rows(tables, "review_current"))
+    new = contents(r for r in refreshed if r["review_id"] not in gone and r["key"] not in gone)
+    found = {r.key: r for r in upkeep.state_change_feed_query(spark, tables).collect()}
+    assert found.keys() == {k for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    for key, row in found.items():
+        assert row.deleted == (key not in new)
+        assert tuple(row[f] for f in fields) in new.get(key, {(None,) * 7})
+    current = spark.read.parquet(f"{tables}/review_current.parquet")
+    assert upkeep.state_changes(current, current).isEmpty()
