@@ -9,9 +9,10 @@ trained on labelled pages and decoded by Viterbi.
 from __future__ import annotations
 
 import html
+import itertools
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,11 @@ from pyspark.sql import Column
 from streamfold.llm.page_layouts import labelled_pages
 from streamfold.llm.texts import column_of
 
+#: A name with its value, if any. Only a quote right after the equals sign opens a quoted value.
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 #: Comments, declarations, and tags with their attributes; anything else is text.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+[^>]*)(?:>|\Z)", re.S)
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is not page text.
@@ -46,25 +49,34 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 MAIN, REST = 1, 0
 
 
+class Element:
+    """An open element: its names (tag, classes, ids), those of them that no element around it has,
+    and the element around it. Blocks share elements, so a deep page costs no more than a flat one."""
+
+    __slots__ = ("tag", "names", "new", "parent", "sums")
+
+    def __init__(self, tag: str, attributes: str, parent: Element | None, around: Counter):
+        names = {tag}
+        for match in NAMES.finditer(attributes) if "=" in attributes else ():
+            names.update(part.lower() for part in NAME_PART.findall(match[match.lastindex]))
+        self.tag, self.names, self.parent = tag, tuple(sorted(names)), parent
+        self.new = tuple(name for name in self.names if not around[name])
+        self.sums: tuple[float, float] | None = None
+
+
 class Block(NamedTuple):
-    """A leaf block: its text, the characters of it in links, and its ancestors' names."""
+    """A leaf block: its text, the characters of it in links, and the innermost element around it."""
 
     text: str
     linked: int
-    ancestors: tuple[str, ...]
-
-
-@dataclass
-class Element:
-    tag: str
-    names: tuple[str, ...]
+    inside: Element | None
 
 
-def _element(tag: str, attributes: str) -> Element:
-    names = {tag}
-    for match in NAMES.finditer(attributes) if "=" in attributes else ():
-        names.update(part.lower() for part in NAME_PART.findall(match[match.lastindex]))
-    return Element(tag, tuple(sorted(names)))
+def enclosing(element: Element | None) -> Iterator[Element]:
+    """The element and those around it, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
 
 
 def leaf_blocks(page: str) -> list[Block]:
@@ -75,6 +87,8 @@ def leaf_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     stack: list[Element] = []
+    open_tags: Counter = Counter()
+    open_names: Counter = Counter()
     pieces: list[str] = []
     linked = links = 0
     closed = False
@@ -83,11 +97,16 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
         if text:
-            names = tuple(name for element in stack for name in element.names)
-            blocks.append(Block(text, min(linked, len(text)), names))
+            blocks.append(Block(text, min(linked, len(text)), stack[-1] if stack else None))
         pieces.clear()
         linked = 0
 
+    def leave() -> str:
+        element = stack.pop()
+        open_tags[element.tag] -= 1
+        open_names.subtract(element.names)
+        return element.tag
+
     end = 0
     while match := MARKUP.search(page, end):
         pieces.append(page[end:match.start()])
@@ -113,26 +132,27 @@ def leaf_blocks(page: str) -> list[Block]:
         else:
             close_block()
             if closing:
-                at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), None)
-                if at is not None:
-                    del stack[at:]
+                while open_tags[tag] and leave() != tag:
+                    pass
             elif tag not in VOID and tag != HEAD:
                 if tag in SELF_CLOSING and stack and stack[-1].tag == tag:
-                    stack.pop()
-                stack.append(_element(tag, match[3]))
+                    leave()
+                stack.append(Element(tag, match[3], stack[-1] if stack else None, open_names))
+                open_tags[tag] += 1
+                open_names.update(stack[-1].names)
     pieces.append(page[end:])
     close_block()
     return blocks
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """Names of the features that hold for each block."""
+def own_features(blocks: list[Block]) -> list[list[str]]:
+    """Names of the features that hold for each block, but for those of all elements around it."""
     features = []
     for block in blocks:
         size = len(block.text)
         share = block.linked / size
-        own = [f"in:{name}" for name in set(block.ancestors)]
-        own += [f"near:{name}" for name in set(block.ancestors[-4:])]
+        nearest = itertools.chain.from_iterable(reversed(element.names) for element in enclosing(block.inside))
+        own = [f"near:{name}" for name in set(itertools.islice(nearest, 4))]
         own += ["always", f"length:{min(size, 2000).bit_length()}",
                 f"linked:{'all' if share > 0.8 else 'some' if share > 0.3 else 'few'}",
                 f"ends:{'sentence' if block.text[-1] in '.!?…。' else 'open'}",
@@ -141,6 +161,12 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return features
 
 
+def block_features(blocks: list[Block]) -> list[list[str]]:
+    """Names of all features that hold for each block."""
+    return [own + [f"in:{name}" for element in enclosing(block.inside) for name in element.new]
+            for block, own in zip(blocks, own_features(blocks), strict=True)]
+
+
 class PageLabeller:
     """A linear-chain conditional random field with two labels."""
 
@@ -148,10 +174,26 @@ class PageLabeller:
         self.weights = weights
         self.steps = steps
 
+    def total(self, features: Iterable[str], start: tuple[float, float] = (0.0, 0.0)) -> tuple[float, float]:
+        """Weights of the features for each label, added to ``start``."""
+        rest, main = start
+        for name in features:
+            as_rest, as_main = self.weights.get(name, (0.0, 0.0))
+            rest, main = rest + as_rest, main + as_main
+        return rest, main
+
+    def around(self, element: Element | None) -> tuple[float, float]:
+        """Weights of all elements around a block; each element's sum is worked out once."""
+        unknown = list(itertools.takewhile(lambda outer: outer.sums is None, enclosing(element)))
+        for outer in reversed(unknown):
+            before = outer.parent.sums if outer.parent else (0.0, 0.0)
+            outer.sums = self.total((f"in:{name}" for name in outer.new), before)
+        return element.sums if element else (0.0, 0.0)
+
     def labels(self, blocks: list[Block]) -> list[int]:
         """The likeliest sequence of labels, by Viterbi."""
-        scores = [tuple(map(sum, zip(*[self.weights.get(name, (0.0, 0.0)) for name in own],
-                                     strict=True))) for own in block_features(blocks)]
+        scores = [self.total(own, self.around(block.inside))
+                  for block, own in zip(blocks, own_features(blocks), strict=True)]
         (rest_rest, rest_main), (main_rest, main_main) = self.steps.tolist()
         rest = main = 0.0
         came: list[tuple[int, int]] = []

@@ -94,21 +94,43 @@ def best_of_block(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray,
     return tuple(np.concatenate(column) for column in zip(*taken, strict=True))
 
 
+def merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` best among the winners of several blocks."""
+    query, ids, scores = (np.concatenate(column) for column in zip(*parts, strict=True))
+    order = np.lexsort((ids, -scores, query))
+    query = query[order]
+    begins = np.flatnonzero(np.diff(query, prepend=query[:1] - 1))
+    rank = np.arange(len(query)) - np.repeat(begins, np.diff(begins, append=len(query)))
+    best = order[rank < k]
+    return query[rank < k], ids[best], scores[best]
+
+
 def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Scores one pair of blocks per row."""
+    """Scores one pair of blocks per row; winners of rows in a row with the same queries are merged."""
 
     def matrix(ids: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
         numbers = np.frombuffer(ids, "<i8")
         return numbers, np.frombuffer(weights, "<i8").reshape(len(numbers), -1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, best = None, None
         for batch in batches:
             for row in range(len(batch)):
-                asked, queries = matrix(*(batch[c][row].as_py() for c in ("query_ids", "query_weights")))
+                block = batch["query_ids"][row].as_py()
+                asked, queries = matrix(block, batch["query_weights"][row].as_py())
                 ids, candidates = matrix(*(batch[c][row].as_py() for c in ("ids", "weights")))
                 found = best_of_block(asked, ids, accumulate(queries, candidates), k)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found],
-                                                 ["query_id", "id", "score"])
+                if current == block:
+                    best = merged([best, found], k)
+                    continue
+                if current is not None:
+                    yield winners(best)
+                current, best = block, found
+        if current is not None:
+            yield winners(best)
+
+    def winners(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["query_id", "id", "score"])
 
     return run
 
@@ -135,7 +157,8 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, id_col: str = "vec_id",
     asked = (usable(queries).dropDuplicates(["id"]).mapInArrow(_pack(QUERY_BLOCK), BLOCK_TYPE)
              .select(F.col("ids").alias("query_ids"), F.col("weights").alias("query_weights"),
                      F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("place")))
-    found = (candidates.withColumn("place", place).join(asked, "place").drop("place")
+    # With the queries first, a task meets all its candidates for one block of queries in a row.
+    found = (asked.join(candidates.withColumn("place", place), "place").drop("place")
              .mapInArrow(_search(k), "query_id long, id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -8,6 +8,7 @@ squared fills only grows, and the emptiest sequences run out of pieces and vanis
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,15 +88,11 @@ def trade(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[lis
                 continue
             for item in bins[k]:
                 pool.remove(size[item], item)
-            while fill[k] < capacity and (found := _best_trade(bins[k], size, capacity - fill[k], pool)):
-                given, length = found
-                taken = pool.by_length[length][-1]
+            while fill[k] < capacity and (found := _best_trade(k, bins[k], size, fill, capacity, pool, owner)):
+                given, taken = found
                 giver = owner[taken]
-                gain = length - sum(size[item] for item in given)
-                # Filling a bin from one that is fuller would undo earlier gains.
-                if fill[giver] > fill[k] + gain:
-                    break
-                pool.remove(length, taken)
+                gain = size[taken] - sum(size[item] for item in given)
+                pool.remove(size[taken], taken)
                 bins[giver].remove(taken)
                 bins[k].append(taken)
                 for item in given:
@@ -109,20 +106,36 @@ def trade(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[lis
     return [own for own in bins if own]
 
 
-def _best_trade(own: list[int], size: list[int], room: int,
-                pool: LengthIndex) -> tuple[list[int], int] | None:
-    """The pieces to give and the length to take that fill most of a bin's room, if any fits."""
+def _offers(own: list[int], size: list[int]) -> list[tuple[int, list[int]]]:
+    """What a bin can give up for a longer piece: nothing, one piece or two, one offer for each
+    combination of lengths, with their total length."""
+    pieces = {size[item]: item for item in own}
+    twice = {size[item]: item for item in own if pieces[size[item]] != item}
+    one = [(length, [item]) for length, item in pieces.items()]
+    two = [(a + b, [first, second]) for (a, first), (b, second) in itertools.combinations(pieces.items(), 2)]
+    return [(0, []), *one, *two, *((2 * length, [pieces[length], item]) for length, item in twice.items())]
+
+
+def _best_trade(bin_: int, own: list[int], size: list[int], fill: list[int], capacity: int,
+                pool: LengthIndex, owner: dict[int, int]) -> tuple[list[int], int] | None:
+    """The pieces to give and the piece to take that fill most of a bin's room, if any fits.
+
+    The giver must hold less than the bin then does: filling a bin from a fuller one would undo
+    earlier gains.
+    """
+    room = capacity - fill[bin_]
     best, best_gain = None, 0
-    shortest = sorted(own, key=size.__getitem__)[:8]
-    offers = [[], *[[item] for item in own],
-              *[[a, b] for i, a in enumerate(shortest) for b in shortest[i + 1:]]]
-    for given in offers:
-        freed = sum(size[item] for item in given)
-        length = pool.longest_in(freed + 1, freed + room)
-        if length - freed > best_gain:
-            best, best_gain = (given, length), length - freed
-            if best_gain == room:
+    for freed, given in _offers(own, size):
+        length = pool.longest_in(freed + best_gain + 1, freed + room)
+        while length >= 0:
+            # Of pieces this long, the one in the emptiest bin, so that bin runs out of pieces first.
+            taken = min(pool.by_length[length], key=lambda item: fill[owner[item]])
+            if fill[owner[taken]] < fill[bin_] + length - freed:
+                best, best_gain = (given, taken), length - freed
                 break
+            length = pool.longest_in(freed + best_gain + 1, length - 1)
+        if best_gain == room:
+            break
     return best
 
 

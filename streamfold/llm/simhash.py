@@ -4,7 +4,8 @@ Fingerprints are compared in tiles, a whole tile against another at once with ex
 bit counts. Two fingerprints within ``radius`` bits agree on at least one of ``radius + 1`` parts
 of their bits, so the rows are first dealt out by each part in turn and only tiles that share a
 value of it meet; inside, rows are ordered by population count, and tile pairs whose counts
-differ by more than the radius are skipped. Neither step can lose a pair.
+differ by more than the radius are skipped. Neither step can lose a pair. A value that very many
+fingerprints share is cut into blocks, and each two of them meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from streamfold.llm.texts import column_of
 
 SEED = 42
 TILE = 256
+#: More fingerprints than this that share a value are cut into blocks of about this size.
+MOST_TOGETHER = 20_000
+PAIR_BASE = 100_000
 LOWER_ASCII = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -87,17 +91,38 @@ def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     return np.stack([both[group[moved]], both[moved]], axis=1)
 
 
+def dealt_parts(prints: DataFrame, radius: int, most: int = MOST_TOGETHER) -> DataFrame:
+    """Every fingerprint once for each part of its bits, as ``part``, ``value``, ``block`` and ``bits``.
+
+    Fingerprints that meet have all three equal. A value that more than ``most`` fingerprints share
+    is cut into blocks, and each two blocks meet in a task of their own; a row then goes to one task
+    for each block.
+    """
+    bits = F.col("bits")
+    parts = F.array(*[F.struct(F.lit(part).alias("part"), part_of(bits, part, radius + 1).alias("value"))
+                      for part in range(radius + 1)])
+    rows = prints.select("bits", F.explode(parts).alias("at")).select("bits", "at.*")
+    large = (rows.groupBy("part", "value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > most)
+             .select("part", "value", F.ceil(F.col("rows") / most).cast("long").alias("blocks")))
+    own = F.pmod(F.xxhash64("bits"), F.col("blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                        lambda other: F.greatest(own, other) * PAIR_BASE + F.least(own, other))
+    return (rows.join(large, ["part", "value"], "left")
+            .select("part", "value", "bits", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long")))
+                                                       .otherwise(pairs)).alias("block")))
+
+
 def _links_of_partition(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compares the tiles of one partition, sorted by (part, value, population count).
+    """Compares the tiles of one partition, sorted by (part, value, block, population count).
 
     Of earlier tiles only those are kept that end in the current tile's value and whose counts
     are still within the radius.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_tiles: list[tuple[tuple[int, int], int, np.ndarray]] = []
+        open_tiles: list[tuple[tuple[int, ...], int, np.ndarray]] = []
         for batch in batches:
-            keys = np.stack([batch["part"].to_numpy(), batch["value"].to_numpy()], axis=1)
+            keys = np.stack([batch[name].to_numpy() for name in ("part", "value", "block")], axis=1)
             bits = batch["bits"].to_numpy().view(np.uint64)
             counts = np.bitwise_count(bits)
             links = []
@@ -124,14 +149,9 @@ def _links_of_partition(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def close_fingerprints(prints: DataFrame, bits_col: str, radius: int) -> DataFrame:
     """Links ``a``-``b`` that connect all fingerprints which pairs within ``radius`` bits connect."""
-    bits = F.col("bits")
-    parts = F.array(*[F.struct(F.lit(part).alias("part"),
-                               part_of(bits, part, radius + 1).alias("value"))
-                      for part in range(radius + 1)])
-    dealt = (prints.select(F.col(bits_col).alias("bits")).where("bits IS NOT NULL").distinct()
-             .select("bits", F.explode(parts).alias("at")).select("bits", "at.*")
-             .repartition("part", "value")
-             .sortWithinPartitions("part", "value", F.bit_count("bits"), "bits"))
+    distinct = prints.select(F.col(bits_col).alias("bits")).where("bits IS NOT NULL").distinct()
+    dealt = (dealt_parts(distinct, radius).repartition("part", "value", "block")
+             .sortWithinPartitions("part", "value", "block", F.bit_count("bits"), "bits"))
     return dealt.mapInArrow(_links_of_partition(radius), "a long, b long")
 
 

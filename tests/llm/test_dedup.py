@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from streamfold.llm import simhash
 from streamfold.llm.components import link_roots
 from streamfold.llm.exact_dedup import drop_exact_copies, mark_exact_copies
-from streamfold.llm.simhash import (TILE, close_fingerprints, drop_near_copies, fingerprint,
+from streamfold.llm.simhash import (TILE, close_fingerprints, dealt_parts, drop_near_copies, fingerprint,
                                     near_duplicate_groups, tile_links)
 
 # Made up for the test: copies that differ in white space, empty and null texts, repeated rows.
@@ -144,3 +145,28 @@ def test_near_copies_match_brute_force(spark):
     kept = drop_near_copies(table.withColumn("bits", F.lit(1))).collect()
     assert len(kept) == len(grouped(near))
     assert {r.doc_id for r in kept} == set(expected.values())
+
+
+def test_values_shared_by_many_fingerprints_lose_no_link(spark):
+    rng = np.random.default_rng(6)
+    # All share their lower half, so two of the four parts bring every fingerprint together.
+    seeds = rng.integers(0, 1 << 31, 150, dtype=np.int64)
+    flips = np.int64(1) << rng.integers(0, 31, (150, 3)).astype(np.int64)
+    near = np.concatenate([seeds, seeds ^ flips[:, 0], seeds ^ flips[:, 0] ^ flips[:, 1] ^ flips[:, 2]])
+    bits = np.unique((near << 32) | 12345)
+    links = {frozenset((a, b)) for k, a in enumerate(bits) for b in bits[k + 1:] if int(a ^ b).bit_count() <= 3}
+    table = spark.createDataFrame([(int(b),) for b in bits], "bits bigint")
+    dealt = dealt_parts(table, 3, most=40).collect()
+    tasks = {}
+    for row in dealt:
+        tasks.setdefault((row.part, row.value, row.block), set()).add(row.bits)
+    assert max(map(len, tasks.values())) < 130
+    assert all(any(link <= task for task in tasks.values()) for link in links) and links
+
+
+def test_near_copies_in_split_groups(spark, monkeypatch):
+    texts = [f"alpha beta gamma delta {n} " + "word " * 200 for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    whole = {row.doc_id: row.component_id for row in near_duplicate_groups(docs).collect()}
+    monkeypatch.setattr(simhash.dealt_parts, "__defaults__", (5,))
+    assert {row.doc_id: row.component_id for row in near_duplicate_groups(docs).collect()} == whole

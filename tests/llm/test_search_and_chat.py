@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamfold.llm.chat import perspectives
-from streamfold.llm.nearest import exact_top_k
+from streamfold.llm.nearest import best_of_block, exact_top_k, merged
 
 VECTORS = "vec_id long, embedding array<float>, score int"
 
@@ -112,3 +112,13 @@ def test_parts_follow_positions_and_keep_all_speakers_and_the_narrator(spark):
     last = got[1, 2, "cy"]
     assert [last.text[m.start:m.start + m.length] for m in last["mask"]] == ["t8<|im_end|>"]
     assert got[2, 0, "ann"].turns == 2
+
+
+def test_merged_winners_equal_those_of_one_block():
+    rng = np.random.default_rng(9)
+    queries, ids = np.arange(5), np.arange(100)
+    scores = rng.integers(0, 12, (5, 100))
+    parts = [best_of_block(queries, ids[k:k + 17], scores[:, k:k + 17], 10) for k in range(0, 100, 17)]
+    whole = best_of_block(queries, ids, scores, 10)
+    for part, column in zip(merged(parts, 10), whole, strict=True):
+        assert part.tolist() == column.tolist()
