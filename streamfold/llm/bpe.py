@@ -2,9 +2,10 @@
 
 Whether a merge takes place depends on the symbols to its right only through a chain of merges
 of ever better rank, so a merge list has a finite *sufficient lookahead*: once that many symbols
-have followed a token, no continuation can change it. The encoder emits a word's tokens as soon
-as they are stable and keeps only the unstable tail, whatever the length of the word. The
-decoder turns ids into text and holds back no more than the bytes of one unfinished character.
+have followed a token, no continuation can change it. Mostly far fewer settle it: the encoder knows
+the last token of every beginning of a word, and once all tokens that may still come would follow
+the same earlier ones, those are emitted. So it keeps only the unstable tail, whatever the length
+of the word. The decoder turns ids into text and holds back no more than the bytes of one unfinished character.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from streamfold.llm.texts import blocks
 VISIBLE = re.compile(r"[\S\x1c-\x1f]+")
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 REMEMBERED = 300_000
+REMEMBERED_MOVES = 1_000_000
 ENCODED_TYPE = "struct<ids: array<int>, decoded: string>"
 DECODE_STEP = 4096
 
@@ -67,6 +70,20 @@ def sufficient_lookahead(merges: list[tuple[str, str]], word_end: str) -> int:
     return lookahead
 
 
+class Tail(NamedTuple):
+    """What is not settled yet of a word: a state of the encoder.
+
+    ``growing`` holds beginnings of tokens that may still grow, oldest first, each with the number of
+    symbols before it. For each symbol, ``tokens`` and ``begins`` hold the last token up to it and
+    how many symbols come before that token. ``before`` is the last settled token, or -1.
+    """
+
+    growing: tuple[tuple[int, int], ...] = ()
+    tokens: tuple[int, ...] = ()
+    begins: tuple[int, ...] = ()
+    before: int = -1
+
+
 class StreamingEncoder:
     """Encodes texts with a word-level BPE file: canonical composition, lower case, word ends."""
 
@@ -76,16 +93,29 @@ class StreamingEncoder:
         word_end: str = model["end_of_word_suffix"] or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.lookahead = sufficient_lookahead(merges, word_end)
-        #: For two neighbouring ids, as one number: the merge's rank and, below it, its result.
         self.width = max(ids.values()) + 1
-        self.never = len(merges) * self.width
-        self.results: dict[int, int] = {}
-        for rank, (left, right) in enumerate(merges):
-            self.results.setdefault(ids[left] * self.width + ids[right],
-                                    rank * self.width + ids[left + right])
-        self.sizes = {i: len(token.removesuffix(word_end)) for token, i in ids.items()}
+        #: The rank of the merge of two neighbouring ids, as one number.
+        self.ranks: dict[int, int] = {}
+        #: The rank of the merge that makes a token, and the two tokens it joins; symbols have none.
+        self.made = [-1] * self.width
+        self.parts = [(i, i) for i in range(self.width)]
         self.inner = [ids[letter] for letter in byte_letters()]
         self.last = [ids[letter + word_end] for letter in byte_letters()]
+        made = [*self.inner, *self.last]
+        for rank, (left, right) in enumerate(merges):
+            pair, token = (ids[left], ids[right]), ids[left + right]
+            self.ranks.setdefault(pair[0] * self.width + pair[1], rank)
+            # A token that better merges always take apart is never made.
+            if self.made[token] < 0 and self.stay_apart(*pair, until=rank):
+                self.made[token], self.parts[token] = rank, pair
+                made.append(token)
+        self._build_tree(made)
+        self.final = frozenset(self.last)
+        self.states: list[Tail]
+        self.numbers: dict[Tail, int]
+        #: For a state and symbol, as one number: the next state and the tokens this settles.
+        self.moves: dict[int, tuple[int, tuple[int, ...]]]
+        self._forget()
         self.pattern = regex.compile(WORD_PATTERN)
         special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.special = {text: np.int32(i).tobytes() for text, i in special.items()}
@@ -93,47 +123,133 @@ class StreamingEncoder:
         self._chunks: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
-    def merge(self, ids: list[int]) -> list[int]:
-        """Merges a run of ids with nothing around it, in place: best rank first, then leftmost."""
-        width, never, result = self.width, self.never, self.results.get
-        found = [result(left * width + right, never) for left, right in zip(ids, ids[1:])]
-        while found and (best := min(found)) < never:
-            at = found.index(best)
-            merged = ids[at] = best % width
-            del ids[at + 1], found[at]
-            if at:
-                found[at - 1] = result(ids[at - 1] * width + merged, never)
-            if at < len(found):
-                found[at] = result(merged * width + ids[at + 1], never)
-        return ids
+    def _build_tree(self, tokens: list[int]) -> None:
+        """Steps from the beginnings of tokens, symbol by symbol, and the token that each one spells."""
+        self.steps: dict[int, int] = {}
+        self.spelled = [-1]
+        for token in tokens:
+            node, rest = 0, [token]
+            while rest:
+                part = rest.pop()
+                if self.made[part] >= 0:
+                    rest += reversed(self.parts[part])
+                    continue
+                key = node * self.width + part
+                node = self.steps.get(key, 0)
+                if not node:
+                    node = self.steps[key] = len(self.spelled)
+                    self.spelled.append(-1)
+            self.spelled[node] = token
+
+    def stay_apart(self, left: int, right: int, until: int = 1 << 60) -> bool:
+        """Whether two neighbouring tokens come about without a merge across their border.
+
+        Merges take place in order of rank. Going back from the finished tokens, the one made last
+        is taken apart; the parts then at the border must not merge before it was made. Of equal
+        merges the leftmost comes first.
+        """
+        ranks, made, width = self.ranks, self.made, self.width
+        while ranks.get(left * width + right, until) >= until:
+            if made[left] > made[right]:
+                until, left = made[left], self.parts[left][1]
+            elif made[right] >= 0:
+                until, right = made[right] + 1, self.parts[right][0]
+            else:
+                return True
+        return False
 
     def stable_tokens(self, symbols: Iterable[int]) -> Iterator[int]:
-        """Tokens of one word of any length, each emitted once nothing to come can change it.
+        """Tokens of a word of any length, each emitted once nothing to come can change it.
 
-        Tokens that are settled split the word, so the rest goes on as a word of its own.
+        All that is kept between symbols is the state the word so far has led to.
         """
-        window: list[int] = []
+        state = 0
         for symbol in symbols:
-            window.append(symbol)
-            if len(window) >= 4 * self.lookahead:
-                settled = len(window) - self.lookahead
-                end = 0
-                for token in self.merge(window.copy()):
-                    if end + self.sizes[token] > settled:
-                        break
-                    end += self.sizes[token]
-                    yield token
-                del window[:end]
-        yield from self.merge(window)
+            state, settled = self.moves.get(state + symbol) or self._move(state, symbol)
+            yield from settled
+
+    def _move(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
+        """Works out, and remembers, where a symbol leads from a state and which tokens it settles."""
+        following, settled = self._follow(self.states[state // self.width], symbol)
+        if len(self.moves) >= REMEMBERED_MOVES:
+            self._forget()
+            return self._number(following), settled
+        step = self.moves[state + symbol] = self._number(following), settled
+        return step
+
+    def _number(self, tail: Tail) -> int:
+        """The number of a state, a multiple of ``width`` so that a symbol can be added to it."""
+        found = self.numbers.get(tail)
+        if found is None:
+            found = self.numbers[tail] = len(self.states) * self.width
+            self.states.append(tail)
+        return found
+
+    def _forget(self) -> None:
+        self.states, self.numbers, self.moves = [Tail()], {Tail(): 0}, {}
+
+    def _follow(self, state: Tail, symbol: int) -> tuple[Tail, tuple[int, ...]]:
+        """The tail after one more symbol, and the tokens that are settled by it.
+
+        A token follows those of the text before it, so the last token of every beginning of the
+        word is all there is to know: the one that stays apart from the last token before it.
+        """
+        size = len(state.tokens)
+        still, last = [], None
+        for node, start in (*state.growing, (0, size)):
+            node = self.steps.get(node * self.width + symbol)
+            if node is None:
+                continue
+            still.append((node, start))
+            token = self.spelled[node]
+            if token >= 0 and last is None:
+                previous = state.tokens[start - 1] if start else state.before
+                if previous < 0 or self.stay_apart(previous, token):
+                    last = token, start
+        tokens, begins = (*state.tokens, last[0]), (*state.begins, last[1])
+        if symbol in self.final:
+            return Tail(), self._chain(tokens, begins, size + 1)
+        # What comes next begins where a token is growing, or after this symbol; only the tokens that
+        # lead up to one of these places can still be emitted.
+        places = {start for _, start in still} | {size + 1}
+        settled = self._shared(places, begins)
+        before = (tokens[settled - 1] if settled else state.before) if settled in places else -1
+        leading = set()
+        for place in places:
+            while place > settled and place not in leading:
+                leading.add(place)
+                place = begins[place - 1]
+        kept = [(tokens[k - 1], begins[k - 1] - settled) if k in leading else (-1, 0)
+                for k in range(settled + 1, size + 2)]
+        return (Tail(tuple((node, start - settled) for node, start in still),
+                     tuple(token for token, _ in kept), tuple(start for _, start in kept), before),
+                self._chain(tokens, begins, settled))
+
+    @staticmethod
+    def _shared(places: set[int], begins: tuple[int, ...]) -> int:
+        """The last place that the tokens up to each of the given places have in common as a border."""
+        ends = set(places)
+        while len(ends) > 1:
+            furthest = max(ends)
+            ends.remove(furthest)
+            ends.add(begins[furthest - 1])
+        return ends.pop()
+
+    @staticmethod
+    def _chain(tokens: tuple[int, ...], begins: tuple[int, ...], end: int) -> tuple[int, ...]:
+        """The tokens up to a place, in order."""
+        found = []
+        while end > 0:
+            found.append(tokens[end - 1])
+            end = begins[end - 1]
+        return tuple(reversed(found))
 
     def _word(self, word: str) -> bytes:
         """Ids of one word, as little-endian 32-bit integers."""
         data = word.encode("utf-8", "replace")
         symbols = [self.inner[byte] for byte in data]
         symbols[-1] = self.last[data[-1]]
-        # A word shorter than the lookahead is complete before any token could be emitted.
-        ids = (self.merge(symbols) if len(symbols) <= self.lookahead
-               else [*self.stable_tokens(symbols)])
+        ids = [*self.stable_tokens(symbols)]
         return struct.pack(f"<{len(ids)}i", *ids)
 
     def _chunk(self, chunk: str) -> bytes:
