@@ -243,12 +243,6 @@ def review_version_counts_query(spark: SparkSession, tables_dir: str) -> DataFra
     return version_counts(_history(spark, tables_dir))
 
 
-def silver_row_validation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw history rows with the reason each would be rejected before a refresh."""
-    return validate_rows(_history(spark, tables_dir)).select(
-        "key", "review_id", "review_rating", STAMP, "reason")
-
-
 def load_delay_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far loaded history rows trail their review time, per day of load."""
     return load_delays(_history(spark, tables_dir))
