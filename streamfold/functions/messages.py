@@ -84,7 +84,8 @@ class PayloadReader:
         whole = T.StructType([T.StructField(MARK, elements), T.StructField(bad, T.StringType())])
         text = as_text(source)
         marked = F.concat(F.lit(f'{{"{MARK}":['), text, F.lit(f',{{"{MARK}":1}}]}}'))
-        self.rows = df.withColumn(raw, F.from_json(marked, whole, {**(options or {}), "columnNameOfCorruptRecord": bad}))
+        reader_options = {**(options or {}), "columnNameOfCorruptRecord": bad}
+        self.rows = df.withColumn(raw, F.from_json(marked, whole, reader_options))
         found = F.col(f"{raw}.{MARK}")
         payload = F.get(found, F.lit(0))
         self.blank = text.isNull() | (text == "")

@@ -77,7 +77,8 @@ def learn_themes(words: DataFrame, themes: int = 10, rounds: int = 10, steps: in
             own = F.col("amount")[k] / F.lit(sums[k]) if sums[k] else overall
             return (1 - BACKGROUND) * own + BACKGROUND * overall
 
-        return amounts.join(totals, "word").select("word", F.array(*[weight(k) for k in range(themes)]).alias("weights"))
+        weights = F.array(*[weight(k) for k in range(themes)]).alias("weights")
+        return amounts.join(totals, "word").select("word", weights)
 
     chance = [F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1 << 20)) / F.lit(float(1 << 20)) for k in range(themes)]
     weights = stored(scaled(totals.select("word", F.array(*[F.col("count") * F.pow(F.lit(10.0), c) for c in chance])

@@ -15,6 +15,10 @@ from streamfold.session import new_workspace, timestamp_literal
 from streamfold.sources.tables import load_table, scan, write_new
 
 
+#: What a reply's row says of the review version it answered.
+ANSWERED_FIELDS = ("review_text", "review_rating", "review_likes")
+
+
 def reply_rows(outbox: DataFrame) -> DataFrame:
     """``review_id``, ``replied_at`` as a time, ``reply_text`` and ``agent`` of every outbox row."""
     parsed = parse(outbox.select("value"), "review_reply", flag=None)
@@ -53,11 +57,11 @@ def answered_versions(outbox: DataFrame, history: DataFrame) -> DataFrame:
     same = (answered["review_text"].eqNullSafe(F.col("latest.review_text"))
             & answered["review_rating"].eqNullSafe(F.col("latest.review_rating")))
     found = (ordered.where("kind = 1").join(latest, "review_id", "left")
-             .select("review_id", "reply.*", *[answered[c].alias(c) for c in ("review_text", "review_rating", "review_likes")],
+             .select("review_id", "reply.*", *[answered[c].alias(c) for c in ANSWERED_FIELDS],
                      F.when(answered.isNotNull(), ~same).alias("edited_later")))
     others = replies.where(~dated)
     return found.unionByName(others, allowMissingColumns=True).select(
-        "review_id", "replied_at", "reply_text", "agent", "review_text", "review_rating", "review_likes", "edited_later")
+        "review_id", "replied_at", "reply_text", "agent", *ANSWERED_FIELDS, "edited_later")
 
 
 def waiting_curve(current: DataFrame, outbox: DataFrame, as_of: datetime) -> DataFrame:
@@ -90,7 +94,8 @@ def waiting_curve(current: DataFrame, outbox: DataFrame, as_of: datetime) -> Dat
 
 def reply_review_version_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each queued reply with the review version it answered."""
-    return answered_versions(load_table(spark, tables_dir, "reply_outbox"), load_table(spark, tables_dir, "review_history"))
+    return answered_versions(load_table(spark, tables_dir, "reply_outbox"),
+                             load_table(spark, tables_dir, "review_history"))
 
 
 def reply_waiting_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfold.functions.messages import as_text, decode, parse, stamp
+from streamfold.functions.messages import as_text, parse, stamp
 from streamfold.functions.schemas import RATING_PLAYSTORE
 from streamfold.functions.timestamps import utc_date
 from streamfold.operators.versions import number_versions
@@ -201,10 +201,12 @@ def state_changes(old: DataFrame, new: DataFrame) -> DataFrame:
              for side, rows in ((False, old), (True, new))]
     held = sides[0].unionByName(sides[1]).groupBy("review_id", "content").agg(
         F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))
-    changed = (held.groupBy("review_id").agg(F.max(F.least("new", F.lit(1)) != F.least("old", F.lit(1))).alias("changed"),
-                                             F.max(F.col("new") > 0).alias("present")).where("changed"))
+    in_one = (F.col("new") > 0) != (F.col("old") > 0)
+    changed = (held.groupBy("review_id")
+               .agg(F.max(in_one).alias("changed"), F.max(F.col("new") > 0).alias("present")).where("changed"))
     rows = latest_reviews(new).join(changed.where("present").select("review_id"), "review_id", "left_semi")
-    tombstones = changed.where("NOT present").select(F.col("review_id").alias("key"), F.lit(None).cast("string").alias("value"))
+    tombstones = changed.where("NOT present").select(F.col("review_id").alias("key"),
+                                                     F.lit(None).cast("string").alias("value"))
     return state_records(rows).unionByName(tombstones)
 
 

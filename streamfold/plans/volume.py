@@ -114,9 +114,9 @@ def volume_shifts(messages: DataFrame) -> DataFrame:
         days = days.sort_values("period")
         found = pd.DataFrame(steady_periods(days["messages"].tolist()), columns=["first", "last", "typical_messages"])
         start = int(days["period"].iloc[0])
-        return pd.DataFrame({"topic": days["topic"].iloc[0], "first": found["first"] + start, "last": found["last"] + start,
-                             "typical_messages": found["typical_messages"].astype(float),
-                             "change": found["typical_messages"].astype(float).diff()})
+        typical = found["typical_messages"].astype(float)
+        return pd.DataFrame({"topic": days["topic"].iloc[0], "first": found["first"] + start,
+                             "last": found["last"] + start, "typical_messages": typical, "change": typical.diff()})
 
     found = (counts_by_period(messages, DAY_SECONDS).groupBy("topic")
              .applyInPandas(split, "topic string, first int, last int, typical_messages double, change double"))

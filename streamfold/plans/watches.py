@@ -131,7 +131,8 @@ def bursts(messages: DataFrame, minutes: int = 30, least_reviews: int = 3) -> Da
               | (F.col("timestamp") > F.col("previous_timestamp") + F.expr(f"INTERVAL {minutes} MINUTES")))
     marked = _stored(pauses.select("release", "timestamp", F.when(begins, F.col("timestamp")).alias("begun")), "marked")
     grouped = number_versions(marked, ["release"], ["timestamp"], name="place", descending=False,
-                              greatest=("begun",)).select("release", "timestamp", F.col("greatest_begun").alias("started_at"))
+                              greatest=("begun",))
+    grouped = grouped.select("release", "timestamp", F.col("greatest_begun").alias("started_at"))
     reviews = (messages.join(grouped, ["release", "timestamp"]).groupBy("release", "started_at", "review_id")
                .agg(F.max("timestamp").alias("ended_at"), F.max("low").alias("low")))
     return (reviews.groupBy("release", "started_at")
