@@ -32,7 +32,7 @@ from streamfold.llm.texts import blocks
 VISIBLE = re.compile(r"[\S\x1c-\x1f]+")
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 REMEMBERED = 300_000
-REMEMBERED_MOVES = 1_000_000
+REMEMBERED_MOVES = 300_000
 ENCODED_TYPE = "struct<ids: array<int>, decoded: string>"
 DECODE_STEP = 4096
 
