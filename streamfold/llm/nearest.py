@@ -158,7 +158,8 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, id_col: str = "vec_id",
              .select(F.col("ids").alias("query_ids"), F.col("weights").alias("query_weights"),
                      F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("place")))
     # With the queries first, a task meets all its candidates for one block of queries in a row.
-    found = (asked.join(candidates.withColumn("place", place), "place").drop("place")
+    # Spark's estimate leaves out the copies, so it might take them for small and broadcast them.
+    found = (asked.join(candidates.withColumn("place", place).hint("merge"), "place").drop("place")
              .mapInArrow(_search(k), "query_id long, id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

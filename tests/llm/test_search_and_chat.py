@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from streamfold.llm.chat import perspectives
 from streamfold.llm.nearest import best_of_block, exact_top_k, merged
+from tests.compare import plan_text
 
 VECTORS = "vec_id long, embedding array<float>, score int"
 
@@ -51,6 +52,15 @@ def test_top_k_with_few_candidates(spark):
     assert search(spark, []) == {}
 
 
+def test_top_k_never_broadcasts_the_copied_queries(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0], 0) for i in range(300)], VECTORS)
+    found = exact_top_k(vectors.where("vec_id % 100 = 0"), vectors)
+    assert len(found.collect()) == 30
+    plan = plan_text(found)
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_top_k_with_large_components(spark):
     rows = [(0, [70_000.0, 1.0]), (1, [90_000.0, 0.0]), (2, [80_000.0, 5.0]), (3, [-1.0, 2.0])]
     assert search(spark, rows) == brute_force(rows, 10)
