@@ -69,13 +69,10 @@ def ingest(spark: SparkSession, topics: Iterable[str], schema_name, raw_path: st
         if quarantine_path is None:
             append(as_rows(batch), raw_path, fmt, load_id=load)
             return
-        batch.persist()
-        try:
-            kept, quarantined = quarantine_split(batch, schema)
-            append(quarantined, quarantine_path, fmt, load_id=load)
-            append(as_rows(kept), raw_path, fmt, load_id=load)
-        finally:
-            batch.unpersist()
+        # Each table reads the messages anew: cached partitions take many times their stored size.
+        kept, quarantined = quarantine_split(batch, schema)
+        append(quarantined, quarantine_path, fmt, load_id=load)
+        append(as_rows(kept), raw_path, fmt, load_id=load)
 
     writer = to_batches(stream, append_batch, checkpoint, trigger=trigger or DEFAULT_TRIGGER)
     log.info("ingest of %s into %s started (checkpoint %s)", list(topics), raw_path, checkpoint)

@@ -241,6 +241,27 @@ def test_ingest_can_quarantine_bad_payloads(spark, sf_small):
     assert scan(spark, f"{ws}/b").count() + quarantined.count() == raw.count()
 
 
+def test_quarantining_ingest_does_not_cache_the_messages(spark, monkeypatch):
+    ws = new_workspace(spark, "quarantine-uncached")
+    topic = TopicLog(path=f"{ws}/topic")
+    # Messages made up for this test: one fit, one that is no JSON.
+    sent = spark.createDataFrame([("a", '{"review_id": "a"}'), ("b", "{cut")], "key string, value string")
+    publish(sent, "reviews.store.v1", log=topic)
+    plans = []
+
+    def noted(df, *args, **kwargs):
+        plans.append(plan_text(df))
+        return append(df, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "append", noted)
+    jobs.ingest(spark, ["reviews.store.v1"], "rating_playstore", f"{ws}/b", f"{ws}/ck", log_source=topic,
+                trigger={"availableNow": True}, quarantine_path=f"{ws}/q")
+    assert [r.key for r in scan(spark, f"{ws}/q").collect()] == ["b"]
+    assert [r.key for r in scan(spark, f"{ws}/b").collect()] == ["a"]
+    assert len(plans) == 2
+    assert not any("InMemory" in plan for plan in plans)
+
+
 def test_refresh_can_set_invalid_rows_aside(spark, sf_small):
     ws = new_workspace(spark, "refresh-validate")
     raw_path = os.path.join(sf_small, "review_history.parquet")
