quarantine_replay: parse each message once per pass

Symptom: Quarantining and replaying messages took 3642 CPU seconds per GB, and more per row as the input grew.
Evidence: Spark moved the filters on the status below the JSON parsing and repeated from_json there for every mention of a field, 7 times in the filter that finds kept messages; the three parsing stages took 154 of 157 task seconds.
Fix: The status is settled before it is filtered on, with the one-element explode that other message reports use, so the parsing stays in one place. The same holds for messages kept or diverted during ingestion.
Effect: at 1 GB of input CPU 1800 -> 372 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 68 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9193 -> 1163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 6.58 GB, longest task 241 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1805 -> 344 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 63 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -125,13 +125,19 @@ def parse(df: DataFrame, schema, *, source: str = "value", into: str = "payload"
     return reader.rows.select(*cols)
 
 
-def computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """Select ``columns`` so that they are computed once for each row.
+def settled(column: Column) -> Column:
+    """The value of ``column``, computed once for each row whatever filters on it follow.
 
     Spark moves a later filter below the parsing it depends on and parses again for every
-    mention of a field. No filter crosses the one-element ``explode`` used here.
+    mention of a field. No filter crosses the one-element ``explode`` used here. A select takes
+    one such column.
     """
-    return df.select(F.explode(F.array(F.struct(*columns))).alias("_row")).select("_row.*")
+    return F.explode(F.array(column))
+
+
+def computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select ``columns`` so that they are all ``settled``."""
+    return df.select(settled(F.struct(*columns)).alias("_row")).select("_row.*")
 
 
 def flatten(df: DataFrame, struct_col: str = "payload", keep: tuple[str, ...] = ("key",)) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamfold.functions.messages import (
-    decode, flatten, parse, payload_status, producer_frame, stamp,
+    decode, flatten, parse, payload_status, producer_frame, settled, stamp,
 )
 from streamfold.functions.schemas import RATING_PLAYSTORE
 from streamfold.plans.reviews import REVIEW_TOPICS, STAMP
@@ -82,7 +82,7 @@ def quarantine_split(messages: DataFrame, schema=RATING_PLAYSTORE) -> tuple[Data
     Quarantined: a non-empty payload that is not a JSON object or holds a mistyped field;
     these keep their raw text plus ``reason``. Everything else is kept, tombstones included.
     """
-    status = payload_status(messages, schema, into="_status")
+    status = payload_status(messages, schema, into="_status").withColumn("_status", settled(F.col("_status")))
     bad = F.col("_status").isin("not_object", "type_error")
     quarantined = decode(status.where(bad)).select(
         "topic", "partition", "offset", "key", "value", F.col("_status").alias("reason"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfold.functions.messages import as_text, parse, stamp
+from streamfold.functions.messages import as_text, parse, settled, stamp
 from streamfold.functions.schemas import RATING_PLAYSTORE
 from streamfold.functions.timestamps import utc_date
 from streamfold.operators.versions import number_versions
@@ -127,7 +127,7 @@ def reread(quarantined: DataFrame) -> DataFrame:
             value = F.when(given.rlike(WHOLE_NUMBER), given.try_cast(f.dataType))
             fits = fits & (given.isNull() | value.isNotNull())
         fields.append((f.name, value))
-    judged = parsed.withColumn("_fits", fits)
+    judged = parsed.withColumn("_fits", settled(fits))
     return judged.select(*quarantined.columns,
                          F.when(F.col("_fits"), "repaired").otherwise("rejected").alias("status"),
                          *[F.when(F.col("_fits"), value).alias(name) for name, value in fields])

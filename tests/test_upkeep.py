@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from streamfold.operators.versions import number_versions
 from streamfold.plans import feedback, jobs, table_runs, upkeep
+from streamfold.plans.messages import quarantine_split
 from streamfold.plans.reviews import REVIEW_KEY, VERSION_ORDER, state_as_of
 from streamfold.plans.sqltext import expected_result_sql
 from streamfold.session import new_workspace, utc
 from streamfold.sources.daily import replace_days, scan_days
-from streamfold.sources.tables import append, scan
+from streamfold.sources.tables import append, scan, write_new
 from tests import payload_rules as rules
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import assert_same_rows, plan_text, spark_rows
 from tests.conftest import duck
 
 SQL_QUERIES = {
@@ -123,6 +124,26 @@ def test_replay_repairs_what_fits_now(spark, tables):
     assert spark_rows(upkeep.quarantine_replay_query(spark, tables)) == expected
 
 
+def test_quarantine_and_replay_parse_a_message_once(spark):
+    # Messages made up for the test: missing, empty, broken, unfit (one sent twice) and sound payloads.
+    values = [None, "", "junk", "null", '{"review_rating":"5"}', '{"review_rating":"5"}', '{"review_rating":"five"}',
+              '{"review_rating":5}']
+    messages = spark.createDataFrame(
+        [(None, None if value is None else value.encode(), "t", 0, at) for at, value in enumerate(values)],
+        "key binary, value binary, topic string, partition int, offset bigint")
+    kept, quarantined = quarantine_split(messages)
+    assert sorted(r.offset for r in kept.collect()) == [0, 1, 7]
+    assert {(r.offset, r.value, r.reason) for r in quarantined.collect()} == {
+        (2, "junk", "not_object"), (3, "null", "not_object"),
+        *[(at, values[at], "type_error") for at in (4, 5, 6)]}
+    stored = scan(spark, write_new(quarantined, f"{new_workspace(spark, 'judged')}/quarantine"))
+    judged = {status: upkeep.reread(stored).where(F.col("status") == status) for status in ("repaired", "rejected")}
+    assert {(r.offset, r.review_rating) for r in judged["repaired"].collect()} == {(4, 5), (5, 5)}
+    assert {(r.offset, r.review_rating) for r in judged["rejected"].collect()} == {(2, None), (3, None), (6, None)}
+    for rows in (kept, quarantined, *judged.values()):
+        assert plan_text(rows).count("from_json(") == 1
+
+
 def test_replies_fold_into_the_latest_of_each_review(spark, tables):
     names = ("review_id", "reply_text", "replied_at", "agent")
     best: dict = {}
