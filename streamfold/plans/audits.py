key_payload_mismatch: parse each message once

Symptom: Comparing message keys with the ids in their payloads took 780 CPU seconds per GB, nearly all of it in one scan.
Evidence: The comparison was moved below the JSON parsing, and from_json stood 9 times in the plan. CPU per row was flat from 1 to 30 times the data (86, 88, 84 microseconds), so the cost lay in each row, not in growth; there is no shuffle.
Fix: Messages without a key are left out before parsing, and the payload's id is settled before it is compared. The whole schema is still read, since a shorter one judges damaged payloads differently.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 424 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1958 -> 472 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 66 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 439 -> 181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamfold.functions.messages import (
-    as_text, computed_once, decode, parse, payload_status,
+    as_text, computed_once, decode, parse, payload_status, settled,
 )
 from streamfold.functions.schemas import RATING_PLAYSTORE, resolve_schema
 from streamfold.functions.timestamps import review_time, utc_date, utc_hour
@@ -63,11 +63,12 @@ def unknown_fields(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
 
 def key_mismatches(messages: DataFrame, schema=RATING_PLAYSTORE) -> DataFrame:
     """Messages whose key and payload review_id are both set and differ exactly."""
-    rows = parse(decode(messages, ("key",)), schema, flag=None)
-    return rows.where(F.col("key").isNotNull() & F.col("payload.review_id").isNotNull()
-                      & (F.col("key") != F.col("payload.review_id"))).select(
+    keyed = decode(messages.where(F.col("key").isNotNull()), ("key",))
+    # The whole schema is read: in damaged payloads the other fields decide what is still an object.
+    return parse(keyed, schema, flag=None).select(
         "topic", "partition", "offset", F.col("key").alias("message_key"),
-        F.col("payload.review_id").alias("payload_review_id"))
+        settled(F.col("payload.review_id")).alias("payload_review_id"),
+    ).where(F.col("message_key") != F.col("payload_review_id"))
 
 
 def record_digest() -> Column:

@@ -18,6 +18,7 @@ from streamfold.plans import audits as A
 from streamfold.plans import messages as M
 from streamfold.session import utc
 from tests import payload_rules as rules
+from tests.compare import plan_text
 
 HEADERS = "array<struct<key:string,value:binary>>"
 
@@ -170,6 +171,20 @@ def test_key_mismatch_and_late_messages(spark, sf_small):
     assert got_late == late
 
 
+def test_key_mismatches_parse_a_message_once(spark):
+    # Messages made up for the test: missing keys, payloads and ids, damaged payloads, and one sent twice.
+    rows = [(None, '{"review_id":"a"}'), ("a", None), ("a", ""), ("a", "junk"), ("a", '{"review_id":null}'),
+            ("a", '{"review_id":"a"}'), ("A", '{"review_id":"a"}'), ("A", '{"review_id":"a"}'),
+            ("", '{"review_id":"a","review_likes":"many"}'), ("b", '{"review_id":"a"} junk'),
+            ("b", '{"review_id":"a","review_text":"\\q,"x":1}')]
+    messages = spark.createDataFrame([("t", 0, at, key, value) for at, (key, value) in enumerate(rows)],
+                                     "topic string, partition int, offset bigint, key string, value string")
+    found = A.key_mismatches(messages)
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [
+        (6, "A", "a"), (7, "A", "a"), (8, "", "a"), (10, "b", "a")]
+    assert plan_text(found).count("from_json(") == 1
+
+
 def test_decode_flatten_stamp(spark):
     rows = [(b"k1", b'{"review_id":"r1","review_rating":5,"value":1}'), (None, None), (b"k3", b"")]
     df = spark.createDataFrame(rows, "key binary, value binary")
