op13_periodic_runs: sort on only the suffixes that are still tied

Symptom: Finding repeated passages took 566 CPU seconds per GB over 0.51 GB, 515 of them in Python.
Evidence: In a profile, ordering the suffixes was the largest part (1.8 of 4.5 s): each depth sorted all of them again, though most differ from every other after a few words.
Fix: Each depth sorts only suffixes that still share their rank, within the places they hold already. Ranks and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 470 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3357 -> 1469 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -91,22 +91,26 @@ class SharedPrefixes:
 
     def __init__(self, codes: np.ndarray, longest: int):
         self.size = len(codes)
-        order = np.argsort(codes, kind="stable")
-        self.ranks = [self._ranks(codes[order], order)]
+        self.order = np.argsort(codes, kind="stable")
+        self.ranks = [np.empty(self.size, dtype=np.int32)]
+        slots = self._rank(np.arange(self.size), codes[self.order])
         while 2 << (len(self.ranks) - 1) <= longest:
+            # Only suffixes that still share their rank are sorted on; they keep their slots in the order.
             rank, step = self.ranks[-1], 1 << (len(self.ranks) - 1)
-            after = np.zeros(self.size, dtype=np.int64)
-            after[:-step] = rank[step:] + 1
-            pairs = rank.astype(np.int64) * (self.size + 1) + after
-            order = np.argsort(pairs, kind="stable")
-            self.ranks.append(self._ranks(pairs[order], order))
-        self.order = order
-
-    def _ranks(self, keys: np.ndarray, order: np.ndarray) -> np.ndarray:
+            tied = self.order[slots]
+            after = np.where(tied + step < self.size, rank[np.minimum(tied + step, self.size - 1)] + 1, 0)
+            pairs = rank[tied].astype(np.int64) * (self.size + 1) + after
+            sorting = np.argsort(pairs, kind="stable")
+            self.order[slots] = tied[sorting]
+            self.ranks.append(rank.copy())
+            slots = self._rank(slots, pairs[sorting])
+
+    def _rank(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Ranks the suffixes in these slots by their sorted keys; returns the slots of those still tied."""
         new = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-        ranks = np.empty(self.size, dtype=np.int32)
-        ranks[order] = np.repeat(new, np.diff(new, append=self.size))
-        return ranks
+        sizes = np.diff(new, append=len(keys))
+        self.ranks[-1][self.order[slots]] = np.repeat(slots[new], sizes)
+        return slots[np.repeat(sizes > 1, sizes)]
 
     def agree_after(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many words from each ``left`` on equal those from ``right`` (further on) on."""

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from streamfold.llm.repetition import WaveletTree, repetition_column, runs_in_texts
+from streamfold.llm.repetition import SharedPrefixes, WaveletTree, repetition_column, runs_in_texts
 
 
 def slow_runs(words):
@@ -74,6 +74,24 @@ def test_wavelet_tree_counts_and_finds():
         np.sort(values[a:b])[k] for a, b, k in zip(low, high, rank, strict=True)]
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=40), st.integers(1, 20))
+def test_ranks_count_the_smaller_stretches(words, longest):
+    text = SharedPrefixes(np.array(words), longest)
+    for level, ranks in enumerate(text.ranks):
+        stretches = [words[at:at + (1 << level)] for at in range(len(words))]
+        assert ranks.tolist() == [sum(other < stretch for other in stretches) for stretch in stretches]
+    assert sorted(text.order) == list(range(len(words)))
+    assert (np.diff(text.ranks[-1][text.order]) >= 0).all()
+
+
+def test_suffixes_told_apart_are_not_sorted_again(monkeypatch):
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda keys, **options: sizes.append(len(keys)) or argsort(keys, **options))
+    SharedPrefixes(np.array([*range(100), 7, 8, 9]), 8)
+    assert sizes == [103, 6, 4, 0]
+
+
 def test_odd_texts_in_a_table(spark):
     texts = [None, "", " \n", "one", "a\x00b " * 30, "é é " * 24, "w " * 60_000]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
