op13_periodic_runs: split, number and join words in Arrow

Symptom: After the cheaper sorting, finding repeated passages still took 306 CPU seconds per GB over 0.51 GB, 269 of them in Python.
Evidence: In the profile taken before that, splitting texts into words and numbering the words one by one in Python took 1.2 of 4.5 s.
Fix: Arrow's built-in functions split the texts, number the words and join those that are kept. Words are still parted by ASCII white space only.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 470 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3357 -> 1469 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,19 +14,16 @@ handles a block of texts at a time.
 
 from __future__ import annotations
 
-import itertools
-import re
-from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from streamfold.llm.texts import column_of
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A run repeats its phrase at least so often, and holds at least so many words.
 LEAST_REPEATS = 3
 LEAST_WORDS = 24
@@ -204,30 +201,38 @@ def repeated_words(runs: Runs, words: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def find_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in one array, and the places in it between which those of each text lie."""
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    parts = split.flatten()
+    # White space at either end of a text leaves an empty part there.
+    is_word = pc.not_equal(pc.binary_length(parts), 0)
+    words_before = np.concatenate([[0], np.cumsum(is_word.to_numpy(zero_copy_only=False))])
+    return parts.filter(is_word), words_before[split.offsets.to_numpy()]
+
+
 def runs_in_texts(texts: list[str]) -> pa.Array:
     """The runs of each text, and the text with every run cut down to its first period."""
-    split = [WORD.findall(text) for text in texts]
-    sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+    words, edges = find_words(texts)
+    sizes = np.diff(edges)
     first = np.concatenate([[0], np.cumsum(sizes + 1)])
     # Each text ends in a word of its own, numbered below all others.
-    codes = np.repeat(-1 - np.arange(len(split)), sizes + 1)
+    codes = np.repeat(-1 - np.arange(len(texts)), sizes + 1)
     inside = np.ones(len(codes), dtype=bool)
     inside[first[1:] - 1] = False
-    number = defaultdict(itertools.count().__next__)
-    codes[inside] = np.fromiter(map(number.__getitem__, itertools.chain.from_iterable(split)), dtype=np.int64)
+    codes[inside] = words.dictionary_encode().indices.to_numpy()
     runs = find_runs(codes, int(sizes.max(initial=0)))
     owner = np.searchsorted(first, runs.start, side="right") - 1
-    repeated = repeated_words(runs, len(codes))
-    collapsed = [" ".join(words) for words in split]
-    for k in np.unique(owner):
-        kept = np.flatnonzero(~repeated[first[k]:first[k + 1] - 1])
-        collapsed[k] = " ".join([split[k][at] for at in kept])
+    kept = ~repeated_words(runs, len(codes))[inside]
+    kept_before = np.concatenate([[0], np.cumsum(kept)])
+    collapsed = pc.binary_join(pa.ListArray.from_arrays(
+        pa.array(kept_before[edges], pa.int32()), words.filter(pa.array(kept))), " ")
     found = pa.StructArray.from_arrays(
         [pa.array(column, pa.int64()) for column in (runs.start - first[owner], runs.length, runs.period)],
         ["start", "length", "period"])
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
     return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found), pa.array(collapsed, pa.string())],
+        [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found), collapsed],
         ["runs", "collapsed"])
 
 

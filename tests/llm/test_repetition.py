@@ -99,3 +99,12 @@ def test_odd_texts_in_a_table(spark):
     assert [len(f.runs) for f in found] == [0, 0, 0, 0, 1, 1, 1]
     assert [f.collapsed for f in found] == ["", "", "", "one", "a\x00b", "é é", "w"]
     assert rows.limit(0).select(repetition_column()(F.col("text"))).count() == 0
+
+
+def test_only_ascii_white_space_parts_words():
+    # Texts made up for the test, with white space at their ends, between words and of other kinds.
+    texts = ["", " \t\n", "\v a\f\r b c ", "x\u0085y\x1cz", ("é　é  " + "\n🔥 ") * 12 + " end "]
+    found = runs_in_texts(texts).to_pylist()
+    assert [f["collapsed"] for f in found] == ["", "", "a b c", "x\u0085y\x1cz", "é　é 🔥 end"]
+    assert [f["runs"] for f in found] == [[], [], [], [], [{"start": 0, "length": 24, "period": 2}]]
+    assert runs_in_texts([]).to_pylist() == []
